@@ -48,3 +48,21 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder, for one run of one job."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers (like `--py-files`).
+
+    Needed only where the package is not installed on the cluster; executor-side
+    Python (file probes, archive staging) imports it.
+    """
+    import shutil
+    import tempfile
+
+    if getattr(spark.sparkContext, "_cadastra_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="cadastra-pkg-"), "cadastra"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext._cadastra_shipped = True
