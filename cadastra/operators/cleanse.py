@@ -85,7 +85,7 @@ def registration_type(status: Column, reason: Column) -> Column:
     )
 
 
-def clean_empresa(lines: DataFrame) -> DataFrame:
+def clean_empresa(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     p = {c: prep_field(F.col(c)) for c in ("razao_social", "natureza_juridica", "qualificacao_responsavel",
                                           "capital_social", "porte_empresa", "ente_federativo_responsavel")}
     porte = to_int(p["porte_empresa"])
@@ -98,6 +98,7 @@ def clean_empresa(lines: DataFrame) -> DataFrame:
         F.when(porte.between(1, 5), porte).alias("porte_empresa"),
         upper_clean(p["ente_federativo_responsavel"]).alias("ente_federativo_responsavel"),
         extract_person_id(p["razao_social"]).alias("cpf_extraido"),
+        *keep,
     )
 
 
@@ -159,7 +160,7 @@ def clean_partner_qualification(c: Column) -> Column:
     return F.when(~q.isin(0, 99), q)
 
 
-def clean_socio(lines: DataFrame) -> DataFrame:
+def clean_socio(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     def p(c):
         return prep_field(F.col(c))
 
@@ -177,14 +178,16 @@ def clean_socio(lines: DataFrame) -> DataFrame:
         upper_clean(p("nome_representante")).alias("nome_representante"),
         clean_partner_qualification(p("qualificacao_representante_legal")).alias("qualificacao_representante_legal"),
         p("faixa_etaria").alias("faixa_etaria"),
+        *keep,
     )
 
 
-def clean_simples(lines: DataFrame) -> DataFrame:
+def clean_simples(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Types the root only; options and dates stay as prepared text (no recoding)."""
     return lines.select(
         root_number(F.col("cnpj_basico")).alias("cnpj_basico"),
         *[prep_field(F.col(c)).alias(c) for c in SIMPLES_COLUMNS[1:]],
+        *keep,
     )
 
 
@@ -196,10 +199,11 @@ CLEANERS = {
 }
 
 
-def clean_entity(lines: DataFrame, entity: str) -> DataFrame:
+def clean_entity(lines: DataFrame, entity: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean raw lines of one entity; `keep` names raw columns carried through unchanged."""
     if entity not in CLEANERS:
         raise ValueError(f"unknown entity {entity!r}")
-    return CLEANERS[entity](lines)
+    return CLEANERS[entity](lines, keep)
 
 
 # ---------------------------------------------------------------- optional steps

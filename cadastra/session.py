@@ -41,6 +41,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return local_path(path)
+
+
+def local_path(path: str) -> str:
+    """A `file:` URI as a plain path (other schemes are returned unchanged)."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
     return path
 
 
