@@ -301,3 +301,134 @@ def capital_by_size_and_nature(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("com_capital") > 0, F.round(total / F.col("com_capital"), 2)).cast("decimal(22,2)")
         .alias("capital_medio"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of the same reports over the raw tables (views); tests
+# compare them with the Spark jobs.
+
+
+def _cleaned_sql(entity: str) -> str:
+    from cadastra.plans import entities
+    return {"empresa": entities.CLEAN_EMPRESA_SQL, "estabelecimento": entities.CLEAN_ESTABELECIMENTO_SQL,
+            "socio": entities.CLEAN_SOCIO_SQL, "simples": entities.CLEAN_SIMPLES_SQL}[entity]
+
+
+def _date_sql(col: str) -> str:
+    return f"(CASE WHEN regexp_full_match({col}, '[0-9]{{8}}') AND substr({col}, 1, 4) <> '0000' " \
+           f"THEN TRY_STRPTIME({col}, '%Y%m%d')::DATE END)"
+
+
+_OPTION_SQL = """CASE WHEN upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('S','SIM','YES','1','TRUE','VERDADEIRO')
+  THEN 'S' WHEN upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')) IN ('N','NAO','NÃO','NO','0','FALSE','FALSO')
+  THEN 'N' END"""
+
+NORMALIZE_SIMPLES_OPTIONS_SQL = f"""
+SELECT cnpj_basico, {_OPTION_SQL.format(c='opcao_simples')} AS opcao_simples, data_opcao_simples,
+       data_exclusao_simples, {_OPTION_SQL.format(c='opcao_mei')} AS opcao_mei, data_opcao_mei, data_exclusao_mei
+FROM ({_cleaned_sql('simples')})
+"""
+
+REGIME_FLAGS_SQL = f"""
+SELECT cnpj_basico,
+  CASE opcao_simples WHEN 'S' THEN 'ATIVO' WHEN 'N' THEN 'INATIVO' ELSE 'INDEFINIDO' END AS status_simples,
+  CASE opcao_mei WHEN 'S' THEN 'ATIVO' WHEN 'N' THEN 'INATIVO' ELSE 'INDEFINIDO' END AS status_mei
+FROM ({NORMALIZE_SIMPLES_OPTIONS_SQL})
+"""
+
+_SITUATION_SQL = """CASE WHEN {o} IS NULL OR {o} = 'N' THEN 'Não optante'
+  WHEN coalesce({a}, '') <> '' AND coalesce({x}, '') = '' THEN 'Ativo'
+  WHEN coalesce({x}, '') <> '' THEN 'Excluído' ELSE 'Optante (sem data de opção)' END"""
+
+REGIME_SITUATION_SQL = f"""
+SELECT cnpj_basico,
+  {_SITUATION_SQL.format(o='opcao_simples', a='data_opcao_simples', x='data_exclusao_simples')} AS situacao_simples,
+  {_SITUATION_SQL.format(o='opcao_mei', a='data_opcao_mei', x='data_exclusao_mei')} AS situacao_mei
+FROM ({NORMALIZE_SIMPLES_OPTIONS_SQL})
+"""
+
+OPENINGS_BY_MONTH_STATE_SQL = f"""
+SELECT strftime({_date_sql('data_inicio_atividades')}, '%Y-%m') AS mes, uf, count(*) AS aberturas,
+       count(*) FILTER (WHERE codigo_situacao = 2) AS ativas
+FROM ({_cleaned_sql('estabelecimento')}) WHERE {_date_sql('data_inicio_atividades')} IS NOT NULL
+GROUP BY ALL
+"""
+
+REGIME_TENURE_SQL = f"""
+WITH r AS (SELECT {_date_sql('data_opcao_simples')} AS o, {_date_sql('data_exclusao_simples')} AS x
+           FROM ({_cleaned_sql('simples')}))
+SELECT CAST(year(o) AS INTEGER) AS ano_opcao, count(*) AS exclusoes, avg(x - o) AS dias_medio,
+       CAST(max(x - o) AS INTEGER) AS dias_max
+FROM r WHERE o IS NOT NULL AND x IS NOT NULL AND x >= o GROUP BY 1
+"""
+
+BRANCH_COUNTS_PER_COMPANY_SQL = f"""
+SELECT cnpj_basico, count(*) AS total, count(*) FILTER (WHERE matriz_filial = 1) AS matrizes,
+       count(*) FILTER (WHERE matriz_filial = 2) AS filiais, count(*) FILTER (WHERE codigo_situacao = 2) AS ativas,
+       count(DISTINCT uf) AS ufs
+FROM ({_cleaned_sql('estabelecimento')}) WHERE cnpj_basico IS NOT NULL GROUP BY cnpj_basico
+"""
+
+MULTI_COMPANY_PARTNERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(DISTINCT cnpj_basico) DESC, nome_socio, cnpj_cpf_socio) AS INTEGER)
+         AS posicao, nome_socio, cnpj_cpf_socio, count(DISTINCT cnpj_basico) AS empresas
+FROM ({_cleaned_sql('socio')}) WHERE nome_socio IS NOT NULL AND cnpj_cpf_socio IS NOT NULL
+GROUP BY nome_socio, cnpj_cpf_socio ORDER BY posicao LIMIT 100
+"""
+
+_BAND_SQL = """CASE WHEN {c} BETWEEN 1000 AND 1999 THEN '1000s' WHEN {c} BETWEEN 2000 AND 2999 THEN '2000s'
+  WHEN {c} BETWEEN 3000 AND 3999 THEN '3000s' WHEN {c} >= 4000 THEN '4000+' ELSE 'outra' END"""
+
+CAPITAL_BY_SIZE_AND_NATURE_SQL = f"""
+SELECT porte_empresa, {_BAND_SQL.format(c='natureza_juridica')} AS faixa_natureza, count(*) AS empresas,
+       count(capital_social) AS com_capital,
+       CAST(sum(round(CAST(capital_social AS DECIMAL(30,6)), 2)) AS DECIMAL(22,2)) AS capital_total,
+       CAST(CASE WHEN count(capital_social) > 0 THEN
+         round(sum(round(CAST(capital_social AS DECIMAL(30,6)), 2)) / count(capital_social), 2) END AS DECIMAL(22,2))
+         AS capital_medio
+FROM ({_cleaned_sql('empresa')}) GROUP BY ALL
+"""
+
+PROFILE_CODES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{col}' AS coluna, count(*) AS linhas,
+  count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END) AS distintos,
+  CAST(min({col}) AS INTEGER) AS minimo, CAST(max({col}) AS INTEGER) AS maximo
+FROM ({_cleaned_sql(ent)})""" for col, ent in (("codigo_cnae", "estabelecimento"), ("codigo_motivo", "estabelecimento"),
+                                                ("codigo_municipio", "estabelecimento"),
+                                                ("natureza_juridica", "empresa")))
+
+COUNT_CATEGORIES_SQL = """
+SELECT 'natureza' AS grupo, k AS categoria, n AS quantidade FROM (
+  SELECT '1000s' AS k, count(*) FILTER (WHERE codigo BETWEEN 1000 AND 1999) AS n FROM natureza_juridica
+  UNION ALL SELECT '2000s', count(*) FILTER (WHERE codigo BETWEEN 2000 AND 2999) FROM natureza_juridica
+  UNION ALL SELECT '3000s', count(*) FILTER (WHERE codigo BETWEEN 3000 AND 3999) FROM natureza_juridica
+  UNION ALL SELECT '4000+', count(*) FILTER (WHERE codigo >= 4000) FROM natureza_juridica)
+UNION ALL
+SELECT 'qualificacao', k, n FROM (
+  SELECT 'socio' AS k, count(*) FILTER (WHERE contains(lower(descricao), 'sócio')) AS n FROM qualificacao_socios
+  UNION ALL SELECT 'gestao', count(*) FILTER (WHERE regexp_matches(lower(descricao),
+    'administrador|diretor|presidente|gerente')) FROM qualificacao_socios
+  UNION ALL SELECT 'exterior', count(*) FILTER (WHERE contains(lower(descricao), 'exterior')) FROM qualificacao_socios)
+"""
+
+PREVIEW_LOOKUP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY codigo) AS INTEGER) AS posicao, codigo, descricao
+FROM natureza_juridica ORDER BY codigo LIMIT 10
+"""
+
+SEARCH_LOOKUP_SQL = """
+SELECT codigo, descricao FROM natureza_juridica WHERE codigo IN (2062, 2135, 9999)
+UNION ALL
+SELECT codigo, descricao FROM qualificacao_socios WHERE regexp_matches(descricao, 'sócio', 'i')
+"""
+
+SECONDARY_ACTIVITY_COUNTS_SQL = f"""
+WITH e AS (SELECT list_distinct(list_transform(
+             list_filter(list_transform(string_split(cnae_secundaria, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+                         lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS INTEGER))) AS codes
+           FROM ({_cleaned_sql('estabelecimento')})),
+u AS (SELECT unnest(codes) AS codigo_cnae FROM e),
+c AS (SELECT codigo_cnae, count(*) AS estabelecimentos FROM u WHERE codigo_cnae IS NOT NULL GROUP BY 1),
+d AS (SELECT id_subclasse, any_value(desc_subclasse) AS descricao FROM cnae GROUP BY 1)
+SELECT c.codigo_cnae, c.estabelecimentos, d.descricao FROM c LEFT JOIN d ON c.codigo_cnae = d.id_subclasse
+"""

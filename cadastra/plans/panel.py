@@ -125,3 +125,99 @@ def panel_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def top_states(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return reports.top_states(panel_frame(spark, root), k)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of the panel and its reports over the raw tables (views),
+# written independently of the Spark plan; tests compare the two.
+
+
+def _case(col: str, mapping: dict, default: str | None) -> str:
+    whens = " ".join(f"WHEN {col} = {k!r} THEN '{v}'" if isinstance(k, str) else f"WHEN {col} = {k} THEN '{v}'"
+                     for k, v in mapping.items())
+    tail = f" ELSE '{default}'" if default is not None else ""
+    return f"CASE {whens}{tail} END"
+
+
+def _panel_sql() -> str:
+    from cadastra.plans.entities import CLEAN_EMPRESA_SQL, CLEAN_ESTABELECIMENTO_SQL, CLEAN_SIMPLES_SQL
+    from cadastra.specs import (HEAD_OFFICE_LABELS, NOT_INFORMED, OPTION_LABELS, SIZE_LABELS, STATUS_LABELS,
+                                STATUS_TYPE_DEFAULT, STATUS_TYPE_LABELS)
+    opt = "CASE WHEN s.cnpj_basico IS NOT NULL THEN {c} END"
+    return f"""
+WITH e AS ({CLEAN_ESTABELECIMENTO_SQL}), s AS ({CLEAN_SIMPLES_SQL}), c AS ({CLEAN_EMPRESA_SQL})
+SELECT
+  e.cnpj_basico,
+  e.matriz_filial,
+  {_case('e.matriz_filial', HEAD_OFFICE_LABELS, NOT_INFORMED)} AS descricao_matriz_filial,
+  e.codigo_situacao,
+  {_case('e.codigo_situacao', STATUS_LABELS, NOT_INFORMED)} AS descricao_situacao,
+  e.tipo_situacao_cadastral,
+  {_case('e.tipo_situacao_cadastral', STATUS_TYPE_LABELS, STATUS_TYPE_DEFAULT)} AS descricao_tipo_situacao,
+  e.codigo_motivo,
+  coalesce(m.descricao, '{NOT_INFORMED}') AS descricao_motivo,
+  e.data_situacao_cadastral,
+  e.data_inicio_atividades,
+  e.codigo_cnae,
+  c.natureza_juridica,
+  coalesce(n.descricao, '{NOT_INFORMED}') AS descricao_natureza_juridica,
+  c.porte_empresa,
+  {_case('c.porte_empresa', SIZE_LABELS, NOT_INFORMED)} AS descricao_porte,
+  {opt.format(c=_case('s.opcao_simples', OPTION_LABELS, NOT_INFORMED))} AS opcao_simples,
+  s.data_opcao_simples,
+  s.data_exclusao_simples,
+  {opt.format(c=_case('s.opcao_mei', OPTION_LABELS, NOT_INFORMED))} AS opcao_mei,
+  s.data_opcao_mei,
+  s.data_exclusao_mei,
+  mu.codigo AS codigo_ibge,
+  mu.nome AS nome_municipio,
+  mu.uf AS uf,
+  mu.sigla_uf AS sigla_uf
+FROM e
+LEFT JOIN s ON e.cnpj_basico = s.cnpj_basico
+JOIN c ON e.cnpj_basico = c.cnpj_basico
+LEFT JOIN motivo m ON e.codigo_motivo = m.codigo
+LEFT JOIN natureza_juridica n ON c.natureza_juridica = n.codigo
+LEFT JOIN municipio mu ON e.codigo_municipio = mu.cod_mn_dados_abertos
+"""
+
+
+BUILD_PANEL_SQL = _panel_sql()
+
+ACTIVE_REGIME_COUNTS_SQL = f"""
+SELECT descricao_situacao, opcao_simples, count(*) AS quantidade
+FROM ({BUILD_PANEL_SQL}) p GROUP BY ALL
+"""
+
+TABLE_COUNTS_SQL = f"""
+WITH p AS ({BUILD_PANEL_SQL})
+SELECT 'estabelecimento' AS tabela, (SELECT count(*) FROM estabelecimento
+        WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento)) AS linhas
+UNION ALL SELECT 'simples', (SELECT count(*) FROM simples WHERE snapshot = (SELECT max(snapshot) FROM simples))
+UNION ALL SELECT 'empresa', (SELECT count(*) FROM empresa WHERE snapshot = (SELECT max(snapshot) FROM empresa))
+UNION ALL SELECT 'painel', (SELECT count(*) FROM p)
+"""
+
+PANEL_DISTRIBUTION_SQL = f"""
+WITH p AS ({BUILD_PANEL_SQL}),
+d AS (
+  SELECT 'opcao_simples' AS dimensao, opcao_simples AS valor, count(*) AS quantidade FROM p GROUP BY 2
+  UNION ALL SELECT 'opcao_mei', opcao_mei, count(*) FROM p GROUP BY 2
+  UNION ALL SELECT 'descricao_matriz_filial', descricao_matriz_filial, count(*) FROM p GROUP BY 2
+  UNION ALL SELECT 'descricao_situacao', descricao_situacao, count(*) FROM p GROUP BY 2
+  UNION ALL SELECT 'descricao_porte', descricao_porte, count(*) FROM p GROUP BY 2)
+SELECT dimensao, valor, quantidade,
+       round(100.0 * quantidade / (SELECT count(*) FROM p), 2) AS percentual,
+       CAST(row_number() OVER (PARTITION BY dimensao ORDER BY quantidade DESC, valor ASC NULLS LAST) AS INTEGER)
+         AS ordem
+FROM d
+"""
+
+TOP_STATES_SQL = f"""
+WITH p AS ({BUILD_PANEL_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, sigla_uf) AS INTEGER) AS posicao,
+       sigla_uf, count(*) AS quantidade,
+       round(100.0 * count(*) / (SELECT count(*) FROM p), 2) AS percentual
+FROM p WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf
+ORDER BY posicao LIMIT 10
+"""
