@@ -64,3 +64,63 @@ def publish_tables(spark: SparkSession, tables: dict[str, str], database: str =
 def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Publishing plan from the output listing: one row per candidate table."""
     return catalog_candidates(spark, root).select("tabela", F.col("arquivos_validos").cast("bigint"), "publicada")
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of the listing jobs over `arquivos` and `controle_processamento`.
+
+AUDIT_ARCHIVES_SQL = """
+SELECT caminho, tamanho, CAST(coalesce(len(membros), 0) AS INTEGER) AS membros_n,
+  coalesce(tamanho >= 1024 AND membros IS NOT NULL AND len(membros) > 0 AND inicio IS NOT NULL, false) AS valida,
+  CASE WHEN coalesce(tamanho >= 1024 AND membros IS NOT NULL AND len(membros) > 0 AND inicio IS NOT NULL, false)
+       THEN CAST(list_sum(list_transform(membros, lambda m: coalesce(m.tamanho, 0))) AS DOUBLE) * 1.1 END
+         AS tamanho_extraido
+FROM arquivos WHERE lower(caminho) LIKE '%.zip'
+"""
+
+SELECT_INPUTS_SQL = """
+WITH l AS (
+  SELECT caminho, regexp_extract(caminho, '^landing/([0-9]{4}-[0-9]{2})/([^/]+)$', 1) AS snapshot,
+         lower(regexp_extract(caminho, '^landing/([0-9]{4}-[0-9]{2})/([^/]+)$', 2)) AS nome, tamanho
+  FROM arquivos WHERE regexp_full_match(caminho, 'landing/[0-9]{4}-[0-9]{2}/[^/]+'))
+SELECT caminho, snapshot,
+  CASE WHEN starts_with(nome, 'empresas') THEN 'empresa' WHEN starts_with(nome, 'estabelecimentos')
+       THEN 'estabelecimento' WHEN starts_with(nome, 'socios') THEN 'socio'
+       WHEN starts_with(nome, 'simples') THEN 'simples' END AS entidade, tamanho
+FROM l WHERE snapshot = (SELECT max(snapshot) FROM l)
+  AND (starts_with(nome, 'empresas') OR starts_with(nome, 'estabelecimentos') OR starts_with(nome, 'socios')
+       OR starts_with(nome, 'simples'))
+"""
+
+_VALID_PART = "coalesce(tamanho >= 1024 AND right(hex(fim), 8) = '50415231', false)"
+
+AUDIT_OUTPUTS_SQL = f"""
+WITH p AS (SELECT regexp_extract(caminho, '^saida/([^/]+)/', 1) AS entidade, {_VALID_PART} AS ok, tamanho
+           FROM arquivos WHERE regexp_full_match(caminho, 'saida/[^/]+/.+\\.parquet')),
+e AS (SELECT unnest(['empresa', 'estabelecimento', 'socio', 'simples']) AS entidade)
+SELECT e.entidade, count(*) FILTER (WHERE p.ok) AS partes_validas,
+       count(*) FILTER (WHERE NOT p.ok) AS partes_invalidas,
+       CAST(coalesce(sum(p.tamanho) FILTER (WHERE p.ok), 0) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE p.ok) > 0 AS completa
+FROM e LEFT JOIN p ON e.entidade = p.entidade GROUP BY e.entidade
+"""
+
+PUBLISH_CATALOG_SQL = f"""
+WITH f AS (SELECT CASE WHEN regexp_full_match(caminho, 'saida/base/[^/]+\\.parquet')
+                       THEN regexp_extract(caminho, '^saida/base/([^/]+)\\.parquet$', 1)
+                       ELSE regexp_extract(caminho, '^saida/([^/]+)/', 1) END AS tabela, {_VALID_PART} AS ok
+           FROM arquivos WHERE regexp_full_match(caminho, 'saida/.+\\.parquet'))
+SELECT tabela, count(*) FILTER (WHERE ok) AS arquivos_validos, count(*) FILTER (WHERE ok) > 0 AS publicada
+FROM f WHERE tabela <> '' AND tabela <> 'base' GROUP BY tabela
+"""
+
+PENDING_FILES_SQL = """
+WITH l AS (SELECT caminho, tamanho, modificado, regexp_extract(caminho, '([^/]+)$', 1) AS nome
+           FROM arquivos WHERE starts_with(caminho, 'landing/')),
+done AS (SELECT DISTINCT c.arquivo, c.tamanho, c.modificado FROM controle_processamento c
+         WHERE c.estado = 'completed' AND c.erro IS NULL AND c.saida IS NOT NULL
+           AND EXISTS (SELECT 1 FROM arquivos a WHERE starts_with(a.caminho, rtrim(c.saida, '/') || '/')))
+SELECT caminho, tamanho, modificado FROM l
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.arquivo = l.nome AND d.tamanho = l.tamanho
+                  AND d.modificado = l.modificado)
+"""

@@ -69,3 +69,28 @@ def upsert_current_establishments(spark: SparkSession, root: str, table_path: st
         current = spark.read.parquet(version)
     current.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
+
+
+# ------------------------------------------------------------------ reference SQL
+
+LINES_PER_ARCHIVE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{e}' AS entidade, snapshot, arquivo, count(*) AS linhas,
+  count(*) FILTER (WHERE {last} IS NULL) AS linhas_incompletas, min(recebido) AS primeiro_recebido
+FROM {e} GROUP BY snapshot, arquivo""" for e, last in (
+        ("empresa", "ente_federativo_responsavel"), ("estabelecimento", "data_situacao_especial"),
+        ("socio", "faixa_etaria"), ("simples", "data_exclusao_mei")))
+
+
+def _dup_sql(entity: str, key: str) -> str:
+    from cadastra.specs import LAYOUTS
+    row = "row(" + ", ".join(LAYOUTS[entity]) + ")"
+    return f"""SELECT '{entity}' AS entidade, {key} AS chave, count(*) AS linhas, count(DISTINCT {row}) AS versoes,
+  count(DISTINCT {row}) > 1 AS conflito
+FROM {entity} WHERE snapshot = (SELECT max(snapshot) FROM {entity}) GROUP BY {key} HAVING count(*) > 1"""
+
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join([
+    _dup_sql("empresa", "cnpj_basico"),
+    _dup_sql("estabelecimento", "cnpj_basico || cnpj_ordem || cnpj_dv"),
+    _dup_sql("simples", "cnpj_basico"),
+])

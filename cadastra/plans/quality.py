@@ -148,3 +148,93 @@ def audit_consistency(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements of the validators (error arrays sorted, NULL passes).
+
+
+def _cleaned_sql(entity: str) -> str:
+    from cadastra.plans import entities
+    return {"empresa": entities.CLEAN_EMPRESA_SQL, "socio": entities.CLEAN_SOCIO_SQL,
+            "simples": entities.CLEAN_SIMPLES_SQL}[entity]
+
+
+def _errors_sql(checks: list[str]) -> str:
+    return "list_sort(list_filter([" + ", ".join(checks) + "], lambda x: x IS NOT NULL))"
+
+
+def _fail(cond: str, msg: str) -> str:
+    return f"CASE WHEN coalesce({cond}, false) THEN '{msg}' END"
+
+
+VALIDATE_SIMPLES_SQL = f"""
+WITH v AS (SELECT cnpj_basico, {_errors_sql([
+    _fail('cnpj_basico IS NULL', 'cnpj_basico:missing'),
+    _fail("opcao_simples NOT IN ('S', 'N')", 'opcao_simples:value_error'),
+    _fail("opcao_mei NOT IN ('S', 'N')", 'opcao_mei:value_error')])} AS erros FROM ({_cleaned_sql('simples')}))
+SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
+"""
+
+_EMP_STRIPPED = "length(regexp_replace(razao_social, '^\\s+|\\s+$', '', 'g'))"
+_EMP_CHECKS = [
+    _fail("cnpj_basico IS NULL", "cnpj_basico:missing"),
+    _fail("cnpj_basico < 10000000", "cnpj_basico:greater_than_equal"),
+    _fail("cnpj_basico > 99999999", "cnpj_basico:less_than_equal"),
+    _fail("razao_social IS NULL", "razao_social:missing"),
+    _fail(f"{_EMP_STRIPPED} < 3", "razao_social:string_too_short"),
+    _fail(f"{_EMP_STRIPPED} > 500", "razao_social:string_too_long"),
+    _fail("natureza_juridica < 1", "natureza_juridica:greater_than_equal"),
+    _fail("natureza_juridica > 9999", "natureza_juridica:less_than_equal"),
+    _fail("qualificacao_responsavel < 1", "qualificacao_responsavel:greater_than_equal"),
+    _fail("qualificacao_responsavel > 99", "qualificacao_responsavel:less_than_equal"),
+    _fail("capital_social < 0", "capital_social:greater_than_equal"),
+    _fail("porte_empresa < 1", "porte_empresa:greater_than_equal"),
+    _fail("porte_empresa > 5", "porte_empresa:less_than_equal"),
+    _fail("length(ente_federativo_responsavel) > 100", "ente_federativo_responsavel:string_too_long"),
+]
+
+VALIDATE_EMPRESA_SQL = f"""
+WITH b AS (SELECT *, {_errors_sql(_EMP_CHECKS)} AS base FROM ({_cleaned_sql('empresa')})),
+v AS (SELECT cnpj_basico, CASE WHEN len(base) = 0 AND porte_empresa = 1 AND capital_social > 1000000
+                               THEN ['capital_social:value_error'] ELSE base END AS erros FROM b)
+SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
+"""
+
+VALIDATE_SOCIO_SQL = f"""
+WITH v AS (SELECT cnpj_basico, {_errors_sql([
+    _fail('cnpj_basico IS NULL', 'cnpj_basico:missing'),
+    _fail('length(cnpj_cpf_socio) NOT IN (11, 14)', 'cnpj_cpf_socio:value_error'),
+    _fail('length(nome_socio) < 3', 'nome_socio:string_too_short'),
+    _fail("regexp_full_match(nome_socio, '[0-9]+')", 'nome_socio:value_error'),
+    _fail('length(nome_representante) < 3', 'nome_representante:string_too_short'),
+    _fail("regexp_full_match(nome_representante, '[0-9]+')", 'nome_representante:value_error'),
+    _fail("NOT regexp_full_match(representante_legal, '[0-9]{11}') "
+          "OR replace(representante_legal, substr(representante_legal, 1, 1), '') = ''",
+          'representante_legal:value_error')])} AS erros FROM ({_cleaned_sql('socio')}))
+SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATE_EMPRESA_SQL}),
+e AS (SELECT split_part(unnest(erros), ':', 2) AS tipo FROM v),
+t AS (SELECT tipo, count(*) AS n FROM e GROUP BY tipo),
+s AS (SELECT count(*) AS total, count(*) FILTER (WHERE valido) AS validos FROM v),
+r AS (SELECT *, CASE WHEN total = 0 THEN 0.0 ELSE round(100.0 * validos / total, 2) END AS taxa FROM s)
+SELECT total, total AS validados, validos, total - validos AS invalidos, taxa AS taxa_sucesso,
+  CASE WHEN total > 0 THEN round(100.0 - taxa, 2) ELSE 0.0 END AS taxa_erro,
+  (SELECT map(list(tipo ORDER BY tipo), list(n ORDER BY tipo)) FROM t) AS erros_por_tipo,
+  list_sort(list_filter([
+    CASE WHEN taxa < 50 THEN 'taxa_baixa' END,
+    CASE WHEN taxa >= 50 AND taxa < 80 THEN 'taxa_media' END,
+    CASE WHEN coalesce((SELECT n FROM t WHERE tipo = 'value_error'), 0) > 10 THEN 'muitos_erros_valor' END,
+    CASE WHEN coalesce((SELECT n FROM t WHERE tipo = 'int_parsing'), 0) > 10 THEN 'muitos_erros_tipo' END],
+    lambda x: x IS NOT NULL)) AS alertas
+FROM r
+"""
+
+TOP_ERRORS_SQL = f"""
+WITH e AS (SELECT unnest(erros) AS erro FROM ({VALIDATE_SOCIO_SQL}))
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, erro) AS INTEGER) AS posicao, erro, count(*) AS quantidade
+FROM e GROUP BY erro ORDER BY posicao LIMIT 10
+"""
