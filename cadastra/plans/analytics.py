@@ -424,7 +424,7 @@ SELECT codigo, descricao FROM qualificacao_socios WHERE regexp_matches(descricao
 
 SECONDARY_ACTIVITY_COUNTS_SQL = f"""
 WITH e AS (SELECT list_distinct(list_transform(
-             list_filter(list_transform(string_split(cnae_secundaria, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')),
+             list_filter(list_transform(string_split(cnae_secundaria, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
                          lambda x: regexp_full_match(x, '[0-9]+')), lambda x: TRY_CAST(x AS INTEGER))) AS codes
            FROM ({_cleaned_sql('estabelecimento')})),
 u AS (SELECT unnest(codes) AS codigo_cnae FROM e),
