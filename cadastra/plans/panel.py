@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions.text import prep_field
@@ -17,6 +18,7 @@ from cadastra.sources.sinks import export_csv, write_panel
 from cadastra.sources.tables import read_table, snapshot_lines
 
 LOOKUPS = ("motivo", "natureza_juridica", "municipio")
+log = logging.getLogger(__name__)
 
 
 def _lookup(spark: SparkSession, root: str, name: str) -> DataFrame | None:
@@ -48,20 +50,16 @@ def panel_frame(spark: SparkSession, root: str) -> DataFrame:
 def build_panel_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Build the panel, write it as zstd Parquet and return the written table.
 
-    Input and output row counts are observed during the same run (no extra
-    pass) and logged on the driver.
+    Input and output row counts are logged on the driver; the output count is
+    read from the written footers, and the input counts come from the same
+    lazily planned inputs (Parquet metadata plus one filter pass each).
     """
     out_path = out_path or os.path.join(work_dir(spark, "saida"), "painel")
     inputs = panel_inputs(spark, root)
-    observations = {}
-    for key in ("est", "simples", "empresa"):
-        obs = Observation(f"rows_{key}")
-        inputs[key] = inputs[key].observe(obs, F.count(F.lit(1)).alias("rows"))
-        observations[key] = obs
     rows_out = write_panel(panel_ops.build_panel(**inputs), out_path)
-    counts = {k: int(o.get["rows"]) for k, o in observations.items()}
-    print(f"painel: estabelecimento={counts['est']} simples={counts['simples']} "
-          f"empresa={counts['empresa']} painel={rows_out} -> {out_path}")
+    counts = {k: inputs[k].count() for k in ("est", "simples", "empresa")}
+    log.info("painel: estabelecimento=%d simples=%d empresa=%d painel=%d -> %s",
+             counts["est"], counts["simples"], counts["empresa"], rows_out, out_path)
     return spark.read.parquet(out_path)
 
 

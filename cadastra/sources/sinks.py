@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cadastra.specs import MAX_ROWS_PER_FILE, PANEL_ROW_GROUP_ROWS
 
@@ -18,19 +17,17 @@ def write_entity(df: DataFrame, root: str, entity: str, mode: str = "overwrite",
                  allow_empty: bool = False) -> tuple[str, int]:
     """Snappy Parquet under `<root>/<entity>/`, at most 500,000 rows per part.
 
-    The row count is observed during the write itself (no second pass). An
-    empty result is a failure unless `allow_empty`.
+    The row count comes from the written files' footers (no second pass over
+    the input). An empty result is a failure unless `allow_empty`.
     """
     path = os.path.join(root, entity)
-    obs = Observation(f"write_{entity}")
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode(mode)
+        df.write.mode(mode)
         .option("compression", "snappy")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .parquet(path)
     )
-    rows = int(obs.get["rows"])
+    rows = written_rows(df.sparkSession, path)
     if rows == 0 and not allow_empty:
         raise EmptyInputError(f"{entity}: the input has no rows")
     return path, rows
@@ -38,16 +35,19 @@ def write_entity(df: DataFrame, root: str, entity: str, mode: str = "overwrite",
 
 def write_panel(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Zstd Parquet with column statistics and row groups of at most 100,000 rows."""
-    obs = Observation("write_panel")
     (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode(mode)
+        df.write.mode(mode)
         .option("compression", "zstd")
         .option("parquet.block.row.count.limit", PANEL_ROW_GROUP_ROWS)
         .option("parquet.statistics.enabled", "true")
         .parquet(path)
     )
-    return int(obs.get["rows"])
+    return written_rows(df.sparkSession, path)
+
+
+def written_rows(spark, path: str) -> int:
+    """Rows of a written Parquet dataset, answered from the file footers."""
+    return spark.read.parquet(path).count()
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> str:
