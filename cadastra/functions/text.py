@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from cadastra.specs import NULL_TOKENS
 
-# Unicode-aware outer white space (Java regex with UNICODE_CHARACTER_CLASS).
-_OUTER_WS = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip() removes (those with str.isspace()), as one trim set.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (Unicode), like Python's str.strip()."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    """Remove leading and trailing white space, like Python's str.strip() (no regex)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def strip_field(c: Column) -> Column:
@@ -29,6 +33,8 @@ def null_tokens(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
 
 
 def prep_field(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
+    """strip_field then null_tokens in one expression (for single use; jobs that reuse
+    the prepared value stage the two steps as separate projections)."""
     return null_tokens(strip_field(c), tokens)
 
 
@@ -56,18 +62,22 @@ def pad_cut(c: Column, n: int) -> Column:
 
 
 def to_long(c: Column) -> Column:
-    """Parse an optionally signed ASCII integer into bigint; anything else is NULL."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    """Parse an optionally signed ASCII integer into bigint; anything else (or overflow) is NULL.
+
+    Under ANSI mode `try_cast` already rejects fractions, exponents and non-ASCII
+    digits, so no regex guard is needed on stripped fields.
+    """
+    return c.try_cast("bigint")
 
 
 def to_int(c: Column) -> Column:
     """Parse an optionally signed ASCII integer into int; anything else (or overflow) is NULL."""
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return c.try_cast("int")
 
 
 def one_repeated_char(c: Column) -> Column:
-    """True when the string is non-empty and made of one repeated character."""
-    return (F.length(c) > 0) & (F.regexp_replace(c, F.substring(c, 1, 1), "") == "")
+    """True when the string is non-empty and made of one repeated character (no regex)."""
+    return (F.length(c) > 0) & (F.repeat(F.substring(c, 1, 1), F.length(c)) == c)
 
 
 def label(c: Column, mapping: dict, default: str | None) -> Column:

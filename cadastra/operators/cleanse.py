@@ -15,6 +15,8 @@ from cadastra.functions.text import (
     blank_to_null,
     digits_only,
     is_all_digits,
+    null_tokens,
+    one_repeated_char,
     pad_cut,
     pad_left,
     prep_field,
@@ -61,7 +63,7 @@ def root_number(raw: Column) -> Column:
 def extract_person_id(name: Column) -> Column:
     """First run of 11 ASCII digits; NULL when absent or when all eleven are equal."""
     found = F.regexp_extract(name, _PERSON_ID, 0)
-    return F.when((found != "") & (F.regexp_replace(found, F.substring(found, 1, 1), "") != ""), found)
+    return F.when((found != "") & ~one_repeated_char(found), found)
 
 
 def parse_capital(c: Column) -> Column:
@@ -85,19 +87,40 @@ def registration_type(status: Column, reason: Column) -> Column:
     )
 
 
+def _prepared(lines: DataFrame, fields: tuple[str, ...], keep: tuple[str, ...]) -> DataFrame:
+    """First stages: every field stripped once, then its null tokens removed; the root only stripped.
+
+    Later rules read these columns as attributes, so no preparation is evaluated
+    twice (Catalyst does not merge a projection whose costly results are reused).
+    """
+    names = [f for f in fields if f != "cnpj_basico"]
+    stripped = lines.select(strip_field(F.col("cnpj_basico")).alias("_raiz"),
+                            *[strip_field(F.col(f)).alias(f) for f in names], *keep)
+    return stripped.select("_raiz", *[null_tokens(F.col(f)).alias(f) for f in names], *keep)
+
+
 def clean_empresa(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    p = {c: prep_field(F.col(c)) for c in ("razao_social", "natureza_juridica", "qualificacao_responsavel",
-                                          "capital_social", "porte_empresa", "ente_federativo_responsavel")}
-    porte = to_int(p["porte_empresa"])
-    return lines.select(
-        root_number(F.col("cnpj_basico")).alias("cnpj_basico"),
-        upper_clean(F.regexp_replace(p["razao_social"], _PERSON_ID, "")).alias("razao_social"),
-        to_int(p["natureza_juridica"]).alias("natureza_juridica"),
-        to_int(p["qualificacao_responsavel"]).alias("qualificacao_responsavel"),
-        parse_capital(p["capital_social"]).alias("capital_social"),
-        F.when(porte.between(1, 5), porte).alias("porte_empresa"),
-        upper_clean(p["ente_federativo_responsavel"]).alias("ente_federativo_responsavel"),
-        extract_person_id(p["razao_social"]).alias("cpf_extraido"),
+    p = _prepared(lines, ("razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social",
+                          "porte_empresa", "ente_federativo_responsavel"), keep)
+    typed = p.select(
+        to_long(F.col("_raiz")).alias("cnpj_basico"),
+        F.col("razao_social").alias("_nome"),
+        to_int(F.col("natureza_juridica")).alias("natureza_juridica"),
+        to_int(F.col("qualificacao_responsavel")).alias("qualificacao_responsavel"),
+        parse_capital(F.col("capital_social")).alias("capital_social"),
+        to_int(F.col("porte_empresa")).alias("_porte"),
+        upper_clean(F.col("ente_federativo_responsavel")).alias("ente_federativo_responsavel"),
+        F.regexp_extract(F.col("razao_social"), _PERSON_ID, 0).alias("_pid"),
+        *keep,
+    )
+    pid = F.col("_pid")
+    return typed.select(
+        "cnpj_basico",
+        upper_clean(F.regexp_replace(F.col("_nome"), _PERSON_ID, "")).alias("razao_social"),
+        "natureza_juridica", "qualificacao_responsavel", "capital_social",
+        F.when(F.col("_porte").between(1, 5), F.col("_porte")).alias("porte_empresa"),
+        "ente_federativo_responsavel",
+        F.when((pid != "") & ~one_repeated_char(pid), pid).alias("cpf_extraido"),
         *keep,
     )
 
@@ -123,35 +146,50 @@ def compose_company_id(root: Column, ordem: Column, dv: Column) -> Column:
     )
 
 
+_EST_FIELDS = ("matriz_filial", "nome_fantasia", "situacao_cadastral", "data_situacao_cadastral",
+               "motivo_situacao_cadastral", "nome_cidade_exterior", "data_inicio_atividade", "cnae_fiscal_principal",
+               "cnae_fiscal_secundaria", "cep", "uf", "municipio", "cnpj_ordem", "cnpj_dv")
+
+
 def clean_estabelecimento(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 15 cleaned establishment columns (plus `keep`, raw columns carried through)."""
-    def p(c):
-        return prep_field(F.col(c))
-
-    root = root_number(F.col("cnpj_basico"))
-    head = to_int(p("matriz_filial"))
-    status = to_int(p("situacao_cadastral"))
-    status = F.when(status.between(1, 99), status)
-    reason = to_int(p("motivo_situacao_cadastral"))
-    uf = F.upper(p("uf"))
-    cols = [
-        root.alias("cnpj_basico"),
-        F.when(head.isin(1, 2), head).alias("matriz_filial"),
-        clean_trade_name(p("nome_fantasia")).alias("nome_fantasia"),
+    p = _prepared(lines, _EST_FIELDS, keep)
+    c = F.col
+    typed = p.select(
+        to_long(c("_raiz")).alias("cnpj_basico"),
+        to_int(c("matriz_filial")).alias("_matriz"),
+        upper_clean(c("nome_fantasia")).alias("_fantasia"),
+        to_int(c("situacao_cadastral")).alias("_situacao"),
+        c("data_situacao_cadastral"),
+        to_int(c("motivo_situacao_cadastral")).alias("codigo_motivo"),
+        F.upper(c("nome_cidade_exterior")).alias("nome_cidade_exterior"),
+        c("data_inicio_atividade").alias("data_inicio_atividades"),
+        to_int(c("cnae_fiscal_principal")).alias("codigo_cnae"),
+        c("cnae_fiscal_secundaria").alias("cnae_secundaria"),
+        digits_only(c("cep")).alias("_cep"),
+        F.upper(c("uf")).alias("_uf"),
+        to_int(c("municipio")).alias("codigo_municipio"),
+        pad_left(digits_only(c("cnpj_ordem")), 4).alias("_ordem"),
+        pad_left(digits_only(c("cnpj_dv")), 2).alias("_dv"),
+        *keep,
+    )
+    cep = pad_left(c("_cep"), 8)
+    status = F.when(c("_situacao").between(1, 99), c("_situacao"))
+    name = c("_fantasia")
+    out = typed.select(
+        "cnpj_basico",
+        F.when(c("_matriz").isin(1, 2), c("_matriz")).alias("matriz_filial"),
+        F.when(~name.rlike(r"^[0-9 ]*$") & (F.length(name) >= 3), name).alias("nome_fantasia"),
         status.alias("codigo_situacao"),
-        p("data_situacao_cadastral").alias("data_situacao_cadastral"),
-        reason.alias("codigo_motivo"),
-        F.upper(p("nome_cidade_exterior")).alias("nome_cidade_exterior"),
-        p("data_inicio_atividade").alias("data_inicio_atividades"),
-        to_int(p("cnae_fiscal_principal")).alias("codigo_cnae"),
-        p("cnae_fiscal_secundaria").alias("cnae_secundaria"),
-        clean_postcode(p("cep")).alias("cep"),
-        F.when(uf.isin(*STATES), uf).alias("uf"),
-        to_int(p("municipio")).alias("codigo_municipio"),
-        compose_company_id(root, p("cnpj_ordem"), p("cnpj_dv")).alias("cnpj_completo"),
-    ]
-    out = lines.select(*cols, *keep)
-    out = out.withColumn("tipo_situacao_cadastral", registration_type(F.col("codigo_situacao"), F.col("codigo_motivo")))
+        "data_situacao_cadastral", "codigo_motivo", "nome_cidade_exterior", "data_inicio_atividades",
+        "codigo_cnae", "cnae_secundaria",
+        F.when((c("_cep") != "") & ~cep.isin("00000000", "99999999"), cep).alias("cep"),
+        F.when(c("_uf").isin(*STATES), c("_uf")).alias("uf"),
+        "codigo_municipio",
+        F.concat(pad_left(c("cnpj_basico").cast("string"), 8), c("_ordem"), c("_dv")).alias("cnpj_completo"),
+        *keep,
+    )
+    out = out.withColumn("tipo_situacao_cadastral", registration_type(c("codigo_situacao"), c("codigo_motivo")))
     return out.select(*ESTABELECIMENTO_COLUMNS, *keep)
 
 
@@ -161,34 +199,38 @@ def clean_partner_qualification(c: Column) -> Column:
 
 
 def clean_socio(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    def p(c):
-        return prep_field(F.col(c))
-
-    partner_id = digits_only(p("cnpj_cpf_socio"))
-    rep = digits_only(p("representante_legal"))
-    return lines.select(
-        root_number(F.col("cnpj_basico")).alias("cnpj_basico"),
-        to_long(p("identificador_socio")).alias("identificador_socio"),
-        upper_clean(p("nome_socio")).alias("nome_socio"),
-        F.when(partner_id != "", partner_id).alias("cnpj_cpf_socio"),
-        clean_partner_qualification(p("qualificacao_socio")).alias("qualificacao_socio"),
-        p("data_entrada_sociedade").alias("data_entrada_sociedade"),
-        p("pais").alias("pais"),
-        F.when((F.length(rep) == 11) & ~rep.rlike(r"^0+$"), rep).alias("representante_legal"),
-        upper_clean(p("nome_representante")).alias("nome_representante"),
-        clean_partner_qualification(p("qualificacao_representante_legal")).alias("qualificacao_representante_legal"),
-        p("faixa_etaria").alias("faixa_etaria"),
+    p = _prepared(lines, SOCIO_COLUMNS, keep)
+    c = F.col
+    typed = p.select(
+        to_long(c("_raiz")).alias("cnpj_basico"),
+        to_long(c("identificador_socio")).alias("identificador_socio"),
+        upper_clean(c("nome_socio")).alias("nome_socio"),
+        digits_only(c("cnpj_cpf_socio")).alias("_id"),
+        to_long(c("qualificacao_socio")).alias("_q"),
+        "data_entrada_sociedade", "pais",
+        digits_only(c("representante_legal")).alias("_rep"),
+        upper_clean(c("nome_representante")).alias("nome_representante"),
+        to_long(c("qualificacao_representante_legal")).alias("_qr"),
+        "faixa_etaria",
+        *keep,
+    )
+    return typed.select(
+        "cnpj_basico", "identificador_socio", "nome_socio",
+        F.when(c("_id") != "", c("_id")).alias("cnpj_cpf_socio"),
+        F.when(~c("_q").isin(0, 99), c("_q")).alias("qualificacao_socio"),
+        "data_entrada_sociedade", "pais",
+        F.when((F.length(c("_rep")) == 11) & ~c("_rep").rlike(r"^0+$"), c("_rep")).alias("representante_legal"),
+        "nome_representante",
+        F.when(~c("_qr").isin(0, 99), c("_qr")).alias("qualificacao_representante_legal"),
+        "faixa_etaria",
         *keep,
     )
 
 
 def clean_simples(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Types the root only; options and dates stay as prepared text (no recoding)."""
-    return lines.select(
-        root_number(F.col("cnpj_basico")).alias("cnpj_basico"),
-        *[prep_field(F.col(c)).alias(c) for c in SIMPLES_COLUMNS[1:]],
-        *keep,
-    )
+    p = _prepared(lines, SIMPLES_COLUMNS, keep)
+    return p.select(to_long(F.col("_raiz")).alias("cnpj_basico"), *SIMPLES_COLUMNS[1:], *keep)
 
 
 CLEANERS = {

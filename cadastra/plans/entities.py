@@ -77,8 +77,13 @@ def write_state_subsets(spark: SparkSession, root: str, out_root: str | None = N
 # the same cleaning rules independently of the Spark code; tests compare the two.
 
 
+def _strip_sql(expr: str) -> str:
+    from cadastra.functions.text import WHITESPACE
+    return f"trim({expr}, '{WHITESPACE}')"
+
+
 def _prep(col: str) -> str:
-    s = f"regexp_replace(trim({col}, '\"'), '^\\s+|\\s+$', '', 'g')"
+    s = _strip_sql(f"trim({col}, '\"')")
     return f"(CASE WHEN {s} IN ('', 'NULL', 'null', '00000000') THEN NULL ELSE {s} END)"
 
 
@@ -87,12 +92,12 @@ def _int(expr: str, kind: str = "INTEGER") -> str:
 
 
 def _root(col: str = "cnpj_basico") -> str:
-    s = f"regexp_replace(trim({col}, '\"'), '^\\s+|\\s+$', '', 'g')"
+    s = _strip_sql(f"trim({col}, '\"')")
     return _int(s, "BIGINT")
 
 
 def _upper_strip(expr: str) -> str:
-    return f"upper(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'))"
+    return f"upper({_strip_sql(expr)})"
 
 
 def _pad(expr: str, n: int) -> str:
