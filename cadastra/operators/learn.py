@@ -39,7 +39,7 @@ def size_model() -> Pipeline:
         StringIndexer(inputCol="natureza", outputCol="natureza_i", handleInvalid="keep"),
         StringIndexer(inputCol="divisao", outputCol="divisao_i", handleInvalid="keep"),
         VectorAssembler(inputCols=["log_capital", "sem_capital", "natureza_i", "divisao_i"], outputCol="features"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8,
+        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8,
                                maxBins=128, seed=7),
     ])
 
@@ -53,8 +53,11 @@ def _size_label() -> F.Column:
 
 
 def train_size_model(features: DataFrame):
+    """Fit on labelled rows. The training set is checkpointed first: the forest
+    scans it once per tree level, and without a cut it would recompute the whole
+    cleaning and join plan on every scan."""
     labelled = features.where(F.col("porte_empresa").isin(*SIZE_CLASSES)).withColumn("label", _size_label())
-    return size_model().fit(labelled)
+    return size_model().fit(labelled.checkpoint(eager=True))
 
 
 def predict_size(model, features: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def predict_size(model, features: DataFrame) -> DataFrame:
 
 def impute_company_size(empresa: DataFrame, est: DataFrame) -> DataFrame:
     """Predicted size (1, 3 or 5) for companies whose size is missing, trained on labelled rows."""
-    feats = size_features(empresa, head_office_activity(est))
+    feats = size_features(empresa, head_office_activity(est)).checkpoint(eager=True)
     model = train_size_model(feats)
     missing = feats.where(F.col("porte_empresa").isNull() & F.col("cnpj_basico").isNotNull())
     return predict_size(model, missing).select("cnpj_basico", F.col("porte_previsto").cast("int"))
@@ -123,7 +126,7 @@ def closure_model() -> Pipeline:
 
 def closure_risk(est: DataFrame, empresa: DataFrame, simples: DataFrame) -> DataFrame:
     """Probability of closure for each active establishment, learned from active vs closed ones."""
-    feats = closure_features(est, empresa, simples)
+    feats = closure_features(est, empresa, simples).checkpoint(eager=True)
     known = feats.where(F.col("codigo_situacao").isin(2, 8)).withColumn(
         "label", (F.col("codigo_situacao") == 8).cast("double"))
     model = closure_model().fit(known)

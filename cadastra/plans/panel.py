@@ -86,9 +86,13 @@ def filter_panel_rows(spark: SparkSession, root: str, uf: str | None = "sp", sta
 
 
 def export_panel_csv(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Write the human-readable ';' CSV of the panel and return its rows."""
+    """Write the human-readable ';' CSV of the panel and return its rows.
+
+    The formatted panel is checkpointed once, so the CSV and the returned rows
+    come from one computation of the joins.
+    """
     out_path = out_path or os.path.join(work_dir(spark, "saida"), "painel_csv")
-    formatted = panel_ops.format_panel_export(panel_frame(spark, root))
+    formatted = panel_ops.format_panel_export(panel_frame(spark, root)).checkpoint(eager=True)
     export_csv(formatted, out_path)
     return formatted
 

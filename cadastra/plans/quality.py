@@ -103,8 +103,10 @@ def top_errors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def sample_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """First rows of each outcome; the outcomes are checkpointed once and read by the three top-k scans."""
     outcomes = quality.clean_validated_empresa(cleaned(spark, root, "empresa"), remove_invalid=False)
-    return reports.sample_outcomes(outcomes)
+    kept = outcomes.select("cnpj_basico", "razao_social", "outcome").checkpoint(eager=True)
+    return reports.sample_outcomes(kept)
 
 
 def audit_consistency(spark: SparkSession, root: str) -> DataFrame:
