@@ -199,3 +199,11 @@ SELECT
   {_prep('data_exclusao_mei')} AS data_exclusao_mei
 FROM {_latest('simples')}
 """
+
+WRITE_PRIVATE_COMPANIES_SQL = f"""
+SELECT * FROM ({CLEAN_EMPRESA_SQL}) WHERE natureza_juridica IN (201, 206, 213, 214, 224, 228, 230, 231, 267)
+"""
+
+WRITE_STATE_SUBSETS_SQL = f"""
+SELECT * FROM ({CLEAN_ESTABELECIMENTO_SQL}) WHERE uf = 'SP'
+"""

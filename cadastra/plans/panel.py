@@ -223,3 +223,19 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, sigla_uf) AS INTEGER) AS
 FROM p WHERE sigla_uf IS NOT NULL GROUP BY sigla_uf
 ORDER BY posicao LIMIT 10
 """
+
+
+def _panel_sql_with_foreign() -> str:
+    """The panel SQL plus the raw-state foreign flag, for the filter reference."""
+    from cadastra.plans.entities import CLEAN_ESTABELECIMENTO_SQL, _prep
+    flagged = CLEAN_ESTABELECIMENTO_SQL.replace(
+        "FROM (SELECT * FROM estabelecimento WHERE",
+        f", coalesce(upper({_prep('uf')}) = 'EX', false) AS estrangeiro FROM (SELECT * FROM estabelecimento WHERE", 1)
+    return BUILD_PANEL_SQL.replace(CLEAN_ESTABELECIMENTO_SQL, flagged).replace(
+        "  mu.sigla_uf AS sigla_uf\n", "  mu.sigla_uf AS sigla_uf,\n  e.estrangeiro\n")
+
+
+FILTER_PANEL_SQL = f"""
+SELECT * EXCLUDE (estrangeiro) FROM ({_panel_sql_with_foreign()})
+WHERE sigla_uf = 'SP' AND codigo_situacao = 2 AND NOT estrangeiro
+"""

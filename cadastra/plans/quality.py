@@ -240,3 +240,154 @@ WITH e AS (SELECT unnest(erros) AS erro FROM ({VALIDATE_SOCIO_SQL}))
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, erro) AS INTEGER) AS posicao, erro, count(*) AS quantidade
 FROM e GROUP BY erro ORDER BY posicao LIMIT 10
 """
+
+
+def _check_digit_sql(c: str, weights: tuple[int, ...]) -> str:
+    total = " + ".join(f"(ascii(substr({c}, {i}, 1)) - 48) * {w}" for i, w in enumerate(weights, start=1))
+    return f"(CASE WHEN ({total}) % 11 < 2 THEN 0 ELSE 11 - ({total}) % 11 END)"
+
+
+def _valid_id_sql(c: str, n: int, w1: tuple[int, ...], w2: tuple[int, ...]) -> str:
+    return (f"coalesce(regexp_full_match({c}, '[0-9]{{{n}}}') AND {c} <> repeat(substr({c}, 1, 1), {n}) "
+            f"AND {_check_digit_sql(c, w1)} = ascii(substr({c}, {n - 1}, 1)) - 48 "
+            f"AND {_check_digit_sql(c, w2)} = ascii(substr({c}, {n}, 1)) - 48, false)")
+
+
+def cnpj_valid_sql(c: str) -> str:
+    from cadastra.functions.ids import CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2
+    return _valid_id_sql(c, 14, CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2)
+
+
+def cpf_valid_sql(c: str) -> str:
+    from cadastra.functions.ids import CPF_WEIGHTS_1, CPF_WEIGHTS_2
+    return _valid_id_sql(c, 11, CPF_WEIGHTS_1, CPF_WEIGHTS_2)
+
+
+_STATES_SQL = "'AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN'," \
+              "'RO','RR','RS','SC','SE','SP','TO'"
+
+
+def _first_failure_sql(rules: list[tuple[str, str]]) -> str:
+    return "CASE " + " ".join(f"WHEN coalesce({cond}, false) THEN '{name}'" for cond, name in rules) + " END"
+
+
+BUSINESS_RULES_EMPRESA_SQL = f"""
+SELECT cnpj_basico, {_first_failure_sql([
+    ("cnpj_basico IS NULL OR NOT cnpj_basico BETWEEN 10000000 AND 99999999", "cnpj_basico"),
+    ("razao_social IS NOT NULL AND (trim(razao_social) = '' OR regexp_full_match(trim(razao_social), '[0-9]+'))",
+     "razao_social"),
+    (f"cpf_extraido IS NOT NULL AND NOT {cpf_valid_sql('cpf_extraido')}", "cpf_extraido"),
+    ("capital_social < 0", "capital_social"),
+    ("NOT porte_empresa BETWEEN 1 AND 5", "porte_empresa")])} AS primeiro_erro
+FROM ({_cleaned_sql('empresa')})
+"""
+
+BUSINESS_RULES_SOCIO_SQL = f"""
+SELECT cnpj_basico, cnpj_cpf_socio, {_first_failure_sql([
+    ("cnpj_basico IS NULL OR NOT cnpj_basico BETWEEN 1 AND 99999999", "cnpj_basico"),
+    (f"coalesce(cnpj_cpf_socio, '') <> '' AND NOT (CASE length(cnpj_cpf_socio) WHEN 11 THEN "
+     f"{cpf_valid_sql('cnpj_cpf_socio')} WHEN 14 THEN {cnpj_valid_sql('cnpj_cpf_socio')} ELSE false END)",
+     "cnpj_cpf_socio"),
+    ("identificador_socio IS NOT NULL AND NOT identificador_socio BETWEEN 1 AND 9", "identificador_socio"),
+    ("coalesce(nome_socio, '') <> '' AND (length(nome_socio) < 3 OR regexp_full_match(nome_socio, '[0-9]+'))",
+     "nome_socio")])} AS primeiro_erro
+FROM ({_cleaned_sql('socio')})
+"""
+
+
+def _raw_strip_sql(col: str) -> str:
+    from cadastra.plans.entities import _strip_sql
+    return _strip_sql(f"trim({col}, '\"')")
+
+
+AUDIT_IDENTIFIERS_SQL = f"""
+WITH l AS (SELECT {_raw_strip_sql('cnpj_basico')} || {_raw_strip_sql('cnpj_ordem')} || {_raw_strip_sql('cnpj_dv')}
+                    AS cnpj, {_raw_strip_sql('uf')} AS uf, {_raw_strip_sql('cep')} AS cep
+           FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento))
+SELECT cnpj, {cnpj_valid_sql('cnpj')} AS cnpj_valido, coalesce(upper(uf) IN ({_STATES_SQL}, 'EX'), false) AS uf_valido,
+       coalesce(regexp_full_match(cep, '[0-9]{{8}}') AND cep NOT IN ('00000000', '99999999'), false) AS cep_valido
+FROM l
+"""
+
+VALIDATE_CODE_LOOKUPS_SQL = f"""
+SELECT 'motivo' AS tabela, codigo, len(e) = 0 AS valido, e AS erros FROM (
+  SELECT codigo, {_errors_sql([_fail('codigo < 0', 'codigo:greater_than_equal'),
+                               _fail("coalesce(length(trim(descricao)), 0) < 3", 'descricao:string_too_short')])} AS e
+  FROM motivo)
+UNION ALL
+SELECT 'natureza_juridica', codigo, len(e) = 0, e FROM (
+  SELECT codigo, {_errors_sql([_fail('codigo < 0', 'codigo:greater_than_equal'),
+                               _fail('codigo > 9999', 'codigo:less_than_equal'),
+                               _fail("coalesce(length(trim(descricao)), 0) = 0 AND coalesce(codigo, -1) <> 0",
+                                     'descricao:missing')])} AS e
+  FROM natureza_juridica)
+UNION ALL
+SELECT 'qualificacao_socios', codigo, len(e) = 0, e FROM (
+  SELECT codigo, {_errors_sql([_fail('codigo < 0', 'codigo:greater_than_equal'),
+                               _fail('codigo > 99', 'codigo:less_than_equal'),
+                               _fail("coalesce(length(trim(descricao)), 0) = 0 AND coalesce(codigo, -1) <> 0",
+                                     'descricao:missing')])} AS e
+  FROM qualificacao_socios)
+"""
+
+_EST_INT_FIELDS = ("matriz_filial", "situacao_cadastral", "motivo_situacao_cadastral", "cnae_fiscal_principal",
+                   "municipio")
+
+
+def _tok3(col: str) -> str:
+    s = _raw_strip_sql(col)
+    return f"(CASE WHEN {s} IN ('', 'NULL', 'null') THEN NULL ELSE {s} END)"
+
+
+VALIDATE_ESTABELECIMENTO_TYPES_SQL = f"""
+WITH l AS (SELECT {', '.join(f'{_tok3(c)} AS {c}' for c in ('cnpj_basico',) + _EST_INT_FIELDS)}
+           FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento)),
+v AS (SELECT cnpj_basico AS cnpj_basico_txt, {_errors_sql(
+    [_fail('cnpj_basico IS NULL', 'cnpj_basico:missing'),
+     _fail("cnpj_basico IS NOT NULL AND (NOT regexp_full_match(cnpj_basico, '[+-]?[0-9]+') "
+           "OR TRY_CAST(cnpj_basico AS BIGINT) IS NULL)", 'cnpj_basico:int_parsing')]
+    + [_fail(f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, '[+-]?[0-9]+') OR TRY_CAST({c} AS INTEGER) IS NULL)",
+             f'{c}:int_parsing') for c in _EST_INT_FIELDS])} AS erros FROM l)
+SELECT cnpj_basico_txt, len(erros) = 0 AS valido, erros FROM v
+"""
+
+VALIDATE_ALL_ENTITIES_SQL = f"""
+WITH r AS (SELECT 'empresa' AS entidade, valido FROM ({VALIDATE_EMPRESA_SQL})
+           UNION ALL SELECT 'socio', valido FROM ({VALIDATE_SOCIO_SQL})
+           UNION ALL SELECT 'simples', valido FROM ({VALIDATE_SIMPLES_SQL})
+           UNION ALL SELECT 'estabelecimento', valido FROM ({VALIDATE_ESTABELECIMENTO_TYPES_SQL})),
+g AS (SELECT entidade, count(*) AS total, count(*) FILTER (WHERE valido) AS validos FROM r GROUP BY ROLLUP (entidade))
+SELECT coalesce(entidade, 'total') AS entidade, total, validos, total - validos AS invalidos,
+       CASE WHEN total = 0 THEN 0.0 ELSE round(100.0 * validos / total, 2) END AS taxa_sucesso
+FROM g
+"""
+
+def _validate_panel_sql() -> str:
+    from cadastra.plans.entities import CLEAN_EMPRESA_SQL, CLEAN_ESTABELECIMENTO_SQL, CLEAN_SIMPLES_SQL
+    checks = [
+        _fail("e.cnpj_basico < 10000000", "cnpj_basico:greater_than_equal"),
+        _fail("e.cnpj_basico > 99999999", "cnpj_basico:less_than_equal"),
+        _fail("e.matriz_filial < 1", "matriz_filial:greater_than_equal"),
+        _fail("e.matriz_filial > 2", "matriz_filial:less_than_equal"),
+        _fail("e.codigo_situacao < 1", "codigo_situacao:greater_than_equal"),
+        _fail("e.codigo_situacao > 8", "codigo_situacao:less_than_equal"),
+        _fail("e.tipo_situacao_cadastral < 1", "tipo_situacao_cadastral:greater_than_equal"),
+        _fail("e.tipo_situacao_cadastral > 3", "tipo_situacao_cadastral:less_than_equal"),
+        _fail("c.natureza_juridica < 1", "natureza_juridica:greater_than_equal"),
+        _fail("c.natureza_juridica > 9999", "natureza_juridica:less_than_equal"),
+        _fail("c.porte_empresa < 1", "porte_empresa:greater_than_equal"),
+        _fail("c.porte_empresa > 5", "porte_empresa:less_than_equal"),
+        _fail(f"mu.sigla_uf NOT IN ({_STATES_SQL})", "sigla_uf:value_error"),
+        _fail("s.opcao_simples NOT IN ('S', 'N')", "opcao_simples:value_error"),
+        _fail("s.opcao_mei NOT IN ('S', 'N')", "opcao_mei:value_error"),
+    ]
+    return f"""
+WITH e AS ({CLEAN_ESTABELECIMENTO_SQL}), s AS ({CLEAN_SIMPLES_SQL}), c AS ({CLEAN_EMPRESA_SQL}),
+v AS (SELECT e.cnpj_basico, {_errors_sql(checks)} AS erros
+      FROM e LEFT JOIN s ON e.cnpj_basico = s.cnpj_basico JOIN c ON e.cnpj_basico = c.cnpj_basico
+      LEFT JOIN municipio mu ON e.codigo_municipio = mu.cod_mn_dados_abertos)
+SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
+"""
+
+
+VALIDATE_PANEL_SQL = _validate_panel_sql()

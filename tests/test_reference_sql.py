@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from cadastra.operators.cleanse import private_companies, state_subset
 from cadastra.plans import analytics, entities, files, history, panel, quality
 from conftest import duck_for, rows_of, sql_rows
 
@@ -44,6 +45,19 @@ CASES = [
     ("top_errors", quality.top_errors, quality.TOP_ERRORS_SQL),
     ("lines_per_archive", history.lines_per_archive, history.LINES_PER_ARCHIVE_SQL),
     ("duplicate_key_report", history.duplicate_key_report, history.DUPLICATE_KEY_REPORT_SQL),
+    ("write_private_companies", lambda s, r: private_companies(entities.cleaned(s, r, "empresa")),
+     entities.WRITE_PRIVATE_COMPANIES_SQL),
+    ("write_state_subsets", lambda s, r: state_subset(entities.cleaned(s, r, "estabelecimento"), " sp "),
+     entities.WRITE_STATE_SUBSETS_SQL),
+    ("filter_panel", panel.filter_panel_rows, panel.FILTER_PANEL_SQL),
+    ("business_rules_empresa", quality.business_rules_empresa, quality.BUSINESS_RULES_EMPRESA_SQL),
+    ("business_rules_socio", quality.business_rules_socio, quality.BUSINESS_RULES_SOCIO_SQL),
+    ("audit_identifiers", quality.audit_identifiers, quality.AUDIT_IDENTIFIERS_SQL),
+    ("validate_code_lookups", quality.validate_code_lookups, quality.VALIDATE_CODE_LOOKUPS_SQL),
+    ("validate_estabelecimento_types", quality.validate_estabelecimento_types,
+     quality.VALIDATE_ESTABELECIMENTO_TYPES_SQL),
+    ("validate_all_entities", quality.validate_all_entities, quality.VALIDATE_ALL_ENTITIES_SQL),
+    ("validate_panel", panel.validate_panel_rows, quality.VALIDATE_PANEL_SQL),
 ]
 
 
