@@ -432,3 +432,131 @@ c AS (SELECT codigo_cnae, count(*) AS estabelecimentos FROM u WHERE codigo_cnae
 d AS (SELECT id_subclasse, any_value(desc_subclasse) AS descricao FROM cnae GROUP BY 1)
 SELECT c.codigo_cnae, c.estabelecimentos, d.descricao FROM c LEFT JOIN d ON c.codigo_cnae = d.id_subclasse
 """
+
+
+def _contains_any_sql(expr: str, words) -> str:
+    return "(" + " OR ".join(f"contains({expr}, '{w}')" for w in words) + ")"
+
+
+def _reason_category_sql(code: str, text: str) -> str:
+    t = f"upper({text})"
+    return (f"CASE WHEN {code} = 0 THEN 'Sem Motivo' "
+            f"WHEN {_contains_any_sql(t, enrich.REASON_CLOSURE)} THEN 'Encerramento' "
+            f"WHEN {_contains_any_sql(t, enrich.REASON_TRANSFORMATION)} THEN 'Transformação' "
+            f"WHEN {_contains_any_sql(t, enrich.REASON_SUSPENSION)} THEN 'Suspensão' ELSE 'Outros' END")
+
+
+def _role_category_sql(code: str, text: str) -> str:
+    low = f"lower({text})"
+    parts = [(enrich.ROLE_PARTNER, "Sócio"), (enrich.ROLE_MANAGEMENT, "Administração"), (enrich.ROLE_BOARD, "Conselho"),
+             (enrich.ROLE_LEGAL, "Representação Legal"), (enrich.ROLE_FAMILY, "Familiar"),
+             (enrich.ROLE_FOREIGN, "Exterior")]
+    whens = " ".join(f"WHEN coalesce({_contains_any_sql(low, w)}, false) THEN '{label}'" for w, label in parts)
+    return f"CASE WHEN {code} = 0 THEN 'Não Informada' {whens} ELSE 'Outros' END"
+
+
+_NATURE_CATEGORY_SQL = """CASE WHEN codigo = 0 THEN 'Não Informada' WHEN codigo BETWEEN 1000 AND 1999 THEN 'Entidade Pública'
+  WHEN codigo BETWEEN 2000 AND 2999 THEN 'Empresa Privada' WHEN codigo BETWEEN 3000 AND 3999 THEN 'Associação/Fundação'
+  WHEN codigo >= 4000 THEN 'Outros' ELSE 'Indefinida' END"""
+
+ENRICH_PARTNER_ROLE_SQL = f"""
+SELECT codigo, {_role_category_sql('codigo', 'descricao')} AS categoria,
+  CASE WHEN contains(lower(descricao), 'pessoa física') THEN 'Pessoa Física'
+       WHEN contains(lower(descricao), 'pessoa jurídica') THEN 'Pessoa Jurídica' ELSE 'Indefinido' END AS tipo_pessoa
+FROM qualificacao_socios
+"""
+
+_PARTICLES_SQL = ", ".join(f"'{p}'" for p in enrich.PARTICLES)
+
+ENRICH_LEGAL_NATURE_SQL = f"""
+SELECT codigo, {_NATURE_CATEGORY_SQL} AS categoria,
+  CASE codigo WHEN 2305 THEN 'EIRELI' WHEN 2062 THEN 'LTDA' WHEN 2054 THEN 'S/A' WHEN 2046 THEN 'S/A'
+              WHEN 2135 THEN 'EI/MEI' WHEN 1244 THEN 'Município' END AS tipo,
+  coalesce(array_to_string(list_transform(
+      list_filter(regexp_split_to_array(lower(descricao), '\\s+'), lambda w: w <> ''),
+      lambda w, i: CASE WHEN i > 1 AND w IN ({_PARTICLES_SQL}) THEN w ELSE upper(substr(w, 1, 1)) || substr(w, 2) END),
+    ' '), '') AS titulo,
+  coalesce({_contains_any_sql('lower(descricao)', enrich.SMALL_BUSINESS_WORDS)}, false) AS pequeno_porte
+FROM natureza_juridica
+"""
+
+CLOSURES_BY_REASON_YEAR_SQL = f"""
+WITH e AS ({_cleaned_sql('estabelecimento')}),
+m AS (SELECT codigo, {_reason_category_sql('codigo', 'descricao')} AS categoria FROM motivo)
+SELECT CAST(year({_date_sql('e.data_situacao_cadastral')}) AS INTEGER) AS ano,
+       coalesce(m.categoria, 'Desconhecido') AS categoria, count(*) AS baixas
+FROM e LEFT JOIN m ON e.codigo_motivo = m.codigo
+WHERE e.codigo_situacao = 8 AND {_date_sql('e.data_situacao_cadastral')} IS NOT NULL
+GROUP BY ALL
+"""
+
+_REGION_SQL = """CASE WHEN uf BETWEEN 11 AND 17 THEN 'Norte' WHEN uf BETWEEN 21 AND 29 THEN 'Nordeste'
+  WHEN uf IN (31, 32, 33, 35) THEN 'Sudeste' WHEN uf BETWEEN 41 AND 43 THEN 'Sul'
+  WHEN uf BETWEEN 50 AND 53 THEN 'Centro-Oeste' ELSE 'Desconhecida' END"""
+
+ESTABLISHMENTS_BY_SECTION_REGION_SQL = f"""
+WITH e AS ({_cleaned_sql('estabelecimento')}),
+a AS (SELECT id_subclasse, any_value(id_secao) AS secao FROM cnae GROUP BY 1),
+g AS (SELECT cod_mn_dados_abertos, {_REGION_SQL} AS regiao FROM municipio)
+SELECT a.secao, coalesce(g.regiao, 'Desconhecida') AS regiao, count(*) AS estabelecimentos,
+       count(DISTINCT e.cnpj_basico) AS raizes
+FROM e LEFT JOIN a ON e.codigo_cnae = a.id_subclasse LEFT JOIN g ON e.codigo_municipio = g.cod_mn_dados_abertos
+WHERE e.codigo_situacao = 2 GROUP BY ALL
+"""
+
+ENTITY_FLAGS_SQL = f"""
+SELECT 'empresa' AS origem, cnpj_basico AS chave, coalesce(porte_empresa = 1, false) AS f1,
+       coalesce(porte_empresa = 2, false) AS f2, cpf_extraido IS NOT NULL AS f3 FROM ({_cleaned_sql('empresa')})
+UNION ALL
+SELECT 'estabelecimento', cnpj_basico, coalesce(matriz_filial = 1, false), coalesce(matriz_filial = 2, false),
+       coalesce(codigo_situacao = 2, false) FROM ({_cleaned_sql('estabelecimento')})
+UNION ALL
+SELECT 'socio', cnpj_basico, coalesce(identificador_socio IN (1, 2), false), coalesce(identificador_socio = 3, false),
+       coalesce(representante_legal <> '', false) FROM ({_cleaned_sql('socio')})
+"""
+
+_CNPJ_FMT = ("substr({c},1,2) || '.' || substr({c},3,3) || '.' || substr({c},6,3) || '/' || substr({c},9,4) || '-' "
+             "|| substr({c},13,2)")
+_CPF_FMT = "substr({c},1,3) || '.' || substr({c},4,3) || '.' || substr({c},7,3) || '-' || substr({c},10,2)"
+
+FORMAT_IDENTIFIERS_SQL = f"""
+SELECT 'estabelecimento' AS origem,
+  CASE WHEN cnpj_completo IS NULL THEN '' WHEN length(cnpj_completo) = 14 THEN {_CNPJ_FMT.format(c='cnpj_completo')}
+       ELSE cnpj_completo END AS id,
+  CASE WHEN cep IS NULL THEN '' WHEN length(cep) = 8 THEN substr(cep, 1, 5) || '-' || substr(cep, 6, 3) ELSE cep END
+    AS cep
+FROM ({_cleaned_sql('estabelecimento')})
+UNION ALL
+SELECT 'socio',
+  CASE WHEN cnpj_cpf_socio IS NULL THEN '' WHEN length(cnpj_cpf_socio) = 11 THEN {_CPF_FMT.format(c='cnpj_cpf_socio')}
+       WHEN length(cnpj_cpf_socio) = 14 THEN {_CNPJ_FMT.format(c='cnpj_cpf_socio')} ELSE cnpj_cpf_socio END,
+  NULL
+FROM ({_cleaned_sql('socio')})
+"""
+
+
+def _upper_not_digits_sql(c: str) -> str:
+    from cadastra.plans.entities import _strip_sql
+    u = f"upper({_strip_sql(c)})"
+    return (f"CASE WHEN coalesce({c}, '') <> '' THEN (CASE WHEN NOT regexp_full_match({u}, '[0-9]+') THEN {u} END) "
+            f"ELSE {c} END")
+
+
+_PID_DIGITS = "regexp_replace(cnpj_cpf_socio, '[^0-9]', '', 'g')"
+_REP_DIGITS = "regexp_replace(representante_legal, '[^0-9]', '', 'g')"
+
+NORMALIZE_PARTNER_RECORDS_SQL = f"""
+SELECT cnpj_basico,
+  CASE WHEN coalesce(cnpj_cpf_socio, '') <> '' THEN
+    (CASE WHEN length({_PID_DIGITS}) <= 11 THEN lpad({_PID_DIGITS}, 11, '0')
+          WHEN length({_PID_DIGITS}) >= 14 THEN substr({_PID_DIGITS}, 1, 14) ELSE lpad({_PID_DIGITS}, 14, '0') END)
+    ELSE cnpj_cpf_socio END AS cnpj_cpf_socio,
+  {_upper_not_digits_sql('nome_socio')} AS nome_socio,
+  CASE WHEN coalesce(representante_legal, '') <> '' THEN
+    (CASE WHEN length({_REP_DIGITS}) >= 11 THEN substr({_REP_DIGITS}, 1, 11) ELSE lpad({_REP_DIGITS}, 11, '0') END)
+    ELSE representante_legal END AS representante_legal,
+  {_upper_not_digits_sql('nome_representante')} AS nome_representante,
+  {_upper_not_digits_sql('pais')} AS pais
+FROM ({_cleaned_sql('socio')})
+"""
+

@@ -58,6 +58,14 @@ CASES = [
      quality.VALIDATE_ESTABELECIMENTO_TYPES_SQL),
     ("validate_all_entities", quality.validate_all_entities, quality.VALIDATE_ALL_ENTITIES_SQL),
     ("validate_panel", panel.validate_panel_rows, quality.VALIDATE_PANEL_SQL),
+    ("enrich_partner_role", analytics.enrich_partner_role, analytics.ENRICH_PARTNER_ROLE_SQL),
+    ("enrich_legal_nature", analytics.enrich_legal_nature, analytics.ENRICH_LEGAL_NATURE_SQL),
+    ("closures_by_reason_year", analytics.closures_by_reason_year, analytics.CLOSURES_BY_REASON_YEAR_SQL),
+    ("establishments_by_section_region", analytics.establishments_by_section_region,
+     analytics.ESTABLISHMENTS_BY_SECTION_REGION_SQL),
+    ("entity_flags", analytics.entity_flags, analytics.ENTITY_FLAGS_SQL),
+    ("format_identifiers", analytics.format_identifiers, analytics.FORMAT_IDENTIFIERS_SQL),
+    ("normalize_partner_records", analytics.normalize_partner_records, analytics.NORMALIZE_PARTNER_RECORDS_SQL),
 ]
 
 
