@@ -560,3 +560,53 @@ SELECT cnpj_basico,
 FROM ({_cleaned_sql('socio')})
 """
 
+
+ENRICH_REASON_SQL = f"""
+SELECT codigo, {_reason_category_sql('codigo', 'descricao')} AS categoria,
+  CASE WHEN descricao IS NOT NULL THEN array_to_string(list_transform(string_split(descricao, ''),
+      lambda ch, i: CASE WHEN regexp_full_match(ch, '\\pL')
+                          AND (i = 1 OR NOT regexp_full_match(string_split(descricao, '')[i - 1], '\\pL'))
+                         THEN upper(ch) ELSE lower(ch) END), '') END AS titulo,
+  CASE WHEN length(descricao) <= 50 THEN descricao ELSE substr(descricao, 1, 47) || '...' END AS resumo
+FROM motivo
+"""
+
+_NUMBER_SQL = "regexp_full_match({c}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+
+
+def _num_sql(col: str) -> str:
+    from cadastra.plans.entities import _strip_sql
+    s = _strip_sql(col)
+    return f"(CASE WHEN {_NUMBER_SQL.format(c=s)} THEN TRY_CAST({s} AS DOUBLE) END)"
+
+
+_CAPITALS_SQL = ", ".join("'" + c.lower() + "'" for c in enrich.STATE_CAPITALS)
+
+ENRICH_GEOGRAPHY_SQL = f"""
+WITH e AS ({_cleaned_sql('estabelecimento')}),
+g AS (SELECT cod_mn_dados_abertos, {_REGION_SQL} AS regiao, lower(nome) IN ({_CAPITALS_SQL}) AS capital,
+             nome || '/' || sigla_uf AS nome_uf, {_num_sql('latitude')} AS latitude, {_num_sql('longitude')} AS longitude
+      FROM municipio)
+SELECT e.cnpj_completo, coalesce(g.regiao, 'Desconhecida') AS regiao, coalesce(g.capital, false) AS capital,
+       g.nome_uf, g.latitude, g.longitude, coalesce(g.latitude IS NOT NULL AND g.longitude IS NOT NULL, false)
+         AS tem_coordenadas
+FROM e LEFT JOIN g ON e.codigo_municipio = g.cod_mn_dados_abertos
+"""
+
+_SECTIONS = {"industria": enrich.INDUSTRY_SECTIONS, "comercio": enrich.TRADE_SECTIONS,
+             "agropecuaria": enrich.FARMING_SECTIONS, "servicos": enrich.SERVICE_SECTIONS}
+
+ENRICH_ACTIVITY_SQL = f"""
+WITH e AS ({_cleaned_sql('estabelecimento')}),
+a AS (SELECT id_subclasse, any_value(id_secao) AS secao,
+             any_value(concat_ws(' > ', desc_secao, desc_divisao, desc_grupo, desc_classe, desc_subclasse)) AS caminho
+      FROM cnae GROUP BY id_subclasse)
+SELECT e.cnpj_completo, e.codigo_cnae,
+  CASE WHEN length(CAST(e.codigo_cnae AS VARCHAR)) = 7 THEN substr(CAST(e.codigo_cnae AS VARCHAR), 1, 4) || '-' ||
+            substr(CAST(e.codigo_cnae AS VARCHAR), 5, 1) || '/' || substr(CAST(e.codigo_cnae AS VARCHAR), 6, 2)
+       WHEN length(CAST(e.codigo_cnae AS VARCHAR)) = 6 THEN substr(CAST(e.codigo_cnae AS VARCHAR), 1, 4) || '-' ||
+            substr(CAST(e.codigo_cnae AS VARCHAR), 5, 2) END AS codigo_formatado,
+  a.secao, a.caminho,
+  {", ".join("coalesce(a.secao IN (" + ", ".join(f"'{x}'" for x in v) + f"), false) AS {k}" for k, v in _SECTIONS.items())}
+FROM e LEFT JOIN a ON e.codigo_cnae = a.id_subclasse
+"""

@@ -11,6 +11,7 @@ from cadastra.operators import quality, reports
 from cadastra.operators.cleanse import clean_estabelecimento
 from cadastra.plans.entities import cleaned
 from cadastra.sources.tables import read_table, snapshot_lines
+from cadastra.specs import STATE_NUMBERS
 
 
 def _latest_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -391,3 +392,32 @@ SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
 
 
 VALIDATE_PANEL_SQL = _validate_panel_sql()
+
+VALIDATE_MUNICIPIO_LOOKUP_SQL = f"""
+WITH p AS (SELECT * FROM (VALUES {", ".join(f"({k}, '{v}')" for k, v in STATE_NUMBERS.items())}) t(n, s)),
+v AS (SELECT m.codigo, list_sort(list_distinct(list_filter([
+    {_fail('NOT m.codigo BETWEEN 1000000 AND 9999999 OR m.codigo IS NULL', 'codigo:value_error')},
+    {_fail("m.nome IS NULL OR length(trim(m.nome)) < 2", 'nome:string_too_short')},
+    {_fail('m.uf NOT IN (SELECT n FROM p) OR m.uf IS NULL', 'uf:value_error')},
+    {_fail(f'm.sigla_uf NOT IN ({_STATES_SQL}) OR m.sigla_uf IS NULL', 'sigla_uf:value_error')},
+    {_fail(f'm.uf IN (SELECT n FROM p) AND m.sigla_uf IN ({_STATES_SQL}) AND '
+           '(SELECT s FROM p WHERE p.n = m.uf) <> m.sigla_uf', 'sigla_uf:value_error')}],
+    lambda x: x IS NOT NULL))) AS erros FROM municipio m)
+SELECT codigo, len(erros) = 0 AS valido, erros FROM v
+"""
+
+_CNAE_DESCS = ("desc_secao", "desc_divisao", "desc_grupo", "desc_classe", "desc_subclasse")
+
+VALIDATE_CNAE_LOOKUP_SQL = f"""
+WITH v AS (SELECT id_subclasse, list_sort(list_distinct(list_filter([
+    {_fail("NOT regexp_full_match(id_secao, '[A-U]') OR id_secao IS NULL", 'id_secao:value_error')},
+    {_fail('NOT id_divisao BETWEEN 1 AND 99 OR id_divisao IS NULL', 'id_divisao:value_error')},
+    {_fail('NOT id_grupo BETWEEN 10 AND 999 OR id_grupo IS NULL', 'id_grupo:value_error')},
+    {_fail('NOT id_classe BETWEEN 1000 AND 9999 OR id_classe IS NULL', 'id_classe:value_error')},
+    {_fail('NOT id_subclasse BETWEEN 100000 AND 9999999 OR id_subclasse IS NULL', 'id_subclasse:value_error')},
+    {_fail('NOT starts_with(CAST(id_classe AS VARCHAR), CAST(id_grupo AS VARCHAR))', 'id_classe:value_error')},
+    {_fail('NOT starts_with(CAST(id_subclasse AS VARCHAR), CAST(id_classe AS VARCHAR))', 'id_subclasse:value_error')},
+    {", ".join(_fail(f"{d} IS NULL", f"{d}:missing") + ", " + _fail(f"length(trim({d})) < 3", f"{d}:string_too_short")
+               for d in _CNAE_DESCS)}], lambda x: x IS NOT NULL))) AS erros FROM cnae)
+SELECT id_subclasse, len(erros) = 0 AS valido, erros FROM v
+"""

@@ -66,6 +66,11 @@ CASES = [
     ("entity_flags", analytics.entity_flags, analytics.ENTITY_FLAGS_SQL),
     ("format_identifiers", analytics.format_identifiers, analytics.FORMAT_IDENTIFIERS_SQL),
     ("normalize_partner_records", analytics.normalize_partner_records, analytics.NORMALIZE_PARTNER_RECORDS_SQL),
+    ("enrich_reason", analytics.enrich_reason, analytics.ENRICH_REASON_SQL),
+    ("enrich_geography", analytics.enrich_geography, analytics.ENRICH_GEOGRAPHY_SQL),
+    ("enrich_activity", analytics.enrich_activity, analytics.ENRICH_ACTIVITY_SQL),
+    ("validate_municipio_lookup", quality.validate_municipio_lookup, quality.VALIDATE_MUNICIPIO_LOOKUP_SQL),
+    ("validate_cnae_lookup", quality.validate_cnae_lookup, quality.VALIDATE_CNAE_LOOKUP_SQL),
 ]
 
 
