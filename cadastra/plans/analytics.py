@@ -610,3 +610,28 @@ SELECT e.cnpj_completo, e.codigo_cnae,
   {", ".join("coalesce(a.secao IN (" + ", ".join(f"'{x}'" for x in v) + f"), false) AS {k}" for k, v in _SECTIONS.items())}
 FROM e LEFT JOIN a ON e.codigo_cnae = a.id_subclasse
 """
+
+
+def _normalize_establishment_sql() -> str:
+    from cadastra.plans.quality import _raw_strip_sql as s
+
+    def padded(c, n, cut):
+        d = f"regexp_replace({s(c)}, '[^0-9]', '', 'g')"
+        body = (f"(CASE WHEN length({d}) >= {n} THEN substr({d}, 1, {n}) ELSE lpad({d}, {n}, '0') END)" if cut
+                else f"(CASE WHEN length({d}) >= {n} THEN {d} ELSE lpad({d}, {n}, '0') END)")
+        return f"(CASE WHEN {s(c)} <> '' THEN {body} END)"
+
+    root = f"regexp_replace({s('cnpj_basico')}, '[^0-9]', '', 'g')"
+    rootn = f"(CASE WHEN {root} <> '' THEN TRY_CAST({root} AS BIGINT) END)"
+    name = f"upper({s('nome_fantasia')})"
+    return f"""
+SELECT CASE WHEN {rootn} BETWEEN 1 AND 99999999 THEN {rootn} END AS cnpj_basico,
+  {padded('cnpj_ordem', 4, False)} AS cnpj_ordem, {padded('cnpj_dv', 2, False)} AS cnpj_dv,
+  {padded('cep', 8, True)} AS cep,
+  nullif(CASE WHEN NOT regexp_full_match({name}, '[0-9]+') THEN {name} END, '') AS nome_fantasia,
+  nullif(upper({s('uf')}), '') AS uf
+FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento)
+"""
+
+
+NORMALIZE_ESTABLISHMENT_RECORDS_SQL = _normalize_establishment_sql()

@@ -239,3 +239,27 @@ FILTER_PANEL_SQL = f"""
 SELECT * EXCLUDE (estrangeiro) FROM ({_panel_sql_with_foreign()})
 WHERE sigla_uf = 'SP' AND codigo_situacao = 2 AND NOT estrangeiro
 """
+
+
+def _export_sql() -> str:
+    def pad_date(c):
+        d = f"regexp_replace({c}, '[^0-9]', '', 'g')"
+        return f"CASE WHEN length({d}) >= 8 THEN {d} ELSE lpad({d}, 8, '0') END"
+
+    def yes_no(c):
+        return f"CASE WHEN {c} IN ('S', 'Sim') THEN 'Sim' WHEN {c} IN ('N', 'Não') THEN 'Não' ELSE {c} END"
+
+    dates = ("data_situacao_cadastral", "data_inicio_atividades", "data_opcao_simples", "data_exclusao_simples",
+             "data_opcao_mei", "data_exclusao_mei")
+    listed = ["cnpj_basico",
+              "CASE WHEN matriz_filial = 1 THEN 'Sim' WHEN matriz_filial = 0 THEN 'Não' ELSE 'Não informado' END"
+              " AS matriz_filial",
+              f"{yes_no('opcao_simples')} AS opcao_simples", f"{yes_no('opcao_mei')} AS opcao_mei"]
+    listed += [f"{pad_date(d)} AS {d}" for d in dates]
+    from cadastra.specs import PANEL_COLUMNS
+    done = {"cnpj_basico", "matriz_filial", "opcao_simples", "opcao_mei", *dates}
+    rest = [c for c in PANEL_COLUMNS if c not in done]
+    return f"SELECT {', '.join(listed + rest)} FROM ({BUILD_PANEL_SQL})"
+
+
+EXPORT_PANEL_CSV_SQL = _export_sql()

@@ -421,3 +421,51 @@ WITH v AS (SELECT id_subclasse, list_sort(list_distinct(list_filter([
                for d in _CNAE_DESCS)}], lambda x: x IS NOT NULL))) AS erros FROM cnae)
 SELECT id_subclasse, len(erros) = 0 AS valido, erros FROM v
 """
+
+def _business_rules_estabelecimento_sql() -> str:
+    from cadastra.plans.entities import CLEAN_ESTABELECIMENTO_SQL
+    flagged = CLEAN_ESTABELECIMENTO_SQL.replace(
+        "FROM (SELECT * FROM estabelecimento WHERE",
+        f", upper({_raw_strip_sql('uf')}) AS uf_bruta FROM (SELECT * FROM estabelecimento WHERE", 1)
+    rules = _first_failure_sql([
+        ("cnpj_basico IS NOT NULL AND NOT cnpj_basico BETWEEN 1 AND 99999999", "cnpj_basico"),
+        (f"coalesce(cnpj_completo, '') <> '' AND NOT {cnpj_valid_sql('cnpj_completo')}", "cnpj_completo"),
+        (f"coalesce(uf_bruta, '') <> '' AND uf_bruta NOT IN ({_STATES_SQL}, 'EX')", "uf"),
+        ("coalesce(cep, '') <> '' AND NOT regexp_full_match(cep, '[0-9]{8}')", "cep"),
+        ("matriz_filial IS NOT NULL AND matriz_filial NOT IN (1, 2)", "matriz_filial"),
+    ])
+    return f"SELECT cnpj_completo, {rules} AS primeiro_erro FROM ({flagged})"
+
+
+BUSINESS_RULES_ESTABELECIMENTO_SQL = _business_rules_estabelecimento_sql()
+
+
+def _repair_sql() -> str:
+    def s(c):
+        return _raw_strip_sql(c)
+
+    def padded(c, n):
+        d = f"regexp_replace({s(c)}, '[^0-9]', '', 'g')"
+        cut = f"(CASE WHEN length({d}) >= {n} THEN substr({d}, 1, {n}) ELSE lpad({d}, {n}, '0') END)"
+        return f"(CASE WHEN {s(c)} <> '' THEN {cut} ELSE {s(c)} END)"
+
+    def nn(e):
+        return f"nullif({e}, '')"
+
+    rep = {
+        "cnpj_basico": nn(f"nullif({padded('cnpj_basico', 8)}, '00000000')"),
+        "cnpj_ordem": nn(padded("cnpj_ordem", 4)),
+        "cnpj_dv": nn(padded("cnpj_dv", 2)),
+        "cep": nn(padded("cep", 8)),
+        "uf": nn(f"substr(upper(regexp_replace({s('uf')}, '[^\\pL]', '', 'g')), 1, 2)"),
+        "nome_fantasia": nn(f"upper({s('nome_fantasia')})"),
+        "nome_cidade_exterior": nn(f"upper({s('nome_cidade_exterior')})"),
+    }
+    order = ("cnpj_basico", "cnpj_ordem", "cnpj_dv", "cep", "uf", "nome_fantasia", "nome_cidade_exterior")
+    changed = ", ".join(f"CASE WHEN {rep[f]} IS DISTINCT FROM {s(f)} THEN '{f}' END" for f in sorted(order))
+    cols = ", ".join(f"{rep[c]} AS {c}" for c in order)
+    return (f"SELECT {cols}, list_sort(list_filter([{changed}], lambda x: x IS NOT NULL)) AS corrigidos "
+            f"FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento)")
+
+
+REPAIR_ESTABELECIMENTO_SQL = _repair_sql()

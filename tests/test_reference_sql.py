@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cadastra.operators.cleanse import private_companies, state_subset
+from cadastra.operators.panel import format_panel_export
 from cadastra.plans import analytics, entities, files, history, panel, quality
 from conftest import duck_for, rows_of, sql_rows
 
@@ -71,6 +72,12 @@ CASES = [
     ("enrich_activity", analytics.enrich_activity, analytics.ENRICH_ACTIVITY_SQL),
     ("validate_municipio_lookup", quality.validate_municipio_lookup, quality.VALIDATE_MUNICIPIO_LOOKUP_SQL),
     ("validate_cnae_lookup", quality.validate_cnae_lookup, quality.VALIDATE_CNAE_LOOKUP_SQL),
+    ("business_rules_estabelecimento", quality.business_rules_estabelecimento,
+     quality.BUSINESS_RULES_ESTABELECIMENTO_SQL),
+    ("repair_estabelecimento", quality.repair_estabelecimento, quality.REPAIR_ESTABELECIMENTO_SQL),
+    ("normalize_establishment_records", analytics.normalize_establishment_records,
+     analytics.NORMALIZE_ESTABLISHMENT_RECORDS_SQL),
+    ("export_panel_csv", lambda s, r: format_panel_export(panel.panel_frame(s, r)), panel.EXPORT_PANEL_CSV_SQL),
 ]
 
 
