@@ -15,9 +15,20 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+_ROW_COUNTS: dict[int, int] = {}
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint `df` when its row count is at most `max_rows`; otherwise leave it to the planner."""
-    if df.count() <= max_rows:
+    """Broadcast-hint `df` when its row count is at most `max_rows`; otherwise leave it to the planner.
+
+    Counts are remembered per logical plan (`semanticHash`), so a lookup joined by
+    several jobs of one process is counted once; lookups are taken to be
+    unchanged while the process runs.
+    """
+    key = df.semanticHash()
+    if key not in _ROW_COUNTS:
+        _ROW_COUNTS[key] = df.count()
+    if _ROW_COUNTS[key] <= max_rows:
         return F.broadcast(df)
     return df
 
