@@ -635,3 +635,32 @@ FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento
 
 
 NORMALIZE_ESTABLISHMENT_RECORDS_SQL = _normalize_establishment_sql()
+
+
+def establishments_per_municipality(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments and active ones per municipality code, with the IBGE code, name and state.
+
+    Counted per open-data code first (map-side combine absorbs the municipality
+    that holds a tenth of the lines), then the 5,570-row lookup is broadcast onto
+    the small result.
+    """
+    est = cleaned(spark, root, "estabelecimento").where(F.col("codigo_municipio").isNotNull())
+    counts = est.groupBy("codigo_municipio").agg(
+        F.count(F.lit(1)).alias("estabelecimentos"),
+        F.count_if(F.col("codigo_situacao") == 2).alias("ativos"),
+    )
+    mun = sized_broadcast(_table(spark, root, "municipio").select(
+        F.col("cod_mn_dados_abertos").alias("_cod"), F.col("codigo").alias("codigo_ibge"),
+        F.col("nome").alias("nome_municipio"), "sigla_uf"))
+    j = counts.join(mun, counts["codigo_municipio"] == mun["_cod"], "left")
+    return j.select("codigo_municipio", "codigo_ibge", "nome_municipio", "sigla_uf", "estabelecimentos", "ativos",
+                    F.round(F.lit(100.0) * F.col("ativos") / F.col("estabelecimentos"), 2).alias("percentual_ativos"))
+
+
+ESTABLISHMENTS_PER_MUNICIPALITY_SQL = f"""
+WITH c AS (SELECT codigo_municipio, count(*) AS estabelecimentos, count(*) FILTER (WHERE codigo_situacao = 2) AS ativos
+           FROM ({_cleaned_sql('estabelecimento')}) WHERE codigo_municipio IS NOT NULL GROUP BY 1)
+SELECT c.codigo_municipio, m.codigo AS codigo_ibge, m.nome AS nome_municipio, m.sigla_uf, c.estabelecimentos, c.ativos,
+       round(100.0 * c.ativos / c.estabelecimentos, 2) AS percentual_ativos
+FROM c LEFT JOIN municipio m ON c.codigo_municipio = m.cod_mn_dados_abertos
+"""

@@ -209,3 +209,19 @@ def test_size_model_holds_out_at_least_the_majority_rate(spark, sf001):
     acc, share = learn.size_holdout_accuracy(entities.cleaned(spark, sf001, "empresa"),
                                              entities.cleaned(spark, sf001, "estabelecimento"))
     assert acc >= share - 0.01
+
+
+def test_panel_writer_caps_row_groups(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from cadastra.sources.sinks import write_panel
+    path = os.path.join(tempfile.mkdtemp(prefix="cadastra-rg-"), "painel")
+    rows = write_panel(spark.range(0, 250_000, numPartitions=1).selectExpr("id", "cast(id as string) AS t"), path)
+    assert rows == 250_000
+    for f in glob.glob(os.path.join(path, "*.parquet")):
+        meta = pq.ParquetFile(f).metadata
+        assert all(meta.row_group(i).num_rows <= 100_000 for i in range(meta.num_row_groups))
+        assert meta.row_group(0).column(0).compression == "ZSTD"
+        assert meta.row_group(0).column(0).statistics is not None

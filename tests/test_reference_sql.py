@@ -78,6 +78,8 @@ CASES = [
     ("normalize_establishment_records", analytics.normalize_establishment_records,
      analytics.NORMALIZE_ESTABLISHMENT_RECORDS_SQL),
     ("export_panel_csv", lambda s, r: format_panel_export(panel.panel_frame(s, r)), panel.EXPORT_PANEL_CSV_SQL),
+    ("establishments_per_municipality", analytics.establishments_per_municipality,
+     analytics.ESTABLISHMENTS_PER_MUNICIPALITY_SQL),
 ]
 
 
