@@ -19,7 +19,6 @@ from cadastra.functions.text import (
     one_repeated_char,
     pad_cut,
     pad_left,
-    prep_field,
     strip_field,
     strip_ws,
     to_int,
@@ -55,11 +54,6 @@ SIMPLES_COLUMNS = (
 _PERSON_ID = r"[0-9]{11}"
 
 
-def root_number(raw: Column) -> Column:
-    """The root as a number: the stripped text parsed as bigint (punctuated roots give NULL)."""
-    return to_long(strip_field(raw))
-
-
 def extract_person_id(name: Column) -> Column:
     """First run of 11 ASCII digits; NULL when absent or when all eleven are equal."""
     found = F.regexp_extract(name, _PERSON_ID, 0)
@@ -158,7 +152,7 @@ def clean_estabelecimento(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     typed = p.select(
         to_long(c("_raiz")).alias("cnpj_basico"),
         to_int(c("matriz_filial")).alias("_matriz"),
-        upper_clean(c("nome_fantasia")).alias("_fantasia"),
+        "nome_fantasia",
         to_int(c("situacao_cadastral")).alias("_situacao"),
         c("data_situacao_cadastral"),
         to_int(c("motivo_situacao_cadastral")).alias("codigo_motivo"),
@@ -166,35 +160,32 @@ def clean_estabelecimento(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         c("data_inicio_atividade").alias("data_inicio_atividades"),
         to_int(c("cnae_fiscal_principal")).alias("codigo_cnae"),
         c("cnae_fiscal_secundaria").alias("cnae_secundaria"),
-        digits_only(c("cep")).alias("_cep"),
+        "cep",
         F.upper(c("uf")).alias("_uf"),
         to_int(c("municipio")).alias("codigo_municipio"),
-        pad_left(digits_only(c("cnpj_ordem")), 4).alias("_ordem"),
-        pad_left(digits_only(c("cnpj_dv")), 2).alias("_dv"),
+        "cnpj_ordem", "cnpj_dv",
         *keep,
     )
-    cep = pad_left(c("_cep"), 8)
     status = F.when(c("_situacao").between(1, 99), c("_situacao"))
-    name = c("_fantasia")
     out = typed.select(
         "cnpj_basico",
         F.when(c("_matriz").isin(1, 2), c("_matriz")).alias("matriz_filial"),
-        F.when(~name.rlike(r"^[0-9 ]*$") & (F.length(name) >= 3), name).alias("nome_fantasia"),
+        clean_trade_name(c("nome_fantasia")).alias("nome_fantasia"),
         status.alias("codigo_situacao"),
         "data_situacao_cadastral", "codigo_motivo", "nome_cidade_exterior", "data_inicio_atividades",
         "codigo_cnae", "cnae_secundaria",
-        F.when((c("_cep") != "") & ~cep.isin("00000000", "99999999"), cep).alias("cep"),
+        clean_postcode(c("cep")).alias("cep"),
         F.when(c("_uf").isin(*STATES), c("_uf")).alias("uf"),
         "codigo_municipio",
-        F.concat(pad_left(c("cnpj_basico").cast("string"), 8), c("_ordem"), c("_dv")).alias("cnpj_completo"),
+        compose_company_id(c("cnpj_basico"), c("cnpj_ordem"), c("cnpj_dv")).alias("cnpj_completo"),
         *keep,
     )
     out = out.withColumn("tipo_situacao_cadastral", registration_type(c("codigo_situacao"), c("codigo_motivo")))
     return out.select(*ESTABELECIMENTO_COLUMNS, *keep)
 
 
-def clean_partner_qualification(c: Column) -> Column:
-    q = to_long(c)
+def clean_partner_qualification(q: Column) -> Column:
+    """A parsed qualification code; 0 and 99 mean "none" and become NULL."""
     return F.when(~q.isin(0, 99), q)
 
 
@@ -217,11 +208,11 @@ def clean_socio(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return typed.select(
         "cnpj_basico", "identificador_socio", "nome_socio",
         F.when(c("_id") != "", c("_id")).alias("cnpj_cpf_socio"),
-        F.when(~c("_q").isin(0, 99), c("_q")).alias("qualificacao_socio"),
+        clean_partner_qualification(c("_q")).alias("qualificacao_socio"),
         "data_entrada_sociedade", "pais",
         F.when((F.length(c("_rep")) == 11) & ~c("_rep").rlike(r"^0+$"), c("_rep")).alias("representante_legal"),
         "nome_representante",
-        F.when(~c("_qr").isin(0, 99), c("_qr")).alias("qualificacao_representante_legal"),
+        clean_partner_qualification(c("_qr")).alias("qualificacao_representante_legal"),
         "faixa_etaria",
         *keep,
     )
