@@ -119,20 +119,32 @@ def clean_empresa(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def postcode_rule(digits: Column) -> Column:
+    """From the postcode's digits: padded to 8 without cutting; NULL if none, 00000000 or 99999999."""
+    padded = pad_left(digits, 8)
+    return F.when((digits != "") & ~padded.isin("00000000", "99999999"), padded)
+
+
 def clean_postcode(c: Column) -> Column:
     """Digits only, padded to 8 without cutting; NULL if empty, 00000000 or 99999999."""
-    d = pad_left(digits_only(c), 8)
-    return F.when(c.isNotNull() & (digits_only(c) != "") & ~d.isin("00000000", "99999999"), d)
+    return postcode_rule(digits_only(c))
+
+
+def trade_name_rule(name: Column) -> Column:
+    """From the stripped, upper-cased name: NULL if only digits and spaces or shorter than 3."""
+    return F.when(~name.rlike(r"^[0-9 ]*$") & (F.length(name) >= 3), name)
 
 
 def clean_trade_name(c: Column) -> Column:
     """Stripped, upper-cased; NULL if only digits and spaces or shorter than 3 characters."""
-    u = upper_clean(c)
-    return F.when(~u.rlike(r"^[0-9 ]*$") & (F.length(u) >= 3), u)
+    return trade_name_rule(upper_clean(c))
 
 
 def compose_company_id(root: Column, ordem: Column, dv: Column) -> Column:
-    """pad8(root) + pad4(digits(ordem)) + pad2(digits(dv)); NULL if any part is NULL."""
+    """pad8(root) + pad4(digits(ordem)) + pad2(digits(dv)); NULL if any part is NULL.
+
+    (The staged establishment cleaner computes the padded parts in an earlier
+    projection and concatenates them the same way.)"""
     return F.concat(
         pad_left(root.cast("string"), 8),
         pad_left(digits_only(ordem), 4),
@@ -152,7 +164,7 @@ def clean_estabelecimento(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     typed = p.select(
         to_long(c("_raiz")).alias("cnpj_basico"),
         to_int(c("matriz_filial")).alias("_matriz"),
-        "nome_fantasia",
+        upper_clean(c("nome_fantasia")).alias("_fantasia"),
         to_int(c("situacao_cadastral")).alias("_situacao"),
         c("data_situacao_cadastral"),
         to_int(c("motivo_situacao_cadastral")).alias("codigo_motivo"),
@@ -160,24 +172,25 @@ def clean_estabelecimento(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataF
         c("data_inicio_atividade").alias("data_inicio_atividades"),
         to_int(c("cnae_fiscal_principal")).alias("codigo_cnae"),
         c("cnae_fiscal_secundaria").alias("cnae_secundaria"),
-        "cep",
+        digits_only(c("cep")).alias("_cep"),
         F.upper(c("uf")).alias("_uf"),
         to_int(c("municipio")).alias("codigo_municipio"),
-        "cnpj_ordem", "cnpj_dv",
+        pad_left(digits_only(c("cnpj_ordem")), 4).alias("_ordem"),
+        pad_left(digits_only(c("cnpj_dv")), 2).alias("_dv"),
         *keep,
     )
     status = F.when(c("_situacao").between(1, 99), c("_situacao"))
     out = typed.select(
         "cnpj_basico",
         F.when(c("_matriz").isin(1, 2), c("_matriz")).alias("matriz_filial"),
-        clean_trade_name(c("nome_fantasia")).alias("nome_fantasia"),
+        trade_name_rule(c("_fantasia")).alias("nome_fantasia"),
         status.alias("codigo_situacao"),
         "data_situacao_cadastral", "codigo_motivo", "nome_cidade_exterior", "data_inicio_atividades",
         "codigo_cnae", "cnae_secundaria",
-        clean_postcode(c("cep")).alias("cep"),
+        postcode_rule(c("_cep")).alias("cep"),
         F.when(c("_uf").isin(*STATES), c("_uf")).alias("uf"),
         "codigo_municipio",
-        compose_company_id(c("cnpj_basico"), c("cnpj_ordem"), c("cnpj_dv")).alias("cnpj_completo"),
+        F.concat(pad_left(c("cnpj_basico").cast("string"), 8), c("_ordem"), c("_dv")).alias("cnpj_completo"),
         *keep,
     )
     out = out.withColumn("tipo_situacao_cadastral", registration_type(c("codigo_situacao"), c("codigo_motivo")))
