@@ -469,3 +469,115 @@ def _repair_sql() -> str:
 
 
 REPAIR_ESTABELECIMENTO_SQL = _repair_sql()
+
+
+def _emp_checks_on(prefix: str) -> str:
+    """The company schema checks as one SQL error list over columns `<prefix><name>`."""
+    def c(name):
+        return prefix + name
+    stripped = f"length(trim({c('razao_social')}))"
+    checks = [
+        _fail(f"{c('cnpj_basico')} IS NULL", "cnpj_basico:missing"),
+        _fail(f"{c('cnpj_basico')} < 10000000", "cnpj_basico:greater_than_equal"),
+        _fail(f"{c('cnpj_basico')} > 99999999", "cnpj_basico:less_than_equal"),
+        _fail(f"{c('razao_social')} IS NULL", "razao_social:missing"),
+        _fail(f"{stripped} < 3", "razao_social:string_too_short"),
+        _fail(f"{stripped} > 500", "razao_social:string_too_long"),
+        _fail(f"{c('natureza_juridica')} < 1", "natureza_juridica:greater_than_equal"),
+        _fail(f"{c('natureza_juridica')} > 9999", "natureza_juridica:less_than_equal"),
+        _fail(f"{c('qualificacao_responsavel')} < 1", "qualificacao_responsavel:greater_than_equal"),
+        _fail(f"{c('qualificacao_responsavel')} > 99", "qualificacao_responsavel:less_than_equal"),
+        _fail(f"{c('capital_social')} < 0", "capital_social:greater_than_equal"),
+        _fail(f"{c('porte_empresa')} < 1", "porte_empresa:greater_than_equal"),
+        _fail(f"{c('porte_empresa')} > 5", "porte_empresa:less_than_equal"),
+        _fail(f"length({c('ente_federativo_responsavel')}) > 100", "ente_federativo_responsavel:string_too_long"),
+    ]
+    base = _errors_sql(checks)
+    return (f"CASE WHEN len({base}) = 0 AND {c('porte_empresa')} = 1 AND {c('capital_social')} > 1000000 "
+            f"THEN ['capital_social:value_error'] ELSE {base} END")
+
+
+def _outcomes_sql() -> str:
+    root_txt = "regexp_replace(CAST(cnpj_basico AS VARCHAR), '[^0-9]', '', 'g')"
+    root = f"TRY_CAST(CASE WHEN length({root_txt}) >= 8 THEN substr({root_txt}, 1, 8) ELSE lpad({root_txt}, 8, '0') END AS BIGINT)"
+    return f"""
+WITH b AS (SELECT *, len({_emp_checks_on('')}) = 0 AS ok1 FROM ({_cleaned_sql('empresa')})),
+r AS (SELECT *, nullif({root}, 0) AS r_cnpj_basico, nullif(upper(trim(razao_social)), '') AS r_razao_social,
+             natureza_juridica AS r_natureza_juridica, qualificacao_responsavel AS r_qualificacao_responsavel,
+             abs(capital_social) AS r_capital_social, porte_empresa AS r_porte_empresa,
+             nullif(trim(ente_federativo_responsavel), '') AS r_ente_federativo_responsavel FROM b),
+v AS (SELECT *, len({_emp_checks_on('r_')}) = 0 AS ok2 FROM r)
+SELECT CASE WHEN NOT ok1 AND ok2 THEN r_cnpj_basico ELSE cnpj_basico END AS cnpj_basico,
+       CASE WHEN NOT ok1 AND ok2 THEN r_razao_social ELSE razao_social END AS razao_social,
+       CASE WHEN NOT ok1 AND ok2 THEN r_capital_social ELSE capital_social END AS capital_social,
+       porte_empresa,
+       CASE WHEN ok1 THEN 'valid' WHEN ok2 THEN 'corrected' ELSE 'invalid' END AS outcome
+FROM v
+"""
+
+
+CLEAN_VALIDATED_EMPRESA_SQL = f"SELECT * FROM ({_outcomes_sql()}) WHERE outcome <> 'invalid'"
+
+CLEANING_REPORT_SQL = f"""
+WITH o AS ({_outcomes_sql()}),
+a AS (SELECT count(*) AS originais, count(*) FILTER (WHERE outcome = 'corrected') AS corrigidas,
+             count(*) FILTER (WHERE outcome = 'invalid') AS removidas FROM o)
+SELECT originais, originais - removidas AS mantidas, removidas, corrigidas,
+       CASE WHEN corrigidas + removidas = 0 THEN 0.0 ELSE round(100.0 * corrigidas / (corrigidas + removidas), 2) END
+         AS taxa_correcao,
+       CASE WHEN originais = 0 THEN 0.0 ELSE round(100.0 * (originais - removidas) / originais, 2) END AS taxa_sucesso
+FROM a
+"""
+
+SAMPLE_OUTCOMES_SQL = f"""
+WITH o AS ({_outcomes_sql()}),
+r AS (SELECT outcome, CAST(row_number() OVER (PARTITION BY outcome ORDER BY cnpj_basico ASC NULLS LAST, razao_social)
+                            AS INTEGER) AS posicao, cnpj_basico, razao_social FROM o)
+SELECT * FROM r WHERE (outcome = 'corrected' AND posicao <= 10) OR (outcome <> 'corrected' AND posicao <= 5)
+"""
+
+# Shortest round-trip text of the double (as Python's str() writes it).
+_CAPITAL_TEXT = "CAST(capital_social AS VARCHAR)"
+
+ERROR_DETAILS_SQL = f"""
+WITH e AS (SELECT *, unnest({_emp_checks_on('')}) AS erro FROM ({_cleaned_sql('empresa')}))
+SELECT cnpj_basico, split_part(erro, ':', 1) AS campo, split_part(erro, ':', 2) AS tipo,
+  CASE split_part(erro, ':', 1)
+    WHEN 'cnpj_basico' THEN CAST(cnpj_basico AS VARCHAR) WHEN 'razao_social' THEN razao_social
+    WHEN 'natureza_juridica' THEN CAST(natureza_juridica AS VARCHAR)
+    WHEN 'qualificacao_responsavel' THEN CAST(qualificacao_responsavel AS VARCHAR)
+    WHEN 'capital_social' THEN {_CAPITAL_TEXT}
+    WHEN 'porte_empresa' THEN CAST(porte_empresa AS VARCHAR)
+    WHEN 'ente_federativo_responsavel' THEN ente_federativo_responsavel END AS valor
+FROM e
+"""
+
+
+def _audit_consistency_sql() -> str:
+    from cadastra.plans.analytics import _date_sql
+    from cadastra.plans.entities import CLEAN_ESTABELECIMENTO_SQL
+    e, s, c = CLEAN_ESTABELECIMENTO_SQL, _cleaned_sql("simples"), _cleaned_sql("empresa")
+    bad_date = (f"(data_situacao_cadastral IS NOT NULL AND {_date_sql('data_situacao_cadastral')} IS NULL) OR "
+                f"(data_inicio_atividades IS NOT NULL AND {_date_sql('data_inicio_atividades')} IS NULL)")
+    return f"""
+WITH e AS ({e}), s AS ({s}), c AS ({c})
+SELECT 'estabelecimento_sem_empresa' AS verificacao, count(*) AS problemas FROM e
+  WHERE cnpj_basico IS NOT NULL AND cnpj_basico NOT IN (SELECT cnpj_basico FROM c WHERE cnpj_basico IS NOT NULL)
+UNION ALL SELECT 'simples_sem_empresa', count(*) FROM s
+  WHERE cnpj_basico IS NOT NULL AND cnpj_basico NOT IN (SELECT cnpj_basico FROM c WHERE cnpj_basico IS NOT NULL)
+UNION ALL SELECT 'municipio_sem_lookup', count(*) FROM e
+  WHERE codigo_municipio IS NOT NULL AND codigo_municipio NOT IN (SELECT cod_mn_dados_abertos FROM municipio)
+UNION ALL SELECT 'cnae_sem_lookup', count(*) FROM e
+  WHERE codigo_cnae IS NOT NULL AND codigo_cnae NOT IN (SELECT id_subclasse FROM cnae)
+UNION ALL SELECT 'motivo_sem_lookup', count(*) FROM e
+  WHERE codigo_motivo IS NOT NULL AND codigo_motivo NOT IN (SELECT codigo FROM motivo)
+UNION ALL SELECT 'natureza_sem_lookup', count(*) FROM c
+  WHERE natureza_juridica IS NOT NULL AND natureza_juridica NOT IN (SELECT codigo FROM natureza_juridica)
+UNION ALL SELECT 'data_invalida', count(*) FROM e WHERE {bad_date}
+UNION ALL SELECT 'exclusao_antes_opcao', count(*) FROM s
+  WHERE {_date_sql('data_opcao_simples')} IS NOT NULL AND {_date_sql('data_exclusao_simples')} IS NOT NULL
+    AND {_date_sql('data_exclusao_simples')} < {_date_sql('data_opcao_simples')}
+"""
+
+
+AUDIT_CONSISTENCY_SQL = _audit_consistency_sql()

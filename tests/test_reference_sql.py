@@ -80,6 +80,11 @@ CASES = [
     ("export_panel_csv", lambda s, r: format_panel_export(panel.panel_frame(s, r)), panel.EXPORT_PANEL_CSV_SQL),
     ("establishments_per_municipality", analytics.establishments_per_municipality,
      analytics.ESTABLISHMENTS_PER_MUNICIPALITY_SQL),
+    ("clean_validated_empresa", quality.clean_validated_empresa, quality.CLEAN_VALIDATED_EMPRESA_SQL),
+    ("cleaning_report", quality.cleaning_report, quality.CLEANING_REPORT_SQL),
+    ("sample_outcomes", quality.sample_outcomes, quality.SAMPLE_OUTCOMES_SQL),
+    ("error_details", quality.error_details, quality.ERROR_DETAILS_SQL),
+    ("audit_consistency", quality.audit_consistency, quality.AUDIT_CONSISTENCY_SQL),
 ]
 
 
