@@ -664,3 +664,21 @@ SELECT c.codigo_municipio, m.codigo AS codigo_ibge, m.nome AS nome_municipio, m.
        round(100.0 * c.ativos / c.estabelecimentos, 2) AS percentual_ativos
 FROM c LEFT JOIN municipio m ON c.codigo_municipio = m.cod_mn_dados_abertos
 """
+
+
+def _compact_schema_sql() -> str:
+    from cadastra.specs import FILE_COLUMNS, LAYOUTS
+    cols = [*LAYOUTS["estabelecimento"], *FILE_COLUMNS]
+
+    def v(c):
+        t = f"CAST({c} AS VARCHAR)"
+        return f"(CASE WHEN {t} IN ('', 'NULL', 'null') THEN NULL ELSE {t} END)"
+
+    parts = [f"""SELECT '{c}' AS coluna, count({v(c)}) AS n,
+  count(*) FILTER (WHERE regexp_full_match({v(c)}, '[+-]?[0-9]+') AND TRY_CAST({v(c)} AS BIGINT) IS NOT NULL) AS i
+FROM estabelecimento""" for c in cols]
+    return ("SELECT coluna, n > 0 AS mantida, CASE WHEN n = 0 THEN NULL WHEN i = n THEN 'bigint' ELSE 'string' END "
+            "AS tipo FROM (" + "\nUNION ALL\n".join(parts) + ")")
+
+
+COMPACT_SCHEMA_SQL = _compact_schema_sql()

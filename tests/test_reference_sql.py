@@ -85,6 +85,7 @@ CASES = [
     ("sample_outcomes", quality.sample_outcomes, quality.SAMPLE_OUTCOMES_SQL),
     ("error_details", quality.error_details, quality.ERROR_DETAILS_SQL),
     ("audit_consistency", quality.audit_consistency, quality.AUDIT_CONSISTENCY_SQL),
+    ("compact_schema", analytics.compact_schema, analytics.COMPACT_SCHEMA_SQL),
 ]
 
 
