@@ -6,7 +6,7 @@ import pytest
 
 from cadastra.operators.cleanse import private_companies, state_subset
 from cadastra.operators.panel import format_panel_export
-from cadastra.plans import analytics, entities, files, history, panel, quality
+from cadastra.plans import analytics, entities, files, history, network, panel, quality
 from conftest import duck_for, rows_of, sql_rows
 
 CASES = [
@@ -86,6 +86,8 @@ CASES = [
     ("error_details", quality.error_details, quality.ERROR_DETAILS_SQL),
     ("audit_consistency", quality.audit_consistency, quality.AUDIT_CONSISTENCY_SQL),
     ("compact_schema", analytics.compact_schema, analytics.COMPACT_SCHEMA_SQL),
+    ("corporate_group_components", network.corporate_group_components, network.CORPORATE_GROUP_COMPONENTS_SQL),
+    ("ownership_chain_depth", network.ownership_chain_depth, network.OWNERSHIP_CHAIN_DEPTH_SQL),
 ]
 
 
