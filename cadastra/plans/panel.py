@@ -50,16 +50,18 @@ def panel_frame(spark: SparkSession, root: str) -> DataFrame:
 def build_panel_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Build the panel, write it as zstd Parquet and return the written table.
 
-    Input and output row counts are logged on the driver; the output count is
-    read from the written footers, and the input counts come from the same
-    lazily planned inputs (Parquet metadata plus one filter pass each).
+    Input and output row counts are logged on the driver: the output count is
+    read from the written footers, and the three input counts come from one
+    job over the same (column-pruned) inputs.
     """
     out_path = out_path or os.path.join(work_dir(spark, "saida"), "painel")
     inputs = panel_inputs(spark, root)
     rows_out = write_panel(panel_ops.build_panel(**inputs), out_path)
-    counts = {k: inputs[k].count() for k in ("est", "simples", "empresa")}
+    counted = reports.table_counts({"estabelecimento": inputs["est"], "simples": inputs["simples"],
+                                    "empresa": inputs["empresa"]})
+    counts = {r["tabela"]: r["linhas"] for r in counted.collect()}
     log.info("painel: estabelecimento=%d simples=%d empresa=%d painel=%d -> %s",
-             counts["est"], counts["simples"], counts["empresa"], rows_out, out_path)
+             counts["estabelecimento"], counts["simples"], counts["empresa"], rows_out, out_path)
     return spark.read.parquet(out_path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadastra.operators.cleanse import clean_entity
+from cadastra.operators.cleanse import clean_entity, private_companies
 from cadastra.operators.panel import build_panel
 from cadastra.plans.files import publish_tables
 from cadastra.sources import files
@@ -81,6 +81,10 @@ def run_monthly_refresh(spark: SparkSession, landing_root: str, output_root: str
             lines = read_staged(spark, manifest, staging, entity)
             _, rows = write_entity(clean_entity(lines, entity), output_root, entity)
             status.append((entity, "limpa", rows))
+            if entity == "empresa":
+                companies = spark.read.parquet(os.path.join(output_root, "empresa"))
+                _, n = write_entity(private_companies(companies), output_root, "empresa_privada", allow_empty=True)
+                status.append(("empresa_privada", "limpa", n))
 
     gate = files.audit_outputs(spark, list_files(spark, output_root, "saida"), ENTITIES)
     incomplete = [r["entidade"] for r in gate.where(~F.col("completa")).collect()]
@@ -103,6 +107,8 @@ def run_monthly_refresh(spark: SparkSession, landing_root: str, output_root: str
         status.append(("painel", "ja_concluida", None))
 
     tables = {e: os.path.join(output_root, e) for e in ENTITIES}
+    if _complete(os.path.join(output_root, "empresa_privada")):
+        tables["empresa_privada"] = os.path.join(output_root, "empresa_privada")
     tables["painel"] = panel_path
     tables.update({t: os.path.join(lookups_root, f"{t}.parquet") for t in lookups})
     published = publish_tables(spark, tables, database)

@@ -162,3 +162,18 @@ def test_repair_is_idempotent(spark, sf001):
     assert twice.where(F.size("corrigidos") > 0).count() == 0
     assert twice.drop("corrigidos").exceptAll(once.drop("corrigidos")).isEmpty()
     assert once.drop("corrigidos").exceptAll(twice.drop("corrigidos")).isEmpty()
+
+
+def test_panel_without_lookups_keeps_all_columns(spark):
+    from cadastra.specs import PANEL_COLUMNS
+    est = cleanse.clean_estabelecimento(raw_lines(spark, "estabelecimento", [
+        {"cnpj_basico": "10000001", "cnpj_ordem": "1", "cnpj_dv": "1", "situacao_cadastral": "8",
+         "motivo_situacao_cadastral": "01", "municipio": "7107"}]))
+    emp = cleanse.clean_empresa(raw_lines(spark, "empresa", [{"cnpj_basico": "10000001", "natureza_juridica": "2"}]))
+    sim = cleanse.clean_simples(raw_lines(spark, "simples", [{"cnpj_basico": "10000001", "opcao_simples": "S"}]))
+    out = panel.build_panel(est, sim, emp)
+    assert tuple(out.columns) == PANEL_COLUMNS
+    row = out.first()
+    assert row["descricao_motivo"] == "Extinção por Encerramento"
+    assert row["descricao_natureza_juridica"] == "Entidade Empresarial"
+    assert row["opcao_simples"] == "Sim" and row["sigla_uf"] is None and row["codigo_ibge"] is None
