@@ -324,7 +324,11 @@ def clean_validated_empresa(empresa: DataFrame, remove_invalid: bool = True,
         outcome.alias("outcome"),
     )
     if remove_invalid:
-        out = out.where(F.col("outcome") != "invalid")
+        # The rows pass through a one-row generator first: a filter on a generated
+        # column is not pushed below it, so the validate-repair-validate expressions
+        # are computed once instead of being inlined again into the filter.
+        fenced = out.select(F.inline(F.array(F.struct(*out.columns))))
+        out = fenced.where(F.col("outcome") != "invalid")
     return out
 
 
