@@ -228,7 +228,7 @@ ORDER BY posicao LIMIT 10
 
 
 def _panel_sql_with_foreign() -> str:
-    """The panel SQL plus the raw-state foreign flag, for the filter reference."""
+    """The panel SQL plus the raw-state foreign flag, for the filter's reference SQL."""
     from cadastra.plans.entities import CLEAN_ESTABELECIMENTO_SQL, _prep
     flagged = CLEAN_ESTABELECIMENTO_SQL.replace(
         "FROM (SELECT * FROM estabelecimento WHERE",
