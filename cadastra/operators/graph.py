@@ -56,10 +56,10 @@ def connected_groups(edges: DataFrame, src: str = "cnpj_basico", dst: str = "don
     e = _checkpoint(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     for _ in range(max_rounds):
         nxt = _checkpoint(_small_star(_large_star(e)))
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
-            break
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt))
         e = nxt
+        if changed.isEmpty():
+            break
     # At the fixed point every non-minimal node points straight at its component's minimum.
     parent = e.groupBy("u").agg(F.min("v").alias("grupo"))
     labelled = nodes.join(parent, nodes["n"] == parent["u"], "left").select(
