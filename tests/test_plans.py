@@ -29,3 +29,14 @@ def test_scan_prunes_columns_and_pushes_snapshot(spark, sf001):
     text = plan_of(panel.panel_frame(spark, sf001))
     assert "PushedFilters: [IsNotNull(snapshot), EqualTo(snapshot,ScalarSubquery" in text
     assert "logradouro" not in text.split("ReadSchema")[1].split("\\n")[0]
+
+
+def test_spread_only_touches_under_split_scans(spark):
+    from cadastra.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    well_split = spark.range(0, 1000, numPartitions=cores)
+    assert spread(well_split) is well_split
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread_out = spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert spread_out.count() == 1000
