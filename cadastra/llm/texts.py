@@ -56,8 +56,9 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return np.multiply.accumulate(np.concatenate(([1], np.full(n - 1, base, np.uint64))).astype(np.uint64))
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 def _byte_values(fold_case: bool, every_byte: bool) -> np.ndarray:
