@@ -18,6 +18,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadastra.llm.texts import keyed_texts, text_slices
 
@@ -281,6 +282,21 @@ def masked(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
+def mask_documents(docs: DataFrame, text_col: str = "text", length_col: str | None = None) -> DataFrame:
+    """The documents with personal data replaced by its kind, and `length_col` set to the new length. Null texts stay null."""
+    field = train_field()
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_col):
+            texts = batch.column(text_col).to_pylist()
+            found = find_spans([t or "" for t in texts], field)
+            new = pa.array([t and masked(t, b + more) for t, (b, more) in zip(texts, found, strict=True)], batch.schema.field(text_col).type)
+            yield pa.RecordBatch.from_arrays([new if f.name == text_col else c for f, c in zip(batch.schema, batch.columns, strict=True)], batch.schema.names)
+
+    hidden = docs.mapInArrow(mask, docs.schema)
+    return hidden.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType)) if length_col else hidden
+
+
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data found in every document."""
     return private_spans(spark.read.parquet(f"{tables_dir}/documents.parquet"), with_masked=False)

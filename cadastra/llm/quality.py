@@ -149,26 +149,37 @@ def train_quality(labelled: DataFrame, docs: DataFrame, per_class: int = SAMPLE_
     return QualityModel(*_fit_margins(rows, labels), slope, shift)
 
 
+def _scores(model: QualityModel, column: pa.Array) -> np.ndarray:
+    of, features = indicators(column)
+    margins = _margins((model.weights, model.ratios, model.bias), of, features, len(column))
+    return 1 / (1 + np.exp(-np.clip(model.slope * margins + model.shift, -500, 500)))
+
+
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, score from 0 to 1, and predicted (1 from a score of 0.5 on).
 
     A null text counts as empty; texts without words get the score of a margin equal to the bias.
     """
-    weights = model.weights * model.ratios
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            of, features = indicators(batch.column("text"))
-            n = batch.num_rows
-            norms = np.sqrt(np.bincount(of, model.ratios[features] ** 2, n))
-            margins = np.bincount(of, weights[features], n) / np.maximum(norms, 1e-9) + model.bias
-            p = 1 / (1 + np.exp(-np.clip(model.slope * margins + model.shift, -500, 500)))
+            p = _scores(model, batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p), pa.array((p >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     texts = keyed_texts(docs, id_col, text_col)
     return texts.mapInArrow(score, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, score double, predicted int")
 
 
+def keep_good_documents(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The documents with at least this score, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_col):
+            yield batch.filter(pa.array(_scores(model, batch.column(text_col)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """The third of the documents whose labels are kept for measuring, never for fitting."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
