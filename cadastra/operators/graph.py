@@ -47,19 +47,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def connected_groups(edges: DataFrame, src: str = "cnpj_basico", dst: str = "dono",
-                     max_rounds: int = 100) -> DataFrame:
-    """Per node of any edge: `grupo` (smallest node of its component) and `tamanho`."""
+def _digest(edges: DataFrame) -> tuple:
+    """A fingerprint of a set of edges: equal sets have equal ones."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
+def connected_groups(edges: DataFrame, src: str = "cnpj_basico", dst: str = "dono") -> DataFrame:
+    """Per node of any edge: `grupo` (smallest node of its component) and `tamanho`. Runs until no edge changes."""
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    nodes = e.select(F.col("u").alias("n")).unionByName(e.select(F.col("v").alias("n"))).distinct()
     e = _checkpoint(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    for _ in range(max_rounds):
-        nxt = _checkpoint(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt))
-        e = nxt
-        if changed.isEmpty():
-            break
+    nodes = e.select(F.col("u").alias("n")).unionByName(e.select(F.col("v").alias("n"))).distinct()
+    last, now = None, _digest(e)
+    while now != last:
+        e = _checkpoint(_small_star(_large_star(e)))
+        last, now = now, _digest(e)
     # At the fixed point every non-minimal node points straight at its component's minimum.
     parent = e.groupBy("u").agg(F.min("v").alias("grupo"))
     labelled = nodes.join(parent, nodes["n"] == parent["u"], "left").select(
@@ -68,8 +70,11 @@ def connected_groups(edges: DataFrame, src: str = "cnpj_basico", dst: str = "don
     return labelled.join(sizes, "grupo").select("cnpj_basico", "grupo", "tamanho")
 
 
-def chain_depth(edges: DataFrame, src: str = "cnpj_basico", dst: str = "dono", max_rounds: int = 10_000) -> DataFrame:
-    """For each node with an owner: longest simple upward path length and whether it reaches itself."""
+def chain_depth(edges: DataFrame, src: str = "cnpj_basico", dst: str = "dono") -> DataFrame:
+    """For each node with an owner: longest simple upward path length and whether it reaches itself.
+
+    Ends by itself: every step lengthens all open paths by a node that they have not visited.
+    """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).distinct()
     e = _checkpoint(e)
@@ -79,7 +84,7 @@ def chain_depth(edges: DataFrame, src: str = "cnpj_basico", dst: str = "dono", m
     frontier = _checkpoint(frontier)
     best = frontier.groupBy("inicio").agg(F.max("passos").alias("profundidade"))
     cycles = None
-    for _ in range(max_rounds):
+    while True:
         step = frontier.join(e, frontier["atual"] == e["a"])
         back = step.where(F.col("b") == F.col("inicio")).select("inicio").distinct()
         cycles = back if cycles is None else cycles.unionByName(back).distinct()
