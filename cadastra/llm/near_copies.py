@@ -168,19 +168,17 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, similarity: float = S
     needed = cells.select("doc_id").distinct()
     sets = shingle_sets(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words).checkpoint()
     links = tried = groups = None
-    current, round_no, quiet = cells, 0, 0
-    while quiet < 2:
+    current, round_no = cells, 0
+    while True:
         pairs = _candidates(current, round_no)
         pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
         found = verified(pairs, sets, similarity).checkpoint()
         round_no += 1
         if found.isEmpty():
-            if links is None or pairs.isEmpty():
+            if round_no > 1:
                 break
-            quiet += 1
             continue
-        quiet = 0
         links = found if links is None else links.unionByName(found)
         groups = connected_groups(links, "a", "b").select(F.col("cnpj_basico").alias("doc_id"), F.col("grupo").alias("group_id")).checkpoint()
         current = cells.drop("class_id").join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("group_id", "doc_id").alias("class_id"))
