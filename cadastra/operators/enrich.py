@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.ids import format_cep, format_cnpj, format_cpf
 from cadastra.functions.text import contains_any, strip_ws
-from cadastra.operators.lookups import sized_broadcast
 from cadastra.specs import STATE_CAPITALS
 
 # ----------------------------------------------------------------- activity
@@ -48,7 +47,7 @@ def activity_lookup(cnae: DataFrame) -> DataFrame:
 
 
 def enrich_activity(est: DataFrame, cnae: DataFrame) -> DataFrame:
-    lk = sized_broadcast(activity_lookup(cnae))
+    lk = activity_lookup(cnae)
     j = est.join(lk, est["codigo_cnae"] == lk["_subclasse"], "left")
     return j.select(
         "cnpj_completo",
@@ -97,7 +96,7 @@ def geography_lookup(municipio: DataFrame) -> DataFrame:
 
 
 def enrich_geography(est: DataFrame, municipio: DataFrame) -> DataFrame:
-    lk = sized_broadcast(geography_lookup(municipio))
+    lk = geography_lookup(municipio)
     j = est.join(lk, est["codigo_municipio"] == lk["_cod"], "left")
     return j.select(
         "cnpj_completo",

@@ -34,13 +34,14 @@ def size_features(empresa: DataFrame, activity: DataFrame) -> DataFrame:
     )
 
 
-def size_model() -> Pipeline:
+def size_model(categories: int) -> Pipeline:
+    """`categories`: the most values that one of the code features has; the trees need a bin for each."""
     return Pipeline(stages=[
         StringIndexer(inputCol="natureza", outputCol="natureza_i", handleInvalid="keep"),
         StringIndexer(inputCol="divisao", outputCol="divisao_i", handleInvalid="keep"),
         VectorAssembler(inputCols=["log_capital", "sem_capital", "natureza_i", "divisao_i"], outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8,
-                               maxBins=128, seed=7),
+                               maxBins=max(32, categories + 1), seed=7),
     ])
 
 
@@ -57,7 +58,9 @@ def train_size_model(features: DataFrame):
     scans it once per tree level, and without a cut it would recompute the whole
     cleaning and join plan on every scan."""
     labelled = features.where(F.col("porte_empresa").isin(*SIZE_CLASSES)).withColumn("label", _size_label())
-    return size_model().fit(labelled.checkpoint(eager=True))
+    labelled = labelled.checkpoint(eager=True)
+    codes = labelled.agg(F.count_distinct("natureza"), F.count_distinct("divisao")).first()
+    return size_model(max(codes)).fit(labelled)
 
 
 def predict_size(model, features: DataFrame) -> DataFrame:
@@ -90,8 +93,12 @@ def size_holdout_accuracy(empresa: DataFrame, est: DataFrame) -> tuple[float, fl
 # ----------------------------------------------------------------- closure risk
 
 
-def closure_features(est: DataFrame, empresa: DataFrame, simples: DataFrame, as_of: str = "2024-06-01") -> DataFrame:
-    """Establishment features: age, head office, activity division, state, nature, size, capital, regime."""
+def closure_features(est: DataFrame, empresa: DataFrame, simples: DataFrame, as_of: str) -> DataFrame:
+    """Establishment features: age, head office, activity division, state, nature, size, capital, regime.
+
+    The age of a closed establishment ends with its closing date, that of others on `as_of`.
+    """
+    closed = F.when(F.col("codigo_situacao") == 8, parse_yyyymmdd(F.col("data_situacao_cadastral")))
     start = parse_yyyymmdd(F.col("data_inicio_atividades"))
     emp = empresa.where(F.col("cnpj_basico").isNotNull()).groupBy("cnpj_basico").agg(
         F.max("natureza_juridica").alias("natureza_juridica"),
@@ -102,7 +109,7 @@ def closure_features(est: DataFrame, empresa: DataFrame, simples: DataFrame, as_
     j = est.join(emp, "cnpj_basico", "left").join(sim, "cnpj_basico", "left")
     return j.select(
         "cnpj_completo", "codigo_situacao",
-        F.coalesce(F.datediff(F.lit(as_of).cast("date"), start) / 365.25, F.lit(-1.0)).alias("idade"),
+        F.coalesce(F.datediff(F.coalesce(closed, F.lit(as_of).cast("date")), start) / 365.25, F.lit(-1.0)).alias("idade"),
         F.coalesce((F.col("matriz_filial") == 1).cast("double"), F.lit(0.0)).alias("matriz"),
         F.coalesce((F.col("codigo_cnae") / 100000).cast("int"), F.lit(-1)).cast("string").alias("divisao"),
         F.coalesce(F.col("uf"), F.lit("?")).alias("uf"),
@@ -124,9 +131,9 @@ def closure_model() -> Pipeline:
     ])
 
 
-def closure_risk(est: DataFrame, empresa: DataFrame, simples: DataFrame) -> DataFrame:
-    """Probability of closure for each active establishment, learned from active vs closed ones."""
-    feats = closure_features(est, empresa, simples).checkpoint(eager=True)
+def closure_risk(est: DataFrame, empresa: DataFrame, simples: DataFrame, as_of: str) -> DataFrame:
+    """Probability of closure on `as_of` for each active establishment, learned from active vs closed ones."""
+    feats = closure_features(est, empresa, simples, as_of).checkpoint(eager=True)
     known = feats.where(F.col("codigo_situacao").isin(2, 8)).withColumn(
         "label", (F.col("codigo_situacao") == 8).cast("double"))
     model = closure_model().fit(known)

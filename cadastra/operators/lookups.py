@@ -1,41 +1,10 @@
-"""Joining fact tables to small code lookups.
-
-Lookups (activities, municipalities, reasons, legal natures, roles) have a fixed
-size that does not grow with the registry. They are broadcast only after their
-row count is checked against a bound; a lookup over the bound is joined with a
-regular shuffle join, so a mistaken input can never blow up executor memory.
-"""
+"""Joining fact tables to code lookups. Spark's size statistics and adaptive execution choose whether a lookup is broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup we agree to broadcast (rows). The real lookups hold < 10,000.
-MAX_BROADCAST_ROWS = 200_000
-
-
-_ROW_COUNTS: dict[int, int] = {}
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast-hint `df` when its row count is at most `max_rows`; otherwise leave it to the planner.
-
-    Counts are remembered per logical plan (`semanticHash`), so a lookup joined by
-    several jobs of one process is counted once; lookups are taken to be
-    unchanged while the process runs.
-    """
-    key = df.semanticHash()
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    if _ROW_COUNTS[key] <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
-def join_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,
-                how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left join on one key; NULL keys never match. The lookup key column is dropped."""
-    small = sized_broadcast(lookup, max_rows)
-    joined = fact.join(small, fact[fact_key] == small[lookup_key], how)
-    return joined.drop(small[lookup_key])
+def join_lookup(fact: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str, how: str = "left") -> DataFrame:
+    """Join on one key; NULL keys never match. The lookup key column is dropped."""
+    return fact.join(lookup, fact[fact_key] == lookup[lookup_key], how).drop(lookup[lookup_key])

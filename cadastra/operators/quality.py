@@ -201,6 +201,16 @@ def business_rules_empresa(empresa: DataFrame) -> DataFrame:
     return empresa.select("cnpj_basico", R.first_failure(rules).alias("primeiro_erro"))
 
 
+def business_rules_simples(simples: DataFrame) -> DataFrame:
+    """First failing rule of each tax-regime row: root in range, options S or N if given."""
+    root = _col("cnpj_basico")
+    rules = [
+        (root.isNull() | ~root.between(10_000_000, 99_999_999), "cnpj_basico"),
+        *[(F.coalesce(~_col(c).isin("", "S", "N"), F.lit(False)), c) for c in ("opcao_simples", "opcao_mei")],
+    ]
+    return simples.select("cnpj_basico", R.first_failure(rules).alias("primeiro_erro"))
+
+
 def business_rules_estabelecimento(est: DataFrame, raw_uf: str = "uf_bruta") -> DataFrame:
     def present(c: Column) -> Column:
         return c.isNotNull() & (c.cast("string") != "")
@@ -285,24 +295,19 @@ def repair_estabelecimento_lines(lines: DataFrame) -> DataFrame:
 
 def _repair_exprs(cols: list[str]) -> list[Column]:
     """Company repair: root digits padded and cut to 8 (0 becomes NULL), name stripped and
-    upper-cased, capital re-parsed as text, empty text NULL."""
+    upper-cased, capital re-parsed as text (NULL from 28 digits on), empty text NULL."""
     root = pad_cut(digits_only(_col("cnpj_basico").cast("string")), 8).try_cast("bigint")
     name = F.upper(strip_ws(_col("razao_social")))
     ente = strip_ws(_col("ente_federativo_responsavel"))
     fixes = {
         "cnpj_basico": F.when(root != 0, root),
         "razao_social": F.when(name != "", name),
-        "capital_social": parse_capital(F.abs(_col("capital_social")).cast("decimal(38,10)").cast("string")),
+        "capital_social": parse_capital(F.abs(_col("capital_social")).try_cast("decimal(38,10)").cast("string")),
         "ente_federativo_responsavel": F.when(ente != "", ente),
     }
     return [fixes.get(c, _col(c)) for c in cols]
 
 
-def repair_empresa(empresa: DataFrame) -> DataFrame:
-    cols = list(empresa.columns)
-    return empresa.select(*[e.alias(c) for c, e in zip(cols, _repair_exprs(cols))])
-
-
 def clean_validated_empresa(empresa: DataFrame, remove_invalid: bool = True,
                             attempt_correction: bool = True) -> DataFrame:
     """Validate, repair failing rows, validate again, and tag each row's `outcome`.
@@ -333,9 +338,9 @@ def clean_validated_empresa(empresa: DataFrame, remove_invalid: bool = True,
 
 
 def double_text(c: Column) -> Column:
-    """A double as plain decimal text without exponent ('10000000.0', '1500.5')."""
-    t = F.regexp_replace(c.cast("decimal(38,10)").cast("string"), r"0+$", "")
-    return F.when(t.endswith("."), F.concat(t, F.lit("0"))).otherwise(t)
+    """A double as plain decimal text ('10000000.0', '1500.5'); from 28 digits on with an exponent."""
+    t = F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"0+$", "")
+    return F.when(t.endswith("."), F.concat(t, F.lit("0"))).otherwise(F.coalesce(t, c.cast("string")))
 
 
 def error_details(empresa: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def similar_company_names(empresa: DataFrame) -> DataFrame:
     """(company, reference company) for every company whose normalised name is shared."""
     rows = empresa.where(F.col("cnpj_basico").isNotNull() & F.col("razao_social").isNotNull()).select(
         "cnpj_basico", "razao_social", normalized_name(F.col("razao_social")).alias("nome_normalizado"))
-    rows = rows.where(F.length("nome_normalizado") >= 3)
+    rows = rows.where(F.col("nome_normalizado") != "")
     groups = rows.groupBy("nome_normalizado").agg(
         F.min("cnpj_basico").alias("cnpj_referencia"),
         F.count_distinct("cnpj_basico").alias("grupo_tamanho"),

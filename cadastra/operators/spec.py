@@ -61,15 +61,16 @@ def apply_spec(lines: DataFrame, spec: EntitySpec, only_steps: Sequence[str] | N
         lines = lines.select(*[F.col(p).alias(n) for p, n in zip(positional, spec.layout)])
     out = []
     for name in spec.keep or spec.layout:
-        c = F.col(name)
+        c, parsed = F.col(name), False
         for step in spec.steps.get(name, ()):
             if only_steps is not None and step not in only_steps:
                 continue
             if step not in TRANSFORMATIONS:
                 raise ValueError(f"unknown transformation {step!r}")
-            c = TRANSFORMATIONS[step](c)
+            c, parsed = TRANSFORMATIONS[step](c), step == "capital"
         cast = _CASTS.get(spec.types.get(name, "string"))
         if cast is None:
             raise ValueError(f"unsupported type {spec.types.get(name)!r}")
-        out.append(cast(c).alias(name))
+        # A parsed number needs no check of its text, which may have an exponent.
+        out.append((c if parsed and spec.types.get(name) == "double" else cast(c)).alias(name))
     return lines.select(*out)

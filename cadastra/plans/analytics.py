@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadastra.functions.dates import parse_yyyymmdd
 from cadastra.functions.text import contains_any
 from cadastra.operators import cleanse, enrich, reports
-from cadastra.operators.lookups import sized_broadcast
+from cadastra.plans import entities
 from cadastra.plans.entities import cleaned
 from cadastra.sources.tables import read_table, snapshot_lines
 
@@ -110,8 +110,8 @@ def entity_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def establishments_by_section_region(spark: SparkSession, root: str) -> DataFrame:
     est = cleaned(spark, root, "estabelecimento").where(F.col("codigo_situacao") == 2)
-    act = sized_broadcast(enrich.activity_lookup(_table(spark, root, "cnae")).select("_subclasse", "secao"))
-    geo = sized_broadcast(enrich.geography_lookup(_table(spark, root, "municipio")).select("_cod", "regiao"))
+    act = enrich.activity_lookup(_table(spark, root, "cnae")).select("_subclasse", "secao")
+    geo = enrich.geography_lookup(_table(spark, root, "municipio")).select("_cod", "regiao")
     j = est.join(act, est["codigo_cnae"] == act["_subclasse"], "left") \
         .join(geo, est["codigo_municipio"] == geo["_cod"], "left")
     return j.groupBy("secao", F.coalesce(F.col("regiao"), F.lit("Desconhecida")).alias("regiao")).agg(
@@ -125,23 +125,57 @@ def closures_by_reason_year(spark: SparkSession, root: str) -> DataFrame:
     d = parse_yyyymmdd(F.col("data_situacao_cadastral"))
     closed = est.where((F.col("codigo_situacao") == 8) & d.isNotNull()).select(
         F.year(d).alias("ano"), "codigo_motivo")
-    cats = sized_broadcast(enrich.enrich_reason(_table(spark, root, "motivo")).select(
-        F.col("codigo").alias("_cod"), F.col("categoria").alias("_cat")))
+    cats = enrich.enrich_reason(_table(spark, root, "motivo")).select(
+        F.col("codigo").alias("_cod"), F.col("categoria").alias("_cat"))
     j = closed.join(cats, closed["codigo_motivo"] == cats["_cod"], "left")
     return j.groupBy("ano", F.coalesce(F.col("_cat"), F.lit("Desconhecido")).alias("categoria")).agg(
         F.count(F.lit(1)).alias("baixas"))
 
 
+def regime_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose Simples or MEI option changed between the two latest monthly files.
+
+    One aggregate per root covers both months; of several lines of a root in one month, a yes counts.
+    """
+    lines = _table(spark, root, "simples_mensal")
+    months = [r[0] for r in lines.select("snapshot").distinct().orderBy(F.desc("snapshot")).limit(2).collect()]
+    new, old = (months + [None, None])[:2]
+    rows = cleanse.clean_entity(lines.where(F.col("snapshot").isin(months)), "simples", keep=("snapshot",))
+    rows = rows.where(F.col("cnpj_basico").isNotNull()).select("cnpj_basico", "snapshot", F.inline(F.array(
+        F.struct(F.lit("simples").alias("regime"), cleanse.normalize_option(F.col("opcao_simples")).alias("opcao")),
+        F.struct(F.lit("mei").alias("regime"), cleanse.normalize_option(F.col("opcao_mei")).alias("opcao")))))
+    both = rows.groupBy("cnpj_basico", "regime").agg(
+        F.max(F.when(F.col("snapshot") == F.lit(old), F.col("opcao"))).alias("antes"),
+        F.max(F.when(F.col("snapshot") == F.lit(new), F.col("opcao"))).alias("depois"))
+    direction = F.when(F.col("depois") == "S", F.lit("entrada")).otherwise(F.lit("saída"))
+    return both.where(F.col("antes") != F.col("depois")).withColumn("direcao", direction)
+
+
+def partner_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Partners per state of their company's head offices, role category and age band.
+
+    Partners are counted per root, role and band before the join with the head offices.
+    """
+    roles = enrich.enrich_partner_role(_table(spark, root, "qualificacao_socios")).select(
+        F.col("codigo").alias("_q"), F.col("categoria").alias("_papel"))
+    soc = cleaned(spark, root, "socio")
+    soc = soc.join(roles, soc["qualificacao_socio"] == roles["_q"], "left").groupBy(
+        "cnpj_basico", F.coalesce("_papel", F.lit("Desconhecida")).alias("papel"), "faixa_etaria").agg(F.count(F.lit(1)).alias("n"))
+    heads = cleaned(spark, root, "estabelecimento").where((F.col("matriz_filial") == 1) & F.col("uf").isNotNull())
+    heads = heads.where(F.col("cnpj_basico").isNotNull()).select("cnpj_basico", "uf").distinct()
+    return soc.join(heads, "cnpj_basico", "left").groupBy("uf", "papel", "faixa_etaria").agg(F.sum("n").alias("socios"))
+
+
 def partner_role_mix_by_legal_nature(spark: SparkSession, root: str) -> DataFrame:
     """Partner role categories per legal-nature category over partners joined to companies.
 
     Both sides are first counted per (root, category), so the join moves at most
     one row per root and category instead of every partner line.
     """
-    roles = sized_broadcast(enrich.enrich_partner_role(_table(spark, root, "qualificacao_socios")).select(
-        F.col("codigo").alias("_q"), F.col("categoria").alias("_papel")))
-    natures = sized_broadcast(enrich.enrich_legal_nature(_table(spark, root, "natureza_juridica")).select(
-        F.col("codigo").alias("_n"), F.col("categoria").alias("_nat")))
+    roles = enrich.enrich_partner_role(_table(spark, root, "qualificacao_socios")).select(
+        F.col("codigo").alias("_q"), F.col("categoria").alias("_papel"))
+    natures = enrich.enrich_legal_nature(_table(spark, root, "natureza_juridica")).select(
+        F.col("codigo").alias("_n"), F.col("categoria").alias("_nat"))
     soc = cleaned(spark, root, "socio").where(F.col("cnpj_basico").isNotNull())
     soc = soc.join(roles, soc["qualificacao_socio"] == roles["_q"], "left").select(
         "cnpj_basico", F.coalesce(F.col("_papel"), F.lit("Desconhecida")).alias("papel"))
@@ -231,8 +265,8 @@ def secondary_activity_counts(spark: SparkSession, root: str) -> DataFrame:
                                          lambda x: x.try_cast("int")))
     listed = est.select(F.explode(F.filter(codes, lambda x: x.isNotNull())).alias("codigo_cnae"))
     counts = listed.groupBy("codigo_cnae").agg(F.count(F.lit(1)).alias("estabelecimentos"))
-    desc = sized_broadcast(_table(spark, root, "cnae").dropDuplicates(["id_subclasse"]).select(
-        F.col("id_subclasse").alias("_c"), F.col("desc_subclasse").alias("descricao")))
+    desc = _table(spark, root, "cnae").dropDuplicates(["id_subclasse"]).select(
+        F.col("id_subclasse").alias("_c"), F.col("desc_subclasse").alias("descricao"))
     return counts.join(desc, counts["codigo_cnae"] == desc["_c"], "left").select(
         "codigo_cnae", "estabelecimentos", "descricao")
 
@@ -288,7 +322,7 @@ def nature_band(code) -> F.Column:
 
 def capital_by_size_and_nature(spark: SparkSession, root: str) -> DataFrame:
     emp = cleaned(spark, root, "empresa")
-    cents = F.round(F.col("capital_social").cast("decimal(30,6)"), 2).cast("decimal(22,2)")
+    cents = F.col("capital_social").try_cast("decimal(22,2)")  # a capital of more digits is counted, not summed
     agg = emp.groupBy("porte_empresa", nature_band(F.col("natureza_juridica")).alias("faixa_natureza")).agg(
         F.count(F.lit(1)).alias("empresas"),
         F.count("capital_social").alias("com_capital"),
@@ -649,9 +683,9 @@ def establishments_per_municipality(spark: SparkSession, root: str) -> DataFrame
         F.count(F.lit(1)).alias("estabelecimentos"),
         F.count_if(F.col("codigo_situacao") == 2).alias("ativos"),
     )
-    mun = sized_broadcast(_table(spark, root, "municipio").select(
+    mun = _table(spark, root, "municipio").select(
         F.col("cod_mn_dados_abertos").alias("_cod"), F.col("codigo").alias("codigo_ibge"),
-        F.col("nome").alias("nome_municipio"), "sigla_uf"))
+        F.col("nome").alias("nome_municipio"), "sigla_uf")
     j = counts.join(mun, counts["codigo_municipio"] == mun["_cod"], "left")
     return j.select("codigo_municipio", "codigo_ibge", "nome_municipio", "sigla_uf", "estabelecimentos", "ativos",
                     F.round(F.lit(100.0) * F.col("ativos") / F.col("estabelecimentos"), 2).alias("percentual_ativos"))
@@ -682,3 +716,23 @@ FROM estabelecimento""" for c in cols]
 
 
 COMPACT_SCHEMA_SQL = _compact_schema_sql()
+
+REGIME_TRANSITIONS_SQL = f"""
+WITH l AS (
+  SELECT {entities._root()} AS cnpj_basico, dense_rank() OVER (ORDER BY snapshot DESC) AS mes,
+    {_OPTION_SQL.format(c='opcao_simples')} AS simples, {_OPTION_SQL.format(c='opcao_mei')} AS mei FROM simples_mensal),
+o AS (
+  SELECT cnpj_basico, mes, 'simples' AS regime, simples AS opcao FROM l
+  UNION ALL SELECT cnpj_basico, mes, 'mei', mei FROM l),
+c AS (
+  SELECT cnpj_basico, regime, max(opcao) FILTER (WHERE mes = 2) AS antes, max(opcao) FILTER (WHERE mes = 1) AS depois
+  FROM o WHERE cnpj_basico IS NOT NULL GROUP BY ALL)
+SELECT *, CASE depois WHEN 'S' THEN 'entrada' ELSE 'saída' END AS direcao FROM c WHERE antes <> depois
+"""
+
+PARTNER_AGE_PROFILE_SQL = f"""
+WITH m AS (SELECT DISTINCT cnpj_basico, uf FROM ({_cleaned_sql('estabelecimento')}) WHERE matriz_filial = 1 AND uf IS NOT NULL)
+SELECT m.uf, coalesce(r.categoria, 'Desconhecida') AS papel, s.faixa_etaria, count(*) AS socios
+FROM ({_cleaned_sql('socio')}) s LEFT JOIN m ON s.cnpj_basico = m.cnpj_basico
+LEFT JOIN ({ENRICH_PARTNER_ROLE_SQL}) r ON s.qualificacao_socio = r.codigo GROUP BY ALL
+"""

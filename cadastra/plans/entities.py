@@ -68,8 +68,8 @@ def write_state_subsets(spark: SparkSession, root: str, out_root: str | None = N
     code = uf.strip().lower()
     est = cleaned(spark, root, "estabelecimento")
     path = os.path.join(out_root, "estabelecimento", f"uf_{code}")
-    state_subset(est, uf).write.mode("overwrite").partitionBy("uf").parquet(path)
-    return spark.read.schema(est.schema).parquet(path).select(*est.columns)
+    state_subset(est, uf).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------------ reference SQL

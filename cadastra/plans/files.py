@@ -52,6 +52,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, str], database: str =
     for name, path in sorted(tables.items()):
         full = f"{database}.{name}"
         try:
+            spark.read.parquet(path)  # fails before an earlier table is dropped
             spark.sql(f"DROP TABLE IF EXISTS {full}")
             spark.catalog.createTable(full, path=path, source="parquet", ignoreCorruptFiles="true")
             status.append((name, path, True, None))

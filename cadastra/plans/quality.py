@@ -9,7 +9,7 @@ from cadastra.functions.dates import parse_yyyymmdd
 from cadastra.functions.text import prep_field
 from cadastra.operators import quality, reports
 from cadastra.operators.cleanse import clean_estabelecimento
-from cadastra.plans.entities import cleaned
+from cadastra.plans.entities import CLEAN_SIMPLES_SQL, cleaned
 from cadastra.sources.tables import read_table, snapshot_lines
 from cadastra.specs import STATE_NUMBERS
 
@@ -49,6 +49,10 @@ def business_rules_socio(spark: SparkSession, root: str) -> DataFrame:
     return quality.business_rules_socio(cleaned(spark, root, "socio"))
 
 
+def business_rules_simples(spark: SparkSession, root: str) -> DataFrame:
+    return quality.business_rules_simples(cleaned(spark, root, "simples"))
+
+
 def audit_identifiers(spark: SparkSession, root: str) -> DataFrame:
     return quality.audit_identifiers(_latest_lines(spark, root, "estabelecimento"))
 
@@ -581,3 +585,11 @@ UNION ALL SELECT 'exclusao_antes_opcao', count(*) FROM s
 
 
 AUDIT_CONSISTENCY_SQL = _audit_consistency_sql()
+
+BUSINESS_RULES_SIMPLES_SQL = f"""
+SELECT cnpj_basico, CASE
+  WHEN cnpj_basico IS NULL OR cnpj_basico NOT BETWEEN 10000000 AND 99999999 THEN 'cnpj_basico'
+  WHEN opcao_simples NOT IN ('', 'S', 'N') THEN 'opcao_simples'
+  WHEN opcao_mei NOT IN ('', 'S', 'N') THEN 'opcao_mei' END AS primeiro_erro
+FROM ({CLEAN_SIMPLES_SQL})
+"""

@@ -125,8 +125,6 @@ def read_staged(spark: SparkSession, manifest: DataFrame, staging: str, entity:
     lines = read_raw(spark, os.path.join(staging, entity, "*", "*"), entity, sep, encoding)
     members = manifest.where((F.col("entidade") == entity) & F.col("destino").isNotNull()).select(
         F.col("destino").alias("_destino"), *FILE_COLUMNS)
-    from cadastra.operators.lookups import sized_broadcast
-    members = sized_broadcast(members)
     local = F.regexp_replace(F.col("_arquivo_fonte"), r"^file:(//)?", "")
     joined = lines.join(members, local == members["_destino"])
     return joined.select(*LAYOUTS[entity], *FILE_COLUMNS)

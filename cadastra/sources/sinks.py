@@ -17,20 +17,19 @@ def write_entity(df: DataFrame, root: str, entity: str, mode: str = "overwrite",
                  allow_empty: bool = False) -> tuple[str, int]:
     """Snappy Parquet under `<root>/<entity>/`, at most 500,000 rows per part.
 
-    The row count comes from the written files' footers (no second pass over
-    the input). An empty result is a failure unless `allow_empty`.
+    An empty result is a failure unless `allow_empty`, and then leaves what was
+    written earlier as it is. The row count comes from the written files' footers.
     """
     path = os.path.join(root, entity)
+    if not allow_empty and df.isEmpty():
+        raise EmptyInputError(f"{entity}: the input has no rows")
     (
         df.write.mode(mode)
         .option("compression", "snappy")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .parquet(path)
     )
-    rows = written_rows(df.sparkSession, path)
-    if rows == 0 and not allow_empty:
-        raise EmptyInputError(f"{entity}: the input has no rows")
-    return path, rows
+    return path, written_rows(df.sparkSession, path)
 
 
 def write_panel(df: DataFrame, path: str, mode: str = "overwrite") -> int:
@@ -55,7 +54,3 @@ def export_csv(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite"
     df.write.mode(mode).option("header", True).option("sep", sep).option("encoding", "UTF-8").csv(path)
     return path
 
-
-def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> str:
-    df.write.mode(mode).partitionBy(column).parquet(path)
-    return path

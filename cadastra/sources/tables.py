@@ -7,8 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.specs import ENTITIES
-
 # Hidden columns that keep the file order of raw lines.
 SOURCE_FILE = "_arquivo_fonte"
 LINE_INDEX = "_linha"
@@ -22,35 +20,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split scan over the session's cores.
-
-    A Parquet file is split by row groups, so a file written as one big row
-    group is read by a single task. When a scan has fewer splits than half the
-    available cores, its rows are dealt round-robin to that many partitions;
-    scans of large, well-split inputs are left untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the registry root. Raw-line tables are spread over the cores;
-    lookups (small, broadcast to every task) are read as they are."""
-    df = spark.read.parquet(table_path(root, name))
-    return spread(df) if name in ENTITIES else df
+    """A table of the registry root."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Raw entity lines with their position in file order (file path, row index)."""
     df = spark.read.parquet(table_path(root, entity))
-    return spread(df.select(
+    return df.select(
         "*",
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.row_index").alias(LINE_INDEX),
-    ))
+    )
 
 
 def line_order() -> Column:

@@ -36,6 +36,7 @@ def line_stream(spark: SparkSession, landing: str, entity: str, files_per_batch:
         spark.readStream.schema(line_schema(entity))
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")  # a late archive may carry an old date
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )

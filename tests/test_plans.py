@@ -3,7 +3,14 @@ filters and column pruning reach the Parquet scan."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from cadastra.operators import quality as quality_ops
+from cadastra.operators.learn import train_size_model
+from cadastra.operators.spec import EntitySpec, apply_spec
 from cadastra.plans import analytics, entities, panel, quality
+from cadastra.sources.sinks import EmptyInputError, write_entity
 
 
 def plan_of(df) -> str:
@@ -31,12 +38,34 @@ def test_scan_prunes_columns_and_pushes_snapshot(spark, sf001):
     assert "logradouro" not in text.split("ReadSchema")[1].split("\\n")[0]
 
 
-def test_spread_only_touches_under_split_scans(spark):
-    from cadastra.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    well_split = spark.range(0, 1000, numPartitions=cores)
-    assert spread(well_split) is well_split
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert spread_out.count() == 1000
+def test_an_empty_input_leaves_the_written_table(spark, tmp_path):
+    write_entity(spark.range(5), str(tmp_path), "empresa")
+    with pytest.raises(EmptyInputError):
+        write_entity(spark.range(0), str(tmp_path), "empresa")
+    assert spark.read.parquet(f"{tmp_path}/empresa").count() == 5
+
+
+def test_a_state_subset_leaves_the_full_table_readable(spark, sf001, tmp_path):
+    entities.clean_estabelecimento_table(spark, sf001, str(tmp_path))
+    full = spark.read.parquet(f"{tmp_path}/estabelecimento").count()
+    assert 0 < entities.write_state_subsets(spark, sf001, str(tmp_path)).count() < full
+    assert spark.read.parquet(f"{tmp_path}/estabelecimento").count() == full
+
+
+def test_extreme_capitals_do_not_stop_validation(spark, sf001):
+    companies = entities.cleaned(spark, sf001, "empresa").limit(40).withColumn("capital_social", F.lit(1e30)).withColumn("razao_social", F.lit(""))
+    assert quality_ops.clean_validated_empresa(companies, remove_invalid=False).count() == 40
+    assert quality_ops.error_details(companies).count() >= 40
+    assert quality_ops.double_text(F.lit(1e7)) is not None
+
+
+def test_a_custom_specification_keeps_large_capitals(spark):
+    lines = spark.createDataFrame([("12000000,50",), ("1500,00",)], "capital string")
+    spec = EntitySpec("t", ["capital"], {"capital": "double"}, {"capital": ["strip", "capital"]})
+    assert sorted(r.capital for r in apply_spec(lines, spec).collect()) == [1500.0, 12000000.5]
+
+
+def test_size_model_takes_many_legal_natures(spark):
+    rows = spark.range(600).select(F.col("id").alias("cnpj_basico"), F.element_at(F.array(F.lit(1), F.lit(3), F.lit(5)), (F.col("id") % 3 + 1).cast("int")).alias("porte_empresa"),
+                                   F.lit(1.0).alias("log_capital"), F.lit(0.0).alias("sem_capital"), (F.col("id") % 200).cast("string").alias("natureza"), F.lit("1").alias("divisao"))
+    assert train_size_model(rows).transform(rows).count() == 600

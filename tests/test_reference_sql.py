@@ -21,6 +21,9 @@ CASES = [
     ("panel_distribution", panel.panel_distribution, panel.PANEL_DISTRIBUTION_SQL),
     ("top_states", panel.top_states, panel.TOP_STATES_SQL),
     ("normalize_simples_options", analytics.normalize_simples_options, analytics.NORMALIZE_SIMPLES_OPTIONS_SQL),
+    ("regime_transitions", analytics.regime_transitions, analytics.REGIME_TRANSITIONS_SQL),
+    ("partner_age_profile", analytics.partner_age_profile, analytics.PARTNER_AGE_PROFILE_SQL),
+    ("business_rules_simples", quality.business_rules_simples, quality.BUSINESS_RULES_SIMPLES_SQL),
     ("regime_flags", analytics.regime_flags, analytics.REGIME_FLAGS_SQL),
     ("regime_situation", analytics.regime_situation, analytics.REGIME_SITUATION_SQL),
     ("openings_by_month_state", analytics.openings_by_month_state, analytics.OPENINGS_BY_MONTH_STATE_SQL),
