@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+EDGES_PER_FILE = 250_000
+
+
 def ownership_edges(socio: DataFrame) -> DataFrame:
     """(cnpj_basico, dono) for company partners with a 14-digit id; NULL roots skipped."""
     owner = F.substring(F.col("cnpj_cpf_socio"), 1, 8).try_cast("bigint")
@@ -60,7 +63,8 @@ def connected_groups(edges: DataFrame, src: str = "cnpj_basico", dst: str = "don
     nodes = e.select(F.col("u").alias("n")).unionByName(e.select(F.col("v").alias("n"))).distinct()
     last, now = None, _digest(e)
     while now != last:
-        e = _checkpoint(_small_star(_large_star(e)))
+        # Few edges go to few files; every later shuffle then has few map outputs.
+        e = _checkpoint(_small_star(_large_star(e)).coalesce(1 + now[0] // EDGES_PER_FILE))
         last, now = now, _digest(e)
     # At the fixed point every non-minimal node points straight at its component's minimum.
     parent = e.groupBy("u").agg(F.min("v").alias("grupo"))
