@@ -76,8 +76,11 @@ def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.
         yield part, np.array([0, len(part)]), at
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
-    """(doc_id, start, stop) in bytes of texts (doc_id, text) where strings of `length` bytes occur more than once."""
+def repeated_spans(texts: DataFrame, skipped: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+    """(doc_id, start, stop) in bytes of texts (doc_id, text) where strings of `length` bytes occur more than once.
+
+    Texts whose doc_id is in `skipped` take no part.
+    """
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +91,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
 
     def context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The bytes on both sides of each repeated anchor that its strings reach."""
-        for batch in text_slices(batches, most=PART):
+        for batch in text_slices((b.filter(b.column("places").is_valid()) for b in batches), most=PART):
             places = batch.column("places")
             wanted = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy())) << 40 | places.flatten().to_numpy()
             for data, offsets, at in _parts(batch, length):
@@ -137,11 +140,12 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, gram: int = GRAM) ->
         lasts = np.append(firsts[1:], len(owner))[: len(firsts)] - 1
         yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(owner[firsts])).combine_chunks(), pa.array(start[firsts]), pa.array(start[lasts] + length)], ["doc_id", "start", "stop"])
 
-    anchors = texts.mapInArrow(find, f"doc_id {kind}, anchor long, place long")
+    anchors = texts.mapInArrow(find, f"doc_id {kind}, anchor long, place long").join(skipped, "doc_id", "left_anti")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor").checkpoint()
     places = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     schema = f"doc_id {kind}, anchor long, first long, reach long, sides binary"
-    contexts = texts.join(places, "doc_id").mapInArrow(context, schema)
+    # A left join, as in the caller, so that both read one shuffle of the texts.
+    contexts = texts.join(places, "doc_id", "left").mapInArrow(context, schema)
     pa_schema = pa.schema([("doc_id", pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()), ("anchor", pa.int64()), ("first", pa.int64()), ("reach", pa.int64()), ("sides", pa.binary())])
     return contexts.repartition("anchor").mapInArrow(compare, f"doc_id {kind}, start long, stop long")
 
@@ -156,9 +160,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     digests = texts.filter(F.octet_length("text") >= length).select("doc_id", F.unhex(F.md5("text")).alias("digest")).checkpoint()
     groups = digests.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter("n > 1")
     copied = digests.join(groups, "digest").select("doc_id", F.lit(True).alias("copied"), (F.col("doc_id") != F.col("first")).alias("later")).checkpoint()
-    distinct = texts.join(copied.filter("later").select("doc_id"), "doc_id", "left_anti")
-    cuts = repeated_spans(distinct, length, gram).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
-    marks = cuts.join(copied.select("doc_id", "copied"), "doc_id", "full").checkpoint()
+    cuts = repeated_spans(texts, copied.filter("later").select("doc_id"), length, gram).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+    marks = cuts.join(copied.select("doc_id", "copied"), "doc_id", "full")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
