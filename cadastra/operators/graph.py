@@ -35,10 +35,10 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """One edge out for each edge in; repeats are left to the small star."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
-        .distinct()
+    return both.where(F.col("v") > F.col("u")).join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -60,16 +60,18 @@ def connected_groups(edges: DataFrame, src: str = "cnpj_basico", dst: str = "don
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
     e = _checkpoint(e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    nodes = e.select(F.col("u").alias("n")).unionByName(e.select(F.col("v").alias("n"))).distinct()
     last, now = None, _digest(e)
+    # As many tasks as the edges need: a shuffle writes files for each task before it, however few its rows.
+    tasks = 1 + now[0] // EDGES_PER_FILE
+    e = e.coalesce(tasks)
+    nodes = e.select(F.col("u").alias("n")).unionByName(e.select(F.col("v").alias("n"))).distinct()
     while now != last:
-        # Few edges go to few files; every later shuffle then has few map outputs.
-        e = _checkpoint(_small_star(_large_star(e)).coalesce(1 + now[0] // EDGES_PER_FILE))
+        e = _checkpoint(_small_star(_large_star(e).coalesce(tasks)).coalesce(tasks))
         last, now = now, _digest(e)
     # At the fixed point every non-minimal node points straight at its component's minimum.
     parent = e.groupBy("u").agg(F.min("v").alias("grupo"))
     labelled = nodes.join(parent, nodes["n"] == parent["u"], "left").select(
-        F.col("n").alias("cnpj_basico"), F.coalesce(F.col("grupo"), F.col("n")).alias("grupo"))
+        F.col("n").alias("cnpj_basico"), F.coalesce(F.col("grupo"), F.col("n")).alias("grupo")).coalesce(tasks)
     sizes = labelled.groupBy("grupo").agg(F.count(F.lit(1)).alias("tamanho"))
     return labelled.join(sizes, "grupo").select("cnpj_basico", "grupo", "tamanho")
 
