@@ -1,8 +1,9 @@
 """The monthly refresh: landing archives -> cleaned entities -> output gate -> panel -> catalog.
 
-Every stage writes its own dataset and Spark's commit protocol marks it with
-`_SUCCESS`; a rerun skips every stage whose output is complete (unless
-`force`), so a stopped run resumes from the first unfinished stage. Stages
+Every stage writes its own dataset and then notes the snapshot it holds in
+`_estado/<stage>`. A rerun skips the stages that already hold the snapshot asked
+for (unless `force`), so a stopped run resumes from the first unfinished stage and
+a new month is processed in full. Stages
 exchange data only through written tables, which keeps each job's lineage
 short and makes an executor loss cost at most one stage's tasks.
 """
@@ -60,24 +61,45 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
         F.concat(F.lit(prefix + "/"), rel).alias("caminho"), "tamanho", "modificado", "fim")
 
 
-def _complete(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any storage that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def held_snapshot(spark: SparkSession, output_root: str, stage: str) -> str | None:
+    """The snapshot that a stage's output holds; none if it never finished or is being replaced."""
+    note = os.path.join(output_root, "_estado", stage)
+    if not path_exists(spark, os.path.join(note, "_SUCCESS")):
+        return None
+    return spark.read.schema("snapshot string").json(note).first()["snapshot"]
+
+
+def note_snapshot(spark: SparkSession, output_root: str, stage: str, snapshot: str | None) -> None:
+    row = spark.createDataFrame([(stage, snapshot)], "etapa string, snapshot string")
+    row.coalesce(1).write.mode("overwrite").json(os.path.join(output_root, "_estado", stage))
 
 
 def run_monthly_refresh(spark: SparkSession, landing_root: str, output_root: str, lookups_root: str,
                         snapshot: str | None = None, force: bool = False, database: str = "cadastro") -> DataFrame:
-    """Run (or resume) the monthly refresh; returns one status row per stage."""
+    """Run (or resume) the refresh of one snapshot, by default the latest landed; returns one status row per stage."""
     status: list[tuple[str, str, int | None]] = []
     staging = os.path.join(output_root, "_staging")
-    pending = [e for e in ENTITIES if force or not _complete(os.path.join(output_root, e))]
+    listing = list_files(spark, landing_root, "landing")
+    if snapshot is None:
+        snapshot = files.select_inputs(listing).agg(F.max("snapshot")).first()[0]
+    if snapshot is None:
+        raise ValueError(f"no archives under {landing_root}")
+    pending = [e for e in ENTITIES if force or held_snapshot(spark, output_root, e) != snapshot]
     status += [(e, "ja_concluida", None) for e in ENTITIES if e not in pending]
     if pending:
-        listing = list_files(spark, landing_root, "landing")
+        note_snapshot(spark, output_root, "painel", None)
         chosen = files.select_inputs(listing, snapshot=snapshot, entities=pending)
         archives = chosen.join(listing.select("caminho", F.col("modificado").alias("recebido")), "caminho") \
             .select(F.regexp_replace("caminho", "^landing/", "").alias("caminho"), "snapshot", "entidade", "recebido")
         manifest = stage_archives(spark, archives, landing_root, staging)
         for entity in pending:
+            note_snapshot(spark, output_root, entity, None)
             lines = read_staged(spark, manifest, staging, entity)
             _, rows = write_entity(clean_entity(lines, entity), output_root, entity)
             status.append((entity, "limpa", rows))
@@ -85,6 +107,7 @@ def run_monthly_refresh(spark: SparkSession, landing_root: str, output_root: str
                 companies = spark.read.parquet(os.path.join(output_root, "empresa"))
                 _, n = write_entity(private_companies(companies), output_root, "empresa_privada", allow_empty=True)
                 status.append(("empresa_privada", "limpa", n))
+            note_snapshot(spark, output_root, entity, snapshot)
 
     gate = files.audit_outputs(spark, list_files(spark, output_root, "saida"), ENTITIES)
     incomplete = [r["entidade"] for r in gate.where(~F.col("completa")).collect()]
@@ -94,8 +117,8 @@ def run_monthly_refresh(spark: SparkSession, landing_root: str, output_root: str
 
     panel_path = os.path.join(output_root, "painel")
     lookups = {t: spark.read.parquet(os.path.join(lookups_root, f"{t}.parquet")) for t in LOOKUP_TABLES
-               if os.path.exists(os.path.join(lookups_root, f"{t}.parquet"))}
-    if force or not _complete(panel_path):
+               if path_exists(spark, os.path.join(lookups_root, f"{t}.parquet"))}
+    if held_snapshot(spark, output_root, "painel") != snapshot:
         panel = build_panel(
             spark.read.parquet(os.path.join(output_root, "estabelecimento")),
             spark.read.parquet(os.path.join(output_root, "simples")),
@@ -103,11 +126,12 @@ def run_monthly_refresh(spark: SparkSession, landing_root: str, output_root: str
             lookups.get("motivo"), lookups.get("natureza_juridica"), lookups.get("municipio"),
         )
         status.append(("painel", "construido", write_panel(panel, panel_path)))
+        note_snapshot(spark, output_root, "painel", snapshot)
     else:
         status.append(("painel", "ja_concluida", None))
 
     tables = {e: os.path.join(output_root, e) for e in ENTITIES}
-    if _complete(os.path.join(output_root, "empresa_privada")):
+    if path_exists(spark, os.path.join(output_root, "empresa_privada", "_SUCCESS")):
         tables["empresa_privada"] = os.path.join(output_root, "empresa_privada")
     tables["painel"] = panel_path
     tables.update({t: os.path.join(lookups_root, f"{t}.parquet") for t in lookups})

@@ -10,6 +10,7 @@ archive is reported in the manifest and does not stop the others.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -36,6 +37,11 @@ MANIFEST_SCHEMA = T.StructType([
 _CHUNK = 8 << 20
 
 
+def staged_name(archive: str, member_no: int) -> str:
+    """A file name for one archive member: unique, and plain ASCII whatever the archive and member are called."""
+    return f"{hashlib.sha256(archive.encode()).hexdigest()[:32]}-{member_no}.csv"
+
+
 def _stage_partition(staging: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -50,8 +56,8 @@ def _stage_partition(staging: str):
                         members = [m for m in zf.infolist() if not m.is_dir()]
                         if not members:
                             raise zipfile.BadZipFile("archive has no members")
-                        for m in members:
-                            dest = os.path.join(folder, f"{base['arquivo']}__{os.path.basename(m.filename)}")
+                        for i, m in enumerate(members):
+                            dest = os.path.join(folder, staged_name(row.caminho, i))
                             written = 0
                             with zf.open(m) as src, open(dest, "wb") as dst:
                                 while True:
@@ -119,12 +125,14 @@ def read_staged(spark: SparkSession, manifest: DataFrame, staging: str, entity:
                 encoding: str = "UTF-8") -> DataFrame:
     """Raw lines of one entity's staged members, with the file columns of their archive.
 
-    The manifest has one row per archive member, so it is broadcast (after a
-    size check) and joined on the member's path.
+    Only the snapshots of the manifest are read. Lines find their archive by the
+    staged file's name, which holds no character that a path would encode.
     """
-    lines = read_raw(spark, os.path.join(staging, entity, "*", "*"), entity, sep, encoding)
-    members = manifest.where((F.col("entidade") == entity) & F.col("destino").isNotNull()).select(
-        F.col("destino").alias("_destino"), *FILE_COLUMNS)
-    local = F.regexp_replace(F.col("_arquivo_fonte"), r"^file:(//)?", "")
-    joined = lines.join(members, local == members["_destino"])
+    members = manifest.where((F.col("entidade") == entity) & F.col("destino").isNotNull())
+    snapshots = [r["snapshot"] for r in members.select("snapshot").distinct().collect()]
+    if not snapshots:
+        raise ValueError(f"{entity}: no readable archive was staged")
+    lines = read_raw(spark, [os.path.join(staging, entity, s) for s in sorted(snapshots)], entity, sep, encoding)
+    members = members.select(F.substring_index("destino", "/", -1).alias("_destino"), *FILE_COLUMNS)
+    joined = lines.join(members, F.substring_index("_arquivo_fonte", "/", -1) == members["_destino"])
     return joined.select(*LAYOUTS[entity], *FILE_COLUMNS)
