@@ -45,16 +45,20 @@ def publish_tables(spark: SparkSession, tables: dict[str, str], database: str =
     """Create or replace one external Parquet table per name; a failure does not stop the rest.
 
     Unreadable parts are skipped by the reader (`ignoreCorruptFiles`), so a
-    truncated file never hides the rest of a table. Returns one status row per table.
+    truncated file never hides the rest of a table. A new table is made in full under
+    a name of its own before it takes the place of the earlier one, which stays if that
+    fails. Returns one status row per table.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     status = []
     for name, path in sorted(tables.items()):
-        full = f"{database}.{name}"
+        full, new = f"{database}.{name}", f"{database}.{name}__novo"
         try:
-            spark.read.parquet(path)  # fails before an earlier table is dropped
+            spark.read.parquet(path)  # createTable alone accepts a missing folder
+            spark.sql(f"DROP TABLE IF EXISTS {new}")  # left by a stopped run
+            spark.catalog.createTable(new, path=path, source="parquet", ignoreCorruptFiles="true")
             spark.sql(f"DROP TABLE IF EXISTS {full}")
-            spark.catalog.createTable(full, path=path, source="parquet", ignoreCorruptFiles="true")
+            spark.sql(f"ALTER TABLE {new} RENAME TO {full}")
             status.append((name, path, True, None))
         except Exception as exc:  # keep publishing the other tables
             log.warning("table %s not published: %s", full, exc)
