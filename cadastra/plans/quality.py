@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cadastra.plans.entities import CLEAN_SIMPLES_SQL, cleaned
 from cadastra.sources.tables import read_table, snapshot_lines
 from cadastra.specs import STATE_NUMBERS
 
+log = logging.getLogger(__name__)
+
 
 def _latest_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
     return snapshot_lines(read_table(spark, root, entity), None)
@@ -63,7 +67,12 @@ def repair_estabelecimento(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_validated_empresa(spark: SparkSession, root: str, remove_invalid: bool = True,
                             attempt_correction: bool = True) -> DataFrame:
-    out = quality.clean_validated_empresa(cleaned(spark, root, "empresa"), remove_invalid, attempt_correction)
+    """Validated companies; the log tells how many rows were valid, corrected and invalid, dropped ones included."""
+    companies = cleaned(spark, root, "empresa")
+    every = quality.clean_validated_empresa(companies, False, attempt_correction)
+    counts = {r["outcome"]: r["count"] for r in every.groupBy("outcome").count().collect()}
+    log.info("companies: %s", ", ".join(f"{counts.get(o, 0)} {o}" for o in ("valid", "corrected", "invalid")))
+    out = quality.clean_validated_empresa(companies, remove_invalid, attempt_correction)
     return out.select("cnpj_basico", "razao_social", "capital_social", "porte_empresa", "outcome")
 
 
