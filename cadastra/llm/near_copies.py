@@ -7,9 +7,9 @@ the time by which all registers are hit. Registers are grouped into bands; texts
 whole band are compared exactly, and linked from a Jaccard similarity of their shingle sets on.
 
 Exact copies are grouped by digest first. In each bucket of equal bands every member is compared
-with one leader, so a bucket of n copies costs n comparisons, not n squared. Buckets that still hold
-unlinked members go through further rounds: small ones compare all pairs of different groups,
-large ones every member with a leader of another group, until a round finds nothing new.
+with one leader, so a bucket of n copies costs n comparisons, not n squared. Members of buckets that
+still hold several groups are then compared wherever two texts of different groups share one of their
+rarest shingles early enough, as all texts of the required similarity do. So no pair is missed.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from cadastra.operators.graph import connected_groups
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
-SMALL_BUCKET = 12
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -136,20 +135,47 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(read, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles binary")
 
 
-def _candidates(cells: DataFrame, round_no: int) -> DataFrame:
-    """Pairs to compare in one round, from (band, doc_id, class_id) of buckets that hold more than one class."""
-    order = F.struct(F.xxhash64("doc_id", F.lit(round_no)), "doc_id", "class_id") if round_no else F.struct("doc_id", "class_id")
-    leader = F.min(order)
-    buckets = cells.groupBy("band").agg(F.count("*").alias("n"), leader.alias("first"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).filter("low < high")
-    buckets = buckets.select("band", "n", F.col("first.doc_id").alias("leader"), F.col("first.class_id").alias("leads")).checkpoint()
-    held = cells.join(buckets, "band")
-    pairs = held.filter(F.col("class_id") != F.col("leads")).select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-    if round_no == 1:
-        small = held.filter(F.col("n") <= SMALL_BUCKET).select("band", "doc_id", "class_id")
-        other = small.select("band", F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"))
-        crossing = small.join(other, "band").filter((F.col("doc_id") < F.col("other")) & (F.col("class_id") != F.col("other_class")))
-        pairs = pairs.unionByName(crossing.select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
-    return pairs.distinct()
+def _open_buckets(cells: DataFrame) -> DataFrame:
+    """The buckets of (band, doc_id, class_id) that hold more than one class, each with its smallest member as leader."""
+    buckets = cells.groupBy("band").agg(F.min("doc_id").alias("leader"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    return buckets.filter("low < high").select("band", "leader").checkpoint()
+
+
+def rare_shingle_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of members of different classes that may reach the similarity; none that does is left out.
+
+    Of n shingles, texts this similar share at least similarity * n. So in any one order of all shingles they share one
+    among the first n - similarity * n + 1 of each. The rarest come first, which keeps the pairs few.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "shingles"):
+            sizes = np.array([len(v.as_buffer()) // 8 for v in batch.column("shingles")], np.int64)
+            rows = np.repeat(np.arange(batch.num_rows), sizes)
+            shingle = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), "<i8")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(sizes[rows]), pa.array(shingle)], ["doc_id", "size", "shingle"])
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    each = sets.join(members, "doc_id", "left_semi").mapInArrow(spread, f"doc_id {kind}, size long, shingle long")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").checkpoint()
+    lists = each.join(shared, "shingle").groupBy("doc_id", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    # Shingles that only one text has come first; `left` counts a shingle and those after it in the text's order.
+    lists = lists.withColumn("left", F.size("common")).filter(F.col("left") >= F.col("size") * similarity - 1e-6)
+    keys = lists.join(members, "doc_id").select("doc_id", "class_id", "size", "left", F.posexplode("common.shingle").alias("at", "shingle")).withColumn("left", F.col("left") - F.col("at"))
+    keys = keys.drop("at").filter(F.col("left") >= F.col("size") * similarity - 1e-6).checkpoint()
+    other = keys.select("shingle", F.col("doc_id").alias("b"), F.col("class_id").alias("other_class"), F.col("size").alias("other_size"), F.col("left").alias("other_left"))
+    # The first shingle that two texts share leaves room for all that they must share.
+    near = F.least("left", "other_left") >= (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = keys.join(other, "shingle").filter((F.col("doc_id") < F.col("b")) & (F.col("class_id") != F.col("other_class")) & near)
+    return pairs.select(F.col("doc_id").alias("a"), "b").distinct()
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_groups(links, "a", "b").select(F.col("cnpj_basico").alias("doc_id"), F.col("grupo").alias("group_id")).checkpoint()
+
+
+def _with_classes(cells: DataFrame, groups: DataFrame) -> DataFrame:
+    return cells.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("group_id", "doc_id").alias("class_id")).checkpoint()
 
 
 def near_copy_classes(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,31 +189,18 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, similarity: float = S
     sketches = sketch_documents(texts, words, bands, rows).checkpoint()
     copies = sketches.filter("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first")).select("digest", "first.*")
     cells = copies.select(F.explode("bands").alias("band"), "doc_id")
-    shared = cells.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band").checkpoint()
-    cells = cells.join(shared, "band").withColumn("class_id", F.col("doc_id")).checkpoint()
-    needed = cells.select("doc_id").distinct()
-    sets = shingle_sets(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words).checkpoint()
-    links = tried = groups = None
-    current, round_no = cells, 0
-    while True:
-        pairs = _candidates(current, round_no)
-        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = verified(pairs, sets, similarity).checkpoint()
-        round_no += 1
-        if found.isEmpty():
-            if round_no > 1:
-                break
-            continue
-        links = found if links is None else links.unionByName(found)
-        groups = connected_groups(links, "a", "b").select(F.col("cnpj_basico").alias("doc_id"), F.col("grupo").alias("group_id")).checkpoint()
-        current = cells.drop("class_id").join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("group_id", "doc_id").alias("class_id"))
+    buckets = _open_buckets(cells.withColumn("class_id", F.col("doc_id")))
+    cells = cells.join(buckets, "band").checkpoint()
+    sets = shingle_sets(texts.join(cells.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), words).checkpoint()
+    pairs = cells.filter("leader < doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+    links = verified(pairs, sets, similarity).checkpoint()
+    classes = _with_classes(cells.select("band", "doc_id"), _groups(links))
+    unlinked = classes.join(_open_buckets(classes), "band").select("doc_id", "class_id").distinct().checkpoint()
+    more = verified(rare_shingle_pairs(unlinked, sets, similarity), sets, similarity)
+    groups = _groups(links.unionByName(more).checkpoint())
     firsts = copies.select("digest", F.col("doc_id").alias("exact_copy_of"))
     result = sketches.select("doc_id", "digest").join(firsts, "digest", "left").withColumn("exact_copy_of", F.coalesce("exact_copy_of", "doc_id"))
-    if groups is not None:
-        result = result.join(groups.withColumnRenamed("doc_id", "exact_copy_of"), "exact_copy_of", "left")
-    else:
-        result = result.withColumn("group_id", F.col("exact_copy_of"))
+    result = result.join(groups.withColumnRenamed("doc_id", "exact_copy_of"), "exact_copy_of", "left")
     return result.select("doc_id", F.coalesce("group_id", "exact_copy_of").alias("class_id"), "exact_copy_of")
 
 

@@ -80,6 +80,21 @@ def test_near_copies_equal_brute_force(spark):
                 assert classes[i] != classes[j]
 
 
+def test_rare_shingles_miss_no_pair_of_one_large_group(spark):
+    rng, base, texts = random.Random(6), prose(12, 150).split(), []
+    for _ in range(120):
+        words = list(base)
+        for _ in range(rng.randrange(7)):
+            words[rng.randrange(150)] = f"changed{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for t in texts for w in [re.findall(r"\w+", t)]]
+    want = {(j, i) for i in range(120) for j in range(i) if i % 9 != j % 9 and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shingled = near_copies.shingle_sets(docs, 5)
+    pairs = near_copies.rare_shingle_pairs(docs.selectExpr("doc_id", "doc_id % 9 AS class_id"), shingled, 0.8)
+    assert {(r.a, r.b) for r in near_copies.verified(pairs, shingled, 0.8).collect()} == want and 500 < len(want) < 7000
+
+
 def test_near_copies_of_odd_rows(docs):
     got = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(docs).collect()}
     assert got[3] == got[4] == got[5] == 3
