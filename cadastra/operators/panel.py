@@ -1,12 +1,10 @@
 """The panel: one labelled row per establishment that has a company.
 
-Plan shape. The two per-root tables (companies, tax regime) are joined first;
-the establishment table is then joined once to that company side. Every big
-join is keyed on `cnpj_basico` and shares one hash partitioning, so the plan has
-exactly three shuffles (one per input) and a single sort-merge join against the
-largest table, which adaptive execution can split when one root is hot. The
-fixed-size lookups are broadcast after their size is checked and joined after
-the shuffle, so their text columns never travel through it.
+Plan shape. The two per-root tables (companies, tax regime) are joined first and
+stored; the largest table, establishments, is then joined once to that company
+side. Both inputs of this join have a shuffle of their own, so adaptive execution
+splits a root that holds many establishments. The fixed-size lookups are joined
+after the shuffle, so their text columns never travel through it.
 
 Row semantics: establishments join every company row of their root (none:
 dropped) and every regime row (none: regime columns NULL); repeats multiply.
@@ -22,6 +20,7 @@ from pyspark.sql import functions as F
 from cadastra.functions.text import label
 from cadastra.operators.cleanse import registration_type
 from cadastra.operators.lookups import join_lookup
+from cadastra.session import stored
 from cadastra.specs import (
     FALLBACK_NATURE_LABELS,
     FALLBACK_REASON_LABELS,
@@ -60,7 +59,7 @@ def join_panel(est: DataFrame, simples: DataFrame, empresa: DataFrame,
         .where(F.col("cnpj_basico").isNotNull())
     emp_p = empresa.select("cnpj_basico", "natureza_juridica", "porte_empresa") \
         .where(F.col("cnpj_basico").isNotNull())
-    company_side = emp_p.join(sim_p, "cnpj_basico", "left")
+    company_side = stored(emp_p.join(sim_p, "cnpj_basico", "left"), "empresas-regime")
     joined = est_p.join(company_side, "cnpj_basico", "inner")
     if municipio is not None:
         mun = municipio.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: ANSI-safe parsing uses try_* functions, AQE re-plans
 # joins at run time (skewed roots are split by the skew-join rule), and times are UTC.
@@ -59,6 +59,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table to the shared folder and read it again.
+
+    A join with it then shuffles it on its own, which lets adaptive execution split a hot key of the
+    other side. It can't where this side is itself the result of a join or aggregate on that key.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers (like `--py-files`).
 

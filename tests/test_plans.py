@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cadastra.operators import quality as quality_ops
 from cadastra.operators.learn import train_size_model
+from cadastra.operators.panel import build_panel
 from cadastra.operators.spec import EntitySpec, apply_spec
 from cadastra.plans import analytics, entities, panel, quality
 from cadastra.sources.sinks import EmptyInputError, write_entity
@@ -69,3 +70,28 @@ def test_size_model_takes_many_legal_natures(spark):
     rows = spark.range(600).select(F.col("id").alias("cnpj_basico"), F.element_at(F.array(F.lit(1), F.lit(3), F.lit(5)), (F.col("id") % 3 + 1).cast("int")).alias("porte_empresa"),
                                    F.lit(1.0).alias("log_capital"), F.lit(0.0).alias("sem_capital"), (F.col("id") % 200).cast("string").alias("natureza"), F.lit("1").alias("divisao"))
     assert train_size_model(rows).transform(rows).count() == 600
+
+
+def test_a_root_with_most_establishments_is_split(spark):
+    """Adaptive execution reads one hot root in several tasks; limits are lowered to the size of the test."""
+    lowered = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.shuffle.partitions": "16",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k"}
+    before = {k: spark.conf.get(k, None) for k in lowered}
+    root = F.when(F.col("id") % 4 > 0, F.lit(7)).otherwise(F.col("id") % 500)
+    est = spark.range(0, 60_000, 1, 8).select(
+        root.alias("cnpj_basico"), F.lit(1).alias("matriz_filial"), F.lit(2).alias("codigo_situacao"), F.lit(0).alias("codigo_motivo"),
+        F.lit("20200101").alias("data_situacao_cadastral"), F.col("id").cast("string").alias("data_inicio_atividades"),
+        F.lit(1).alias("codigo_cnae"), F.lit(1).alias("codigo_municipio"))
+    companies = spark.range(500).select(F.col("id").alias("cnpj_basico"), F.lit(2062).alias("natureza_juridica"), F.lit(1).alias("porte_empresa"))
+    regime = spark.range(500).select(F.col("id").alias("cnpj_basico"), *[F.lit("S").alias(c) for c in (
+        "opcao_simples", "data_opcao_simples", "data_exclusao_simples", "opcao_mei", "data_opcao_mei", "data_exclusao_mei")])
+    try:
+        for k, v in lowered.items():
+            spark.conf.set(k, v)
+        joined = build_panel(est, regime, companies)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in plan_of(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
