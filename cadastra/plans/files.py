@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cadastra.sources import files
 from cadastra.sources.tables import read_table
-from cadastra.specs import ENTITIES
+from cadastra.specs import ENTITIES, LOOKUP_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -66,9 +66,21 @@ def publish_tables(spark: SparkSession, tables: dict[str, str], database: str =
     return spark.createDataFrame(status, "tabela string, caminho string, publicada boolean, erro string")
 
 
-def publish_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Publishing plan from the output listing: one row per candidate table."""
-    return catalog_candidates(spark, root).select("tabela", F.col("arquivos_validos").cast("bigint"), "publicada")
+def publish_catalog(spark: SparkSession, root: str, output_root: str | None = None,
+                    database: str = "cadastro") -> DataFrame:
+    """Publish every dataset and lookup of the output listing that has a readable file.
+
+    The listing names files under `saida/`; `output_root` is that folder's place. `publicada` tells whether the
+    catalog table was made. Without `output_root` nothing is made, and it tells which tables would be.
+    """
+    listed = catalog_candidates(spark, root).select("tabela", F.col("arquivos_validos").cast("bigint"), "publicada")
+    if output_root is None:
+        return listed
+    lookups = {name: f"{output_root}/base/{name}.parquet" for name in LOOKUP_TABLES}
+    names = [r["tabela"] for r in listed.where("publicada").select("tabela").collect()]
+    made = publish_tables(spark, {n: lookups.get(n, f"{output_root}/{n}") for n in names}, database)
+    return listed.drop("publicada").join(made.select("tabela", "publicada"), "tabela", "left") \
+        .select("tabela", "arquivos_validos", F.coalesce("publicada", F.lit(False)).alias("publicada"))
 
 
 # ------------------------------------------------------------------ reference SQL

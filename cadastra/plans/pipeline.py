@@ -23,9 +23,8 @@ from cadastra.plans.files import publish_tables
 from cadastra.sources import files
 from cadastra.sources.archives import read_staged, stage_archives
 from cadastra.sources.sinks import write_entity, write_panel
-from cadastra.specs import ENTITIES
+from cadastra.specs import ENTITIES, LOOKUP_TABLES
 
-LOOKUP_TABLES = ("cnae", "motivo", "municipio", "natureza_juridica", "qualificacao_socios")
 
 _TAIL_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("fim", T.BinaryType())])
 
