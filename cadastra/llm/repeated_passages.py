@@ -1,7 +1,8 @@
 """Remove passages that occur elsewhere already: every run of several sentences is hashed and joined over all documents.
 
-From each sentence on, the shortest run counts that has two or more sentences and at least 20 words,
-or at least 50 words. Case, punctuation and white space make no difference. The first occurrence of
+A run counts that has two or more sentences and at least 20 words, or at least 50 words. From each
+sentence on, and up to each sentence, the shortest such run is hashed; together these cover every
+sentence of a longer repeated passage, its short last ones too. Case, punctuation and white space make no difference. The first occurrence of
 a run, by document id and place, stays; every sentence that another occurrence covers is removed.
 """
 
@@ -50,18 +51,20 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     if not len(first):
         return (np.zeros(0, np.int64),) * 4
     stops = np.append(first[1:], len(hashes))
-    last_of_text = np.searchsorted(owner, owner, "right") - 1
+    first_of_text, last_of_text = np.searchsorted(owner, owner), np.searchsorted(owner, owner, "right") - 1
     at = np.arange(len(first))
     end = np.minimum(np.maximum(np.searchsorted(stops, first + LEAST_WORDS), at + 1), np.searchsorted(stops, first + ALONE_WORDS))
-    ok = end <= last_of_text
-    at, end = at[ok], end[ok]
+    begin = np.maximum(np.minimum(np.searchsorted(first, stops - LEAST_WORDS, "right") - 1, at - 1), np.searchsorted(first, stops - ALONE_WORDS, "right") - 1)
+    # A run that is the shortest from both sides counts once, or it would seem to be repeated.
+    ahead, back = end <= last_of_text, (begin >= first_of_text) & (end[begin] != at)
+    at, end = np.concatenate([at[ahead], begin[back]]), np.concatenate([end[ahead], at[back]])
     up = np.full(len(hashes), _ODD, np.uint64)
     up[0] = 1
     down = np.full(len(hashes), pow(_ODD, -1, 1 << 64), np.uint64)
     down[0] = 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * np.multiply.accumulate(up))])
     run = mixed((sums[stops[end]] - sums[first[at]]) * np.multiply.accumulate(down)[first[at]] + (stops[end] - first[at]).astype(np.uint64))
-    return owner[at], at - np.searchsorted(owner, owner[at]), end - at + 1, run.view(np.int64)
+    return owner[at], at - first_of_text[at], end - at + 1, run.view(np.int64)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

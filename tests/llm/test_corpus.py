@@ -129,6 +129,16 @@ def test_repeated_passages_stay_once(spark):
     assert passage not in got[2].text and got[2].text == rows[1][1].replace(passage + "\n", "")
 
 
+def test_short_last_sentences_of_repeated_passages_go_too(spark):
+    rng = random.Random(13)
+    passage = " ".join(" ".join(rng.choice(WORDS) for _ in range(n)) + "." for n in (20, 15, 12, 9, 6))
+    rows = [(1, f"{prose(14, 60)}.\n{passage}\n{prose(15, 60)}"), (2, f"{prose(16, 60)}.\n{passage}\n{prose(17, 60)}"), (3, passage), (4, f"{passage}\n{prose(18, 60)}")]
+    got = {r.doc_id: r for r in repeated_passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text == rows[0][1] and got[1].n_removed == 0
+    assert got[2].text == rows[1][1].replace(passage + "\n", "") and got[4].text == prose(18, 60)
+    assert got[3].text == "" and got[3].n_removed == got[3].n_sentences == 5
+
+
 def test_repeated_strings_equal_brute_force(docs):
     texts, size = {i: t.encode() for i, t in texts_of(docs).items()}, 400
     starts: dict[bytes, int] = {}
