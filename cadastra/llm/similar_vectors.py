@@ -1,10 +1,8 @@
-"""Links between near-equal embeddings of one label, found by NN-descent.
+"""Links between near-equal embeddings of one label, found by comparing all of them.
 
-Every vector keeps a list of its nearest known neighbours. Lists start from random cells and improve
-by comparing the neighbours of each vector with one another. Vectors linked so far form components.
-Where lists are saturated, that is full of links, they cannot name all of them, so they are enlarged
-to the whole component, compared in blocks. An audit then compares a sample of vectors with all
-others; while too few of their links are known, more random cells and rounds follow.
+Each label's distinct vectors are dealt into blocks, and every pair of blocks is one matrix product,
+so no link is missed. Links are counted where they are found and never listed: a task returns one row
+a vector, however large a group of near copies is. The work grows with the square of a label's size.
 """
 
 from __future__ import annotations
@@ -18,8 +16,7 @@ from pyspark.sql import functions as F
 
 from cadastra.operators.graph import connected_groups
 
-COSINE, NEIGHBOURS, CELL, BLOCK, AUDITED = 0.93, 10, 256, 512, 256
-EDGES = "src long, dst long, cosine double"
+COSINE, BLOCK_BYTES, ROWS = 0.93, 1 << 23, 256
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -43,112 +40,41 @@ def usable_vectors(rows: DataFrame, id_col: str, vector_col: str, label_col: str
     return kept.select(F.col(id_col).cast("long").alias("vec_id"), F.concat_ws("/", F.size(v), F.col(label_col).cast("string")).alias("kind"), v.alias("vector")).mapInArrow(read, "vec_id long, kind string, vector binary")
 
 
-def _best(edges: DataFrame, k: int) -> DataFrame:
-    """The k nearest known neighbours of each vector."""
-    lists = edges.groupBy("src").agg(F.slice(F.sort_array(F.collect_set(F.struct("cosine", "dst")), asc=False), 1, k).alias("near"))
-    return lists.select("src", F.inline("near")).select("src", "dst", "cosine")
+def _links(vectors: DataFrame, cosine: float) -> DataFrame:
+    """(vec_id, links, near) from (vec_id, kind, vector, copies): each pair of blocks of a kind is compared by one task.
 
-
-def cell_neighbours(vectors: DataFrame, seed: int, k: int) -> DataFrame:
-    """Nearest neighbours inside random cells: the sides of some random planes, as many as the label's size asks for.
-
-    Cells that are still too large are dealt out by a hash into parts.
+    `links` counts what the task found, copies included. `near` is a vector of the same component, one for
+    all that the task connects, so that these rows are enough to find the components.
     """
-    sizes = vectors.groupBy("kind").agg(F.ceil(F.log2(F.count("*") / CELL + 1)).cast("int").alias("planes"))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = np.zeros(batch.num_rows, np.int64)
-            lengths = np.array([len(v) for v in batch.column("vector").to_pylist()])
-            for n in np.unique(lengths):
-                own = np.flatnonzero(lengths == n)
-                part = batch.take(pa.array(own))
-                sides = _unit(part.column("vector")) @ np.random.default_rng(seed).normal(size=(n // 8, 40)) > 0
-                used = np.arange(40)[None, :] < part.column("planes").to_numpy()[:, None]
-                cells[own] = (sides & used) @ (1 << np.arange(40))
-            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("kind"), batch.column("vector"), pa.array(cells)], ["vec_id", "kind", "vector", "cell"])
-
-    placed = vectors.join(sizes, "kind").mapInArrow(place, "vec_id long, kind string, vector binary, cell long")
-    parts = placed.groupBy("kind", "cell").agg(F.ceil(F.count("*") / (4 * CELL)).alias("parts"))
-    dealt = placed.join(parts, ["kind", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.col("parts")))
-
-    def nearest(own: pa.Table) -> pa.Table:
-        x, ids = _unit(own.column("vector")), own.column("vec_id").to_numpy()
-        cosines = x @ x.T
-        np.fill_diagonal(cosines, -2)
-        top = np.argsort(-cosines, axis=1)[:, : min(k, len(x) - 1)]
-        return pa.table({"src": np.repeat(ids, top.shape[1]), "dst": ids[top].ravel(), "cosine": np.take_along_axis(cosines, top, 1).ravel()})
-
-    return dealt.select("kind", "cell", "part", "vec_id", "vector").groupBy("kind", "cell", "part").applyInArrow(nearest, EDGES)
-
-
-def neighbours_of_neighbours(edges: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Compare the listed neighbours of each vector, and itself, with one another; return pairs that improve a list."""
-    worst = edges.groupBy("src").agg(F.min("cosine").alias("worst")).withColumnRenamed("src", "vec_id")
-    known = vectors.join(worst, "vec_id").select("vec_id", "vector", "worst")
-    members = edges.select("src", F.col("dst").alias("vec_id")).unionByName(edges.select("src", F.col("src").alias("vec_id")).distinct())
-    groups = members.join(known, "vec_id").groupBy("src").agg(F.collect_list(F.struct("vec_id", "vector", "worst")).alias("near"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
-            near = batch.column("near")
-            counts, all_near = np.diff(near.offsets.to_numpy()), near.flatten()
-            ids, worst = all_near.field("vec_id").to_numpy(), all_near.field("worst").to_numpy()
-            firsts, found = np.concatenate([[0], np.cumsum(counts)]), []
-            data = all_near.field("vector")
-            for a, b in zip(firsts[:-1], firsts[1:], strict=True):
-                x = _unit(data.slice(a, b - a))
-                cosines = x @ x.T
-                np.fill_diagonal(cosines, -2)
-                i, j = np.nonzero(cosines > worst[a:b, None])
-                found.append((ids[a + i], ids[a + j], cosines[i, j]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["src", "dst", "cosine"])
-
-    return groups.select("near").mapInArrow(compare, EDGES).distinct()
-
-
-def _links_inside(members: DataFrame, cosine: float) -> DataFrame:
-    """vec_id and its number of links, from (component, vec_id, vector, copies): all blocks of a component in pairs."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    sizes = vectors.groupBy("kind").agg(F.ceil(F.sum(F.octet_length("vector")) / BLOCK_BYTES).cast("int").alias("blocks"))
+    placed = vectors.join(sizes, "kind").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     sent = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    sent = sent.select("component", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "vec_id", "vector", "copies")
-
-    def count(own: pa.Table) -> pa.Table:
-        x, ids, copies = _unit(own.column("vector")), own.column("vec_id").to_numpy(), own.column("copies").to_numpy()
-        side = own.column("own").to_numpy()
-        linked = (x @ x.T >= cosine) & ((side[:, None] != side[None, :]) | (own.column("a")[0].as_py() == own.column("b")[0].as_py()))
-        np.fill_diagonal(linked, False)
-        return pa.table({"vec_id": ids, "links": linked @ copies})
-
-    return sent.groupBy("component", "a", "b").applyInArrow(count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
-
-
-def _missed(vectors: DataFrame, components: DataFrame, cosine: float, seed: int) -> tuple[int, int]:
-    """Links of a sample of vectors with all others: those between different components, and all."""
-    labelled = vectors.join(components, "vec_id", "left").select("vec_id", "kind", "vector", F.coalesce("component", "vec_id").alias("component"))
-    asked = labelled.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(AUDITED).toArrow()
-    if not asked.num_rows:
-        return 0, 0
-    ids, kinds, of = asked.column("vec_id").to_numpy(), np.array(asked.column("kind").to_pylist()), asked.column("component").to_numpy()
-    queries = {k: _unit(asked.filter(pa.array(kinds == k)).column("vector")) for k in set(kinds.tolist())}
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        missed = total = 0
-        for batch in batches:
-            own = np.array(batch.column("kind").to_pylist())
-            for k, q in queries.items():
-                if (own == k).any():
-                    part = batch.filter(pa.array(own == k))
-                    links = (_unit(part.column("vector")) @ q.T >= cosine) & (part.column("vec_id").to_numpy()[:, None] != ids[kinds == k][None, :])
-                    total += int(links.sum())
-                    missed += int((links & (part.column("component").to_numpy()[:, None] != of[kinds == k][None, :])).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([missed]), pa.array([total])], ["missed", "total"])
-
-    return tuple(x or 0 for x in labelled.mapInArrow(compare, "missed long, total long").agg(F.sum("missed"), F.sum("total")).first())
-
-
-def linked_vectors(rows: DataFrame, cosine: float = COSINE, neighbours: int = NEIGHBOURS, recall: float = 0.99, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+    sent = sent.select("kind", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "vec_id", "vector", "copies")
+
+    def compare(own: pa.Table) -> pa.Table:
+        x, ids, copies, side = _unit(own.column("vector")), *(own.column(c).to_numpy() for c in ("vec_id", "copies", "own"))
+        a, b = own.column("a")[0].as_py(), own.column("b")[0].as_py()
+        rows, others = np.flatnonzero(side == a), np.flatnonzero(side == b)
+        across, links, root = x[others].T, np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for part in (rows[i : i + ROWS] for i in range(0, len(rows), ROWS)):
+            linked = (x[part] @ across >= cosine) & (part[:, None] != others[None, :])
+            part, linked = part[linked.any(axis=1)], linked[linked.any(axis=1)]
+            links[part] += linked @ copies[others]
+            if a != b:
+                links[others] += copies[part] @ linked
+            while (apart := linked & (root[part][:, None] != root[others][None, :])).any():
+                one, two = root[part], root[others[apart.argmax(axis=1)]]
+                one, two = one[apart.any(axis=1)], two[apart.any(axis=1)]
+                np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
+                while (root[root] != root).any():
+                    root = root[root]
+        some = np.flatnonzero(links)
+        return pa.table({"vec_id": ids[some], "links": links[some], "near": ids[root[some]]})
+
+    return sent.groupBy("kind", "a", "b").applyInArrow(compare, "vec_id long, links long, near long")
+
+
+def linked_vectors(rows: DataFrame, cosine: float = COSINE, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row per vector: vec_id, n_links, component_id (smallest id reachable by links).
 
     Vectors that are null, zero or hold null or non-finite values, and those without a label, have no links.
@@ -156,23 +82,9 @@ def linked_vectors(rows: DataFrame, cosine: float = COSINE, neighbours: int = NE
     """
     usable = usable_vectors(rows, id_col, vector_col, label_col).checkpoint()
     firsts = usable.groupBy("kind", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")).checkpoint()
-    vectors = firsts.select(F.col("first").alias("vec_id"), "kind", "vector").checkpoint()
-    edges, seed = None, 0
-    while True:
-        for _ in range(3):
-            seed += 1
-            more = cell_neighbours(vectors, seed, neighbours)
-            edges = more if edges is None else edges.unionByName(more)
-        edges = _best(edges, neighbours).checkpoint()
-        for _ in range(2):
-            edges = _best(edges.unionByName(neighbours_of_neighbours(edges, vectors)), neighbours).checkpoint()
-        groups = connected_groups(edges.filter(F.col("cosine") >= cosine), "src", "dst")
-        components = groups.select(F.col("cnpj_basico").alias("vec_id"), F.col("grupo").alias("component")).checkpoint()
-        missed, total = _missed(vectors, components, cosine, seed)
-        if missed <= (1 - recall) * total:
-            break
-    members = components.join(firsts.withColumnRenamed("first", "vec_id"), "vec_id").select("component", "vec_id", "vector", "copies")
-    counted = components.join(_links_inside(members, cosine), "vec_id")
+    found = _links(firsts.withColumnRenamed("first", "vec_id"), cosine).checkpoint()
+    groups = connected_groups(found, "vec_id", "near").select(F.col("cnpj_basico").alias("vec_id"), F.col("grupo").alias("component"))
+    counted = found.groupBy("vec_id").agg(F.sum("links").alias("links")).join(groups, "vec_id")
     equal = usable.join(firsts, ["kind", "vector"]).select("vec_id", "first", "copies")
     known = equal.join(counted.withColumnRenamed("vec_id", "first"), "first", "left")
     known = known.select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id"))

@@ -176,6 +176,27 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(900, 904))
 
 
+def beside(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Random unit vectors at cosine 0.94 from the given ones."""
+    y = rng.normal(size=x.shape)
+    y -= (y * x).sum(-1, keepdims=True) * x
+    return 0.94 * x + (1 - 0.94**2) ** 0.5 * y / np.linalg.norm(y, axis=-1, keepdims=True)
+
+
+def linked_rows(spark, x: np.ndarray) -> list:
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    return similar_vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).orderBy("vec_id").collect()
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 23, 1 << 13])
+def test_links_between_two_groups_of_near_copies(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(similar_vectors, "BLOCK_BYTES", block_bytes)
+    rng = np.random.default_rng(8)
+    centre = np.eye(64)[0]
+    x = np.repeat([centre, beside(centre, rng)], 40, 0) + rng.normal(size=(80, 64)) * 0.002
+    assert [(r.n_links, r.component_id) for r in linked_rows(spark, x)] == [(79, 0)] * 80
+
+
 def test_main_text_of_a_page(spark):
     html = "<html><head><title>T</title></head><body><nav><ul><li><a href=/a>Menu one</a></li><li><a href=/b>Menu two</a></li></ul></nav><article><h1>A tale &amp; more</h1><p>First  part.\n Goes <b>on</b>.</p><p>Second part, a little longer than the first.</p></article><script>var x='<p>no</p>';</script><footer>&copy; somebody</footer></body></html>"
     got = {r.page_id: r for r in html_text.main_text(spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id long, html string")).collect()}
