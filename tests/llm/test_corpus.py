@@ -197,6 +197,14 @@ def test_links_between_two_groups_of_near_copies(spark, monkeypatch, block_bytes
     assert [(r.n_links, r.component_id) for r in linked_rows(spark, x)] == [(79, 0)] * 80
 
 
+def test_no_lone_pair_is_missed(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    got = linked_rows(spark, np.concatenate([x, beside(x[:1000], rng)]))
+    assert [(r.n_links, r.component_id) for r in got] == [(int(i % 4000 < 1000), i % 4000) for i in range(5000)]
+
+
 def test_main_text_of_a_page(spark):
     html = "<html><head><title>T</title></head><body><nav><ul><li><a href=/a>Menu one</a></li><li><a href=/b>Menu two</a></li></ul></nav><article><h1>A tale &amp; more</h1><p>First  part.\n Goes <b>on</b>.</p><p>Second part, a little longer than the first.</p></article><script>var x='<p>no</p>';</script><footer>&copy; somebody</footer></body></html>"
     got = {r.page_id: r for r in html_text.main_text(spark.createDataFrame([(1, html), (2, None), (3, "")], "page_id long, html string")).collect()}
