@@ -4,7 +4,7 @@ The patterns find e-mail addresses, IP addresses, payment cards and phone number
 words by their shape and that of their neighbours, and adds spans such as phone numbers without a
 country code. It is trained on a small labelled table and decoded by Viterbi, many word runs at a
 time. Only words with a digit or an @ can be part of a span, so each run of such words, with one
-word around it, is decoded on its own. Runs of over 64 words, as in tables of numbers, are decoded in parts.
+word around it, is decoded on its own, and as a whole however long it is.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ MARKED = re.compile(r"[0-9@]")
 SPACES = re.compile(r"\s")
 LABELS = ("O", *(f"{side}-{kind}" for kind in KINDS for side in "BI"))
 FEATURES = 1 << 13
+DECODED = 1 << 17
 
 #: Invented lines for training. {d} is a digit, {w} a short word; a marked part is [kind|text].
 LINES = (
@@ -72,18 +73,20 @@ def _shape(word: str) -> str:
     return re.sub(r"[.,;:!?\"']+$", "", exact)
 
 
-def word_features(words: list[str]) -> list[list[int]]:
+def word_features(words: list[str]) -> np.ndarray:
     """Hashed features of each word: its exact and its shortened shape, its count of digits, and its neighbours' shapes."""
     shapes = ["<", *map(_shape, words), ">"]
     short = [re.sub(r"9+", "9", s) for s in shapes]
     digits = [min(19, s.count("9")) for s in shapes]
-    return [
-        [crc32(f.encode()) % FEATURES for f in ("", f"s{shapes[i]}", f"c{short[i]}", f"n{digits[i]}", f"@{'@' in shapes[i]}", f"p{shapes[i - 1]}", f"f{shapes[i + 1]}", f"b{digits[i - 1]},{digits[i]}", f"a{digits[i]},{digits[i + 1]}")]
+    hashed = (
+        crc32(f.encode()) % FEATURES
         for i in range(1, len(words) + 1)
-    ]
+        for f in ("", f"s{shapes[i]}", f"c{short[i]}", f"n{digits[i]}", f"@{'@' in shapes[i]}", f"p{shapes[i - 1]}", f"f{shapes[i + 1]}", f"b{digits[i - 1]},{digits[i]}", f"a{digits[i]},{digits[i + 1]}")
+    )
+    return np.fromiter(hashed, np.int64, 9 * len(words)).reshape(-1, 9)
 
 
-def _padded(sequences: list[list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+def _padded(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(s) for s in sequences])
     features = np.zeros((len(sequences), lengths.max(), 9), np.int64)
     for i, s in enumerate(sequences):
@@ -143,22 +146,22 @@ def decode(field: tuple[np.ndarray, np.ndarray], sequences: list[list[str]]) ->
     if not sequences:
         return []
     features, lengths = _padded([word_features(s) for s in sequences])
-    scores = field[0][features].sum(axis=2)
+    scores = sum(field[0][features[:, :, k]] for k in range(features.shape[2]))
     for i, s in enumerate(sequences):
         scores[i, [k for k, w in enumerate(s) if not MARKED.search(w)], 1:] = -1e9
     begins = np.array([label[0] == "I" and (before == "O" or before[2:] != label[2:]) for before in LABELS for label in LABELS]).reshape(len(LABELS), -1)
     moves = field[1] - 1e9 * begins
-    best, back = scores[:, 0] - 1e9 * np.array([label[0] == "I" for label in LABELS]), []
+    best, back = scores[:, 0] - 1e9 * np.array([label[0] == "I" for label in LABELS]), np.zeros((features.shape[1], *scores[:, 0].shape), np.int8)
     for t in range(1, features.shape[1]):
         options = best[:, :, None] + moves
-        back.append(options.argmax(axis=1))
+        back[t] = options.argmax(axis=1)
         best = np.where((t < lengths)[:, None], options.max(axis=1) + scores[:, t], best)
     labels = np.zeros(features.shape[:2], np.int64)
     state = best.argmax(axis=1)
     for t in range(features.shape[1] - 1, -1, -1):
         labels[:, t] = state
         if t:
-            state = np.where(t < lengths, back[t - 1][np.arange(len(state)), state], state)
+            state = np.where(t < lengths, back[t, np.arange(len(state)), state], state)
     return [row[:n] for row, n in zip(labels, lengths, strict=True)]
 
 
@@ -224,10 +227,15 @@ def _plausible(kind: int, text: str) -> bool:
 def find_spans(texts: list[str], field: tuple[np.ndarray, np.ndarray]) -> list[tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]]:
     """For each text its pattern spans, and the spans that the field adds outside them."""
     found = [(pattern_spans(t), []) if MARKED.search(t) else ([], []) for t in texts]
-    runs = [(i, part) for i, t in enumerate(texts) if MARKED.search(t) for run in marked_runs(t) for part in (run[k : k + 64] for k in range(0, len(run), 64))]
+    runs = [(i, run) for i, t in enumerate(texts) if MARKED.search(t) for run in marked_runs(t)]
     runs.sort(key=lambda r: len(r[1]))
-    for at in range(0, len(runs), 2048):
-        batch = runs[at : at + 2048]
+    done = 0
+    while done < len(runs):
+        # Runs are padded to the longest of a batch, which is its last.
+        at, done = done, done + 1
+        while done < len(runs) and (done + 1 - at) * len(runs[done][1]) <= DECODED:
+            done += 1
+        batch = runs[at:done]
         for (i, run), labels in zip(batch, decode(field, [[texts[i][a:b] for a, b in run] for i, run in batch]), strict=True):
             k = 0
             while k < len(run):

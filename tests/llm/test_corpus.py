@@ -116,6 +116,14 @@ def test_patterns_and_added_spans():
     assert ("phone", "(555) 010-0142") in [(private_data.KINDS[k], text[a:b]) for k, a, b in more]
 
 
+def test_every_number_of_a_long_list_is_found():
+    numbers = [f"(555) 010-{i:04}" for i in range(100, 200)]  # invented numbers
+    text = f"call {' '.join(numbers)} today"
+    (base, more), (_, one) = private_data.find_spans([text, f"call {numbers[0]} today"], private_data.train_field())
+    assert len(one) == 1 and not base and [text[a:b] for _, a, b in more] == numbers
+    assert private_data.masked(text, more) == f"call {' '.join(['<phone>'] * 100)} today"
+
+
 def test_masking_keeps_columns_and_nulls(docs):
     hidden = private_data.mask_documents(docs)
     assert hidden.schema == docs.schema and hidden.filter("text is null").count() == 1
