@@ -4,19 +4,21 @@ Only the longest windows are counted: every word opens one of four words, padded
 piece of text ends. ROLLUP over the four columns then sums them into the counts of every shorter
 phrase, because each occurrence of a phrase opens exactly one window.
 
-A first pass over the texts counts pairs of words in a table of fixed size, where pairs may share a
-counter. A pair whose counter stays low cannot be frequent, nor can any phrase with it, so the second
-pass ends windows there. Counts of frequent phrases stay exact.
+Before that, words and pairs, and then runs of three and four words, are counted in tables of a fixed
+size, where several may share a counter. What stays low there cannot be frequent, nor can any phrase
+with it, so windows end before it. Counts of frequent phrases stay exact. On very large corpora most
+counters fill up, so that more windows are shuffled; the result stays the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ LEAST = 30
 TOP = 2000
 COVERED = 80
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
-# One counter per hashed pair: 2^26 bytes while a task counts, 8 MB as bits when sent to every executor.
+# Counters of hashed runs: 2^26 bytes while a task counts, 8 MB as bits when sent to every executor.
 COUNTER_BITS = 26
 _BLOCK_BITS = 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -89,9 +91,20 @@ def _language_seeds(langs: pa.Array) -> np.ndarray:
     return np.array([known[lang] for lang in langs.to_pylist()], np.uint64)
 
 
-def _pair_counters(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The counter of each word and the one after it."""
-    return (mixed((hashes[:-1] ^ seeds[:-1]) * _ODD + hashes[1:]) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+def _runs(hashes: np.ndarray, seeds: np.ndarray, follow: np.ndarray, tables: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of one to four words from every word on: their size, hashes, counters, and which may be frequent.
+
+    A run may be, if its shorter runs may, and if its bit is set in the table for its size, where there is one.
+    """
+    keys, may = mixed(hashes ^ seeds), np.ones(len(hashes), bool)
+    for size in range(1, LONGEST + 1):
+        if size > 1:
+            keys = mixed(keys * _ODD + np.roll(hashes, 1 - size))
+            may = may & np.roll(may, -1) & (follow >= size - 1)
+        counters = (keys >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+        if size in tables:
+            may = may & ((tables[size][counters >> 3] >> (7 - (counters & 7)).astype(np.uint8)) & 1).astype(bool)
+        yield size, keys, counters, may
 
 
 def _read_slices(batches: Iterator[pa.RecordBatch], reader: PhraseReader) -> Iterator[tuple]:
@@ -105,15 +118,17 @@ def _read_slices(batches: Iterator[pa.RecordBatch], reader: PhraseReader) -> Ite
                 yield part, langs, starts, ends, hashes, text + first, seeds[text + first], follow
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> bytes:
-    """One bit per counter: whether pairs of words that share it occur `least` times or more, all together."""
+def frequent_runs(texts: DataFrame, sizes: Sequence[int], least: int, shorter: dict[int, Broadcast]) -> dict[int, Broadcast]:
+    """A table for these sizes: one bit per counter, whether the runs that share it occur `least` times or more, all together."""
     enough, blocks = min(least, 255), 1 << (COUNTER_BITS - _BLOCK_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTER_BITS, np.uint8)
+        tables, counts = _opened(shorter), np.zeros(1 << COUNTER_BITS, np.uint8)
         for _, _, _, _, hashes, _, seeds, follow in _read_slices(batches, PhraseReader()):
-            found, n = np.unique(_pair_counters(hashes, seeds)[follow[:-1] > 0], return_counts=True)
-            counts[found] = np.minimum(counts[found] + n, enough)
+            for size, _, counters, may in _runs(hashes, seeds, follow, tables):
+                if size in sizes:
+                    found, n = np.unique(counters[may], return_counts=True)
+                    counts[found] = np.minimum(counts[found] + n, enough)
         yield from _blocks(np.arange(blocks), counts.reshape(blocks, -1))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +143,14 @@ def frequent_pairs(texts: DataFrame, least: int) -> bytes:
 
     dealt = texts.mapInArrow(count, "block int, counts binary").repartition("block")
     bits = bytearray((1 << COUNTER_BITS) // 8)
-    size = len(bits) // blocks
+    width = len(bits) // blocks
     for row in dealt.mapInArrow(add_up, "block int, counts binary").toLocalIterator():
-        bits[row["block"] * size : (row["block"] + 1) * size] = row["counts"]
-    return bytes(bits)
+        bits[row["block"] * width : (row["block"] + 1) * width] = row["counts"]
+    return dict.fromkeys(sizes, texts.sparkSession.sparkContext.broadcast(bytes(bits)))
+
+
+def _opened(tables: dict[int, Broadcast]) -> dict[int, np.ndarray]:
+    return {size: np.frombuffer(sent.value, np.uint8) for size, sent in tables.items()}
 
 
 def _blocks(numbers: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -151,20 +170,15 @@ def _word_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, there: n
     return pa.Array.from_buffers(pa.string(), len(starts), [valid, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(chars)])
 
 
-def longest_windows(texts: DataFrame, frequent: bytes) -> DataFrame:
-    """Windows lang, w1 to w4 and their number n, counted per slice of text. Each ends at the first pair that isn't frequent."""
-    sent = texts.sparkSession.sparkContext.broadcast(frequent)
+def longest_windows(texts: DataFrame, frequent: dict[int, Broadcast]) -> DataFrame:
+    """Windows lang, w1 to w4 and their number n, counted per slice of text. Each ends before the first run that can't be frequent."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, known = PhraseReader(), np.frombuffer(sent.value, np.uint8)
+        reader, tables = PhraseReader(), _opened(frequent)
         for data, langs, starts, ends, hashes, text, seeds, follow in _read_slices(batches, reader):
-            pair = np.append(_pair_counters(hashes, seeds), 0)
-            linked = (follow > 0) & ((known[pair >> 3] >> (7 - (pair & 7)).astype(np.uint8)) & 1).astype(bool)
-            size, going, key = np.ones(len(starts), np.int64), linked, mixed(hashes ^ seeds)
-            for k in range(1, LONGEST):
-                size += going
-                key = np.where(going, mixed(key * _ODD + np.roll(hashes, -k)), key)
-                going = going & np.roll(linked, -k)
+            size, key = np.zeros(len(starts), np.int64), seeds
+            for _, keys, _, may in _runs(hashes, seeds, follow, tables):
+                size, key = size + may, np.where(may, keys, key)
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             lowered = reader.lower[data]
             columns = []
@@ -221,7 +235,9 @@ def mined_phrases(docs: DataFrame, least: int = LEAST, top: int = TOP, text_col:
     ignored. An empty table, or one without frequent phrases, gives no rows.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = stored(phrase_counts(longest_windows(texts, frequent_pairs(texts, least)), least), "phrases")
+    short = frequent_runs(texts, (1, 2), least, {})
+    frequent = short | frequent_runs(texts, (3, 4), least, short)
+    counts = stored(phrase_counts(longest_windows(texts, frequent), least), "phrases")
     kept = without_covered(stored(scored_phrases(counts, least), "phrases"))
     words = counts.filter("size = 0").select("lang", F.col("f").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
