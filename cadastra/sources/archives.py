@@ -3,9 +3,11 @@
 ZIP is not splittable and a whole archive can exceed what one task should
 hold, so archives are never loaded through the driver or as one binary value.
 A table of archive paths is distributed over tasks; each task streams the
-members of its archives, chunk by chunk, into a shared staging folder, and the
-CSV reader then splits the staged members like any other text file. A corrupt
-archive is reported in the manifest and does not stop the others.
+members of its archives, chunk by chunk, into a staging folder, and the CSV
+reader then splits the staged members like any other text file. Landing and
+staging folders may be on any storage that `storage.opened` reaches. A corrupt
+archive is reported in the manifest, with none of its members, and does not
+stop the others.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadastra.sources.storage import full_uri, opened
 from cadastra.specs import FILE_COLUMNS, LAYOUTS
 
 MANIFEST_SCHEMA = T.StructType([
@@ -42,33 +46,40 @@ def staged_name(archive: str, member_no: int) -> str:
     return f"{hashlib.sha256(archive.encode()).hexdigest()[:32]}-{member_no}.csv"
 
 
-def _stage_partition(staging: str):
+# What a damaged, encrypted or missing archive raises.
+_BROKEN = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError)
+
+
+def _stage_members(archive: str, folder: str, name: str) -> list[tuple[str, str, int]]:
+    """Copy each member of an archive into `folder`; returns its name there, its file and its size."""
+    (source, path), (target, base) = opened(archive), opened(folder)
+    target.create_dir(base, recursive=True)
+    staged = []
+    with source.open_input_file(path) as raw, zipfile.ZipFile(raw) as zf:
+        members = [m for m in zf.infolist() if not m.is_dir()]
+        if not members:
+            raise zipfile.BadZipFile("archive has no members")
+        for i, m in enumerate(members):
+            file, written = staged_name(name, i), 0
+            with zf.open(m) as src, target.open_output_stream(f"{base}/{file}") as dst:
+                while chunk := src.read(_CHUNK):
+                    dst.write(chunk)
+                    written += len(chunk)
+            staged.append((m.filename, f"{folder}/{file}", written))
+    return staged
+
+
+def _stage_partition(landing_root: str, staging: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                base = dict(caminho=row.caminho, arquivo=os.path.basename(row.caminho), snapshot=row.snapshot,
-                            entidade=row.entidade, recebido=row.recebido)
-                folder = os.path.join(staging, row.entidade, row.snapshot)
+                base = (row.caminho, os.path.basename(row.caminho), row.snapshot, row.entidade, row.recebido)
                 try:
-                    os.makedirs(folder, exist_ok=True)
-                    with zipfile.ZipFile(row.absoluto) as zf:
-                        members = [m for m in zf.infolist() if not m.is_dir()]
-                        if not members:
-                            raise zipfile.BadZipFile("archive has no members")
-                        for i, m in enumerate(members):
-                            dest = os.path.join(folder, staged_name(row.caminho, i))
-                            written = 0
-                            with zf.open(m) as src, open(dest, "wb") as dst:
-                                while True:
-                                    chunk = src.read(_CHUNK)
-                                    if not chunk:
-                                        break
-                                    dst.write(chunk)
-                                    written += len(chunk)
-                            out.append({**base, "membro": m.filename, "destino": dest, "bytes": written, "erro": None})
-                except (zipfile.BadZipFile, OSError, EOFError, ValueError) as exc:
-                    out.append({**base, "membro": None, "destino": None, "bytes": 0, "erro": str(exc)[:500]})
+                    members = _stage_members(f"{landing_root}/{row.caminho}", f"{staging}/{row.entidade}/{row.snapshot}", row.caminho)
+                    out += [(*base, *m, None) for m in members]
+                except _BROKEN as exc:
+                    out.append((*base, None, None, 0, (str(exc) or type(exc).__name__)[:500]))
             yield pd.DataFrame(out, columns=[f.name for f in MANIFEST_SCHEMA.fields])
     return run
 
@@ -80,11 +91,9 @@ def stage_archives(spark: SparkSession, archives: DataFrame, landing_root: str,
     and `recebido` (landing time). One archive per task keeps big archives apart.
     """
     n = max(1, archives.count())
-    paths = archives.select(
-        "caminho", "snapshot", "entidade", "recebido",
-        F.concat(F.lit(landing_root.rstrip("/") + "/"), F.col("caminho")).alias("absoluto"),
-    ).repartition(n)
-    manifest = paths.mapInPandas(_stage_partition(staging), MANIFEST_SCHEMA)
+    paths = archives.select("caminho", "snapshot", "entidade", "recebido").repartition(n)
+    stage = _stage_partition(full_uri(spark, landing_root), full_uri(spark, staging))
+    manifest = paths.mapInPandas(stage, MANIFEST_SCHEMA)
     path = os.path.join(staging, "_manifesto")
     manifest.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cadastra.sources.storage import path_exists
 from cadastra.specs import MAX_ROWS_PER_FILE, PANEL_ROW_GROUP_ROWS
 
 
@@ -54,3 +57,38 @@ def export_csv(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite"
     df.write.mode(mode).option("header", True).option("sep", sep).option("encoding", "UTF-8").csv(path)
     return path
 
+
+# ------------------------------------------------------------------ versions
+
+_VERSIONS = "nome string, caminho string, conteudo string, linhas bigint, gravado timestamp"
+
+
+def new_version(root: str, name: str) -> str:
+    """A folder for the next version of a table. Nobody reads it before `switch_version`."""
+    return os.path.join(root, name, f"versao-{uuid.uuid4().hex[:12]}")
+
+
+def switch_version(spark: SparkSession, root: str, name: str, path: str, content: str, rows: int) -> None:
+    """Make a completely written version the current one. `content` says what it was made from.
+
+    The switch adds one small file, so readers see either the earlier version or the new one. Earlier
+    versions stay where they are.
+    """
+    row = spark.createDataFrame([(name, path, content, rows)], "nome string, caminho string, conteudo string, linhas bigint")
+    row.withColumn("gravado", F.current_timestamp()).coalesce(1).write.mode("append").parquet(os.path.join(root, "_versoes", name))
+
+
+def current_version(spark: SparkSession, root: str, name: str):
+    """The row (caminho, conteudo, linhas, gravado) of a table's current version, or None."""
+    noted = os.path.join(root, "_versoes", name)
+    if not path_exists(spark, noted):
+        return None
+    return spark.read.schema(_VERSIONS).parquet(noted).orderBy(F.desc("gravado")).first()
+
+
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a table."""
+    version = current_version(spark, root, name)
+    if version is None:
+        raise FileNotFoundError(f"{name}: no complete version under {root}")
+    return spark.read.parquet(version["caminho"])

@@ -7,28 +7,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadastra.sources.storage import path_exists
+
 # Hidden columns that keep the file order of raw lines.
 SOURCE_FILE = "_arquivo_fonte"
 LINE_INDEX = "_linha"
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """A table is either `<root>/<name>.parquet` or a folder `<root>/<name>/`."""
     single = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(single) or "://" in root:
-        return single
-    return os.path.join(root, name)
+    return single if path_exists(spark, single) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the registry root."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def read_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
     """Raw entity lines with their position in file order (file path, row index)."""
-    df = spark.read.parquet(table_path(root, entity))
-    return df.select(
+    return read_table(spark, root, entity).select(
         "*",
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.row_index").alias(LINE_INDEX),
