@@ -112,3 +112,38 @@ def chain_depth(edges: DataFrame, src: str = "cnpj_basico", dst: str = "dono") -
         F.col("profundidade").cast("int").alias("profundidade"),
         F.coalesce(F.col("em_ciclo"), F.lit(False)).alias("em_ciclo"),
     )
+
+
+def owners_above(edges: DataFrame, src: str = "cnpj_basico", dst: str = "dono") -> DataFrame:
+    """Every company above each company, at any depth: (cnpj_basico, acima, passos), with the fewest steps.
+
+    Each round doubles the distance covered: pairs exactly as far apart as the last round reached are
+    joined with all pairs found so far. A chain of a thousand owners takes ten rounds, and a pair is
+    met again only by another shortest way. A company is never above itself, so loops end.
+    """
+    pairs = edges.select(F.col(src).alias("cnpj_basico"), F.col(dst).alias("acima"), F.lit(1).alias("passos")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst))).distinct()
+    pairs, reach = _checkpoint(pairs), 1
+    while not (far := pairs.where(F.col("passos") == reach)).isEmpty():
+        onward = pairs.select(F.col("cnpj_basico").alias("acima"), F.col("acima").alias("_topo"), F.col("passos").alias("_mais"))
+        more = far.join(onward, "acima").where(F.col("_topo") != F.col("cnpj_basico")).select(
+            "cnpj_basico", F.col("_topo").alias("acima"), (F.col("passos") + F.col("_mais")).alias("passos"))
+        pairs = _checkpoint(pairs.unionByName(more).groupBy("cnpj_basico", "acima").agg(F.min("passos").alias("passos")))
+        reach *= 2
+    return pairs
+
+
+def final_owners(socio: DataFrame) -> DataFrame:
+    """The people and foreign partners behind each company, through any number of owning companies.
+
+    `niveis` is the fewest steps to an owner, 1 for the company's own partners. Partners are reduced
+    to distinct owners per company before they are joined, and both sides of that join are stored, so
+    that a holding above very many companies can be split over tasks.
+    """
+    own = socio.where(F.col("cnpj_basico").isNotNull() & F.col("identificador_socio").isin(2, 3) & F.col("nome_socio").isNotNull())
+    own = _checkpoint(own.select("cnpj_basico", "nome_socio", "cnpj_cpf_socio").distinct())
+    above = owners_above(ownership_edges(socio))
+    behind = above.join(own.withColumnRenamed("cnpj_basico", "acima"), "acima").select(
+        "cnpj_basico", "nome_socio", "cnpj_cpf_socio", (F.col("passos") + 1).alias("niveis"))
+    return own.withColumn("niveis", F.lit(1)).unionByName(behind).groupBy("cnpj_basico", "nome_socio", "cnpj_cpf_socio").agg(
+        F.min("niveis").alias("niveis"))

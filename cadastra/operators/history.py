@@ -8,7 +8,7 @@ repeated many times is reduced before the shuffle instead of sorted whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.sources.tables import line_order
@@ -104,3 +104,23 @@ def merge_snapshot(current: DataFrame | None, incoming: DataFrame, snapshot: str
     agg = both.groupBy("cnpj_completo").agg(
         F.max_by(vals, F.struct(F.col("ultimo_snapshot"), F.col("_prio"))).alias("_v"))
     return agg.select("cnpj_completo", *[F.col(f"_v.{c}").alias(c) for c in (*CURRENT_COLUMNS, "ultimo_snapshot")])
+
+
+def status_periods(est: DataFrame) -> DataFrame:
+    """Unbroken periods of equal status per establishment, from cleaned lines of every snapshot with their `snapshot`.
+
+    Of several lines in one snapshot the latest status change counts. A snapshot without the
+    establishment neither ends nor starts a period. Rows are dealt out by establishment once, and no
+    group is larger than its number of snapshots.
+    """
+    dealt = est.where(F.col("cnpj_completo").isNotNull()).select(
+        "cnpj_completo", "snapshot", "data_situacao_cadastral", "codigo_situacao").repartition("cnpj_completo")
+    monthly = dealt.groupBy("cnpj_completo", "snapshot").agg(
+        F.max(F.struct("data_situacao_cadastral", "codigo_situacao"))["codigo_situacao"].alias("codigo_situacao"))
+    by_month = Window.partitionBy("cnpj_completo").orderBy("snapshot")
+    changed = F.row_number().over(by_month).eqNullSafe(1) | ~F.col("codigo_situacao").eqNullSafe(F.lag("codigo_situacao").over(by_month))
+    runs = monthly.withColumn("_novo", changed.cast("int")).withColumn("_periodo", F.sum("_novo").over(by_month))
+    periods = runs.groupBy("cnpj_completo", "_periodo").agg(
+        F.first("codigo_situacao").alias("codigo_situacao"), F.min("snapshot").alias("desde"), F.max("snapshot").alias("ate"))
+    last = F.max("_periodo").over(Window.partitionBy("cnpj_completo"))
+    return periods.withColumn("atual", F.col("_periodo") == last).select("cnpj_completo", "codigo_situacao", "desde", "ate", "atual")

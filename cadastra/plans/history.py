@@ -71,8 +71,20 @@ def upsert_current_establishments(spark: SparkSession, root: str, table_path: st
     return spark.read.parquet(table_path)
 
 
+def establishment_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each establishment's registration status over all snapshots, one row per unbroken period."""
+    return history.status_periods(clean_estabelecimento(read_table(spark, root, "estabelecimento"), keep=("snapshot",)))
+
+
 # ------------------------------------------------------------------ reference SQL
 
+
+def _every_snapshot_sql() -> str:
+    from cadastra.plans.entities import CLEAN_ESTABELECIMENTO_SQL
+    latest = "(SELECT * FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento))"
+    return CLEAN_ESTABELECIMENTO_SQL.replace(latest, "estabelecimento").replace("SELECT\n  ", "SELECT\n  snapshot,\n  ", 1)
+
+
 LINES_PER_ARCHIVE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{e}' AS entidade, snapshot, arquivo, count(*) AS linhas,
   count(*) FILTER (WHERE {last} IS NULL) AS linhas_incompletas, min(recebido) AS primeiro_recebido
@@ -94,3 +106,15 @@ DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join([
     _dup_sql("estabelecimento", "cnpj_basico || cnpj_ordem || cnpj_dv"),
     _dup_sql("simples", "cnpj_basico"),
 ])
+
+ESTABLISHMENT_STATUS_HISTORY_SQL = f"""
+WITH m AS (SELECT cnpj_completo, snapshot, codigo_situacao FROM ({_every_snapshot_sql()}) WHERE cnpj_completo IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY cnpj_completo, snapshot
+             ORDER BY data_situacao_cadastral DESC NULLS LAST, codigo_situacao DESC NULLS LAST) = 1),
+c AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR codigo_situacao IS DISTINCT FROM lag(codigo_situacao) OVER w THEN 1 ELSE 0 END AS novo
+      FROM m WINDOW w AS (PARTITION BY cnpj_completo ORDER BY snapshot)),
+p AS (SELECT *, sum(novo) OVER (PARTITION BY cnpj_completo ORDER BY snapshot) AS periodo FROM c)
+SELECT cnpj_completo, any_value(codigo_situacao) AS codigo_situacao, min(snapshot) AS desde, max(snapshot) AS ate,
+       periodo = max(periodo) OVER (PARTITION BY cnpj_completo) AS atual
+FROM p GROUP BY cnpj_completo, periodo
+"""

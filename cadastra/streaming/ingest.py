@@ -42,7 +42,7 @@ def line_stream(spark: SparkSession, landing: str, entity: str, files_per_batch:
     )
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -63,7 +63,7 @@ def stream_clean(spark: SparkSession, landing: str, entity: str, out: str, check
         .outputMode("append")
     )
     if available_now:
-        return _run(writer.trigger(availableNow=True).start())
+        return run_to_end(writer.trigger(availableNow=True).start())
     return writer.start()
 
 
@@ -90,4 +90,4 @@ def stream_status_counts(spark: SparkSession, landing: str, out: str, checkpoint
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return run_to_end(query)

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from cadastra.session import build_session, ship_package
 
@@ -66,6 +67,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, Decimal):
         return round(float(v), 6)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -6,7 +6,7 @@ import pytest
 
 from cadastra.operators.cleanse import private_companies, state_subset
 from cadastra.operators.panel import format_panel_export
-from cadastra.plans import analytics, entities, files, history, network, panel, quality
+from cadastra.plans import analytics, companies, entities, files, history, network, panel, quality
 from conftest import duck_for, rows_of, sql_rows
 
 CASES = [
@@ -91,6 +91,10 @@ CASES = [
     ("compact_schema", analytics.compact_schema, analytics.COMPACT_SCHEMA_SQL),
     ("corporate_group_components", network.corporate_group_components, network.CORPORATE_GROUP_COMPONENTS_SQL),
     ("ownership_chain_depth", network.ownership_chain_depth, network.OWNERSHIP_CHAIN_DEPTH_SQL),
+    ("final_owners", network.final_owners, network.FINAL_OWNERS_SQL),
+    ("establishment_status_history", history.establishment_status_history, history.ESTABLISHMENT_STATUS_HISTORY_SQL),
+    ("company_dossier", companies.company_dossier, companies.COMPANY_DOSSIER_SQL),
+    ("survival_by_opening_year", companies.survival_by_opening_year, companies.SURVIVAL_BY_OPENING_YEAR_SQL),
 ]
 
 
