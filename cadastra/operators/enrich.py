@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions.ids import format_cep, format_cnpj, format_cpf
 from cadastra.functions.text import contains_any, strip_ws
+from cadastra.operators.lookups import join_lookup
 from cadastra.specs import STATE_CAPITALS
 
 # ----------------------------------------------------------------- activity
@@ -232,6 +233,31 @@ def enrich_partner_role(qualificacao: DataFrame) -> DataFrame:
     )
 
 
+# Words in a partner role that give its rank and abbreviation; the first match counts.
+ROLE_RANKS = {"Alto": ("presidente", "diretor", "superintendente"), "Médio": ("administrador", "gerente", "conselheiro"), "Proprietário": ("sócio", "socio")}
+ROLE_ABBREVIATIONS = {"PRES": ("presidente",), "DIR": ("diretor",), "ADM": ("administrador",), "CONS": ("conselheiro",), "SOC": ("sócio", "socio"), "PROC": ("procurador",)}
+DECIDING_ROLES = ("administrador", "diretor", "presidente", "gerente", "superintendente", "conselheiro")
+EXECUTIVE_ROLES = ("presidente", "diretor", "superintendente", "gerente")
+
+
+def _first_named(text: Column, words: dict[str, tuple[str, ...]], default: str) -> Column:
+    named = F.coalesce(*[F.when(contains_any(text, own), F.lit(name)) for name, own in words.items()], F.lit(default))
+    return F.when(text.isNotNull(), named)
+
+
+def partner_authority(socio: DataFrame, qualificacao: DataFrame) -> DataFrame:
+    """Each partner with the rank, abbreviation and power of their role; without a described role, NULL and false."""
+    roles = qualificacao.select(F.col("codigo").alias("_codigo"), F.lower("descricao").alias("_papel"))
+    low = F.col("_papel")
+    return join_lookup(socio, roles, "qualificacao_socio", "_codigo").select(
+        "cnpj_basico", "nome_socio", "qualificacao_socio",
+        _first_named(low, ROLE_RANKS, "Operacional").alias("nivel_hierarquico"),
+        _first_named(low, ROLE_ABBREVIATIONS, "OUT").alias("abreviacao"),
+        contains_any(low, DECIDING_ROLES).alias("poder_decisao"),
+        contains_any(low, EXECUTIVE_ROLES).alias("cargo_executivo"),
+    )
+
+
 # ------------------------------------------------------------ display / flags
 
 

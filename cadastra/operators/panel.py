@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadastra.functions.rules import first_failure
 from cadastra.functions.text import label
 from cadastra.operators.cleanse import registration_type
 from cadastra.operators.lookups import join_lookup
@@ -190,3 +191,42 @@ def format_panel_export(panel: DataFrame) -> DataFrame:
               "data_exclusao_mei"]
     rest = [c for c in panel.columns if c not in listed]
     return panel.select(*[changed.get(c, F.col(c)).alias(c) for c in listed], *rest)
+
+
+def _within(name: str, low: int, high: int) -> Column:
+    return F.when(F.col(name).between(low, high), F.col(name)).alias(name)
+
+
+def _regime_words(option: Column, exclusion: Column) -> Column:
+    left = F.coalesce(exclusion, F.lit("")) != ""
+    return (F.when(F.coalesce(option, F.lit("")).isin("", "N"), "Não optante").when((option == "S") & left, "Excluído")
+            .when(option == "S", "Ativo").otherwise("Indefinido"))
+
+
+def status_summary(joined: DataFrame) -> DataFrame:
+    """Each row of the unlabelled panel join in plain words. Codes out of range become NULL; flags are never NULL."""
+    def flag(cond: Column) -> Column:
+        return F.coalesce(cond, F.lit(False))
+
+    return joined.select(
+        _within("cnpj_basico", 10_000_000, 99_999_999),
+        F.when(F.col("matriz_filial") == 1, "Matriz").when(F.col("matriz_filial") == 2, "Filial").otherwise("Indefinido").alias("tipo_estabelecimento"),
+        flag(F.col("codigo_situacao") == 2).alias("estabelecimento_ativo"),
+        _regime_words(F.col("opcao_simples"), F.col("data_exclusao_simples")).alias("situacao_simples"),
+        _regime_words(F.col("opcao_mei"), F.col("data_exclusao_mei")).alias("situacao_mei"),
+        _within("natureza_juridica", 1, 9999),
+        _within("porte_empresa", 1, 5),
+        flag(F.col("porte_empresa") == 1).alias("is_microempresa"),
+        flag(F.col("porte_empresa") == 2).alias("is_pequena_empresa"),
+    )
+
+
+def business_rules(joined: DataFrame) -> DataFrame:
+    """First failing business rule of each row of the unlabelled panel join. Missing values skip all rules but the root's."""
+    rules = [
+        (F.col("cnpj_basico").isNull() | ~F.col("cnpj_basico").between(10_000_000, 99_999_999), "cnpj_basico"),
+        *[(~F.col(c).isin("", "S", "N"), c) for c in ("opcao_simples", "opcao_mei")],
+        (~F.col("natureza_juridica").between(1, 9999), "natureza_juridica"),
+        (~F.col("porte_empresa").between(1, 5), "porte_empresa"),
+    ]
+    return joined.select("cnpj_basico", first_failure(rules).alias("primeiro_erro"))

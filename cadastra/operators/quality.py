@@ -72,49 +72,68 @@ def validate_empresa(empresa: DataFrame, keep: tuple[str, ...] = ("cnpj_basico",
     return empresa.select(*keep, (F.size(errs) == 0).alias("valido"), errs.alias("erros"))
 
 
-def validate_socio(socio: DataFrame) -> DataFrame:
-    pid, rep = _col("cnpj_cpf_socio"), _col("representante_legal")
+def socio_errors(prefix: str = "") -> Column:
+    """Partner schema rules over the columns `<prefix><name>`."""
+    def c(name):
+        return F.col(prefix + name)
+
+    pid, rep = c("cnpj_cpf_socio"), c("representante_legal")
     checks = [
-        R.required(_col("cnpj_basico"), "cnpj_basico"),
+        R.required(c("cnpj_basico"), "cnpj_basico"),
         R.fail(~F.length(pid).isin(11, 14), "cnpj_cpf_socio", R.VALUE_ERROR),
     ]
     for name in ("nome_socio", "nome_representante"):
-        c = _col(name)
-        checks.append(R.fail(F.length(c) < 3, name, R.TOO_SHORT))
-        checks.append(R.fail(is_all_digits(c), name, R.VALUE_ERROR))
+        checks.append(R.fail(F.length(c(name)) < 3, name, R.TOO_SHORT))
+        checks.append(R.fail(is_all_digits(c(name)), name, R.VALUE_ERROR))
     checks.append(R.fail(~rep.rlike(r"^[0-9]{11}$") | one_repeated_char(rep), "representante_legal", R.VALUE_ERROR))
-    return _with_errors(socio, ["cnpj_basico"], checks)
+    return R.errors_array(checks)
 
 
-def validate_simples(simples: DataFrame) -> DataFrame:
-    checks = [R.required(_col("cnpj_basico"), "cnpj_basico")]
+def validate_socio(socio: DataFrame) -> DataFrame:
+    return socio.withColumn("erros", socio_errors()).select("cnpj_basico", (F.size("erros") == 0).alias("valido"), "erros")
+
+
+def simples_errors(prefix: str = "") -> Column:
+    """Tax-regime schema rules over the columns `<prefix><name>`."""
+    checks = [R.required(F.col(prefix + "cnpj_basico"), "cnpj_basico")]
     for opt in ("opcao_simples", "opcao_mei"):
-        checks.append(R.fail(~_col(opt).isin("S", "N"), opt, R.VALUE_ERROR))
-    return _with_errors(simples, ["cnpj_basico"], checks)
+        checks.append(R.fail(~F.col(prefix + opt).isin("S", "N"), opt, R.VALUE_ERROR))
+    return R.errors_array(checks)
 
 
-_TYPED_EST_FIELDS = ("matriz_filial", "situacao_cadastral", "motivo_situacao_cadastral",
-                     "cnae_fiscal_principal", "municipio")
+def validate_simples(simples: DataFrame) -> DataFrame:
+    return simples.withColumn("erros", simples_errors()).select("cnpj_basico", (F.size("erros") == 0).alias("valido"), "erros")
 
 
-def validate_estabelecimento_types(lines: DataFrame) -> DataFrame:
-    """Raw establishment lines: root present, integer fields parse (32-bit; 64-bit root)."""
-    def prep(c):
-        s = strip_field(_col(c))
-        return F.when(~s.isin("", "NULL", "null"), s)
+TYPED_EST_FIELDS = ("matriz_filial", "situacao_cadastral", "motivo_situacao_cadastral",
+                    "cnae_fiscal_principal", "municipio")
 
-    root = prep("cnpj_basico")
+
+def line_value(name: str) -> Column:
+    """A raw field as it is validated: stripped, NULL if it says that there is no value."""
+    s = strip_field(F.col(name))
+    return F.when(~s.isin("", "NULL", "null"), s)
+
+
+def line_type_errors(prefix: str = "") -> Column:
+    """Rules for raw establishment lines: root present, integer fields parse (32-bit; 64-bit root)."""
+    root = line_value(prefix + "cnpj_basico")
     integer = r"^[+-]?[0-9]+$"
     checks = [
         R.required(root, "cnpj_basico"),
         R.fail(root.isNotNull() & (~root.rlike(integer) | root.try_cast("bigint").isNull()),
                "cnpj_basico", R.INT_PARSING),
     ]
-    for f in _TYPED_EST_FIELDS:
-        v = prep(f)
+    for f in TYPED_EST_FIELDS:
+        v = line_value(prefix + f)
         checks.append(R.fail(v.isNotNull() & (~v.rlike(integer) | v.try_cast("int").isNull()), f, R.INT_PARSING))
-    errs = R.errors_array(checks)
-    return lines.select(root.alias("cnpj_basico_txt"), (F.size(errs) == 0).alias("valido"), errs.alias("erros"))
+    return R.errors_array(checks)
+
+
+def validate_estabelecimento_types(lines: DataFrame) -> DataFrame:
+    """Raw establishment lines with what is wrong with their types."""
+    errs = line_type_errors()
+    return lines.select(line_value("cnpj_basico").alias("cnpj_basico_txt"), (F.size(errs) == 0).alias("valido"), errs.alias("erros"))
 
 
 def validate_panel(joined: DataFrame) -> DataFrame:
@@ -262,8 +281,8 @@ def audit_identifiers(lines: DataFrame) -> DataFrame:
 _REPAIRED_FIELDS = ("cep", "cnpj_basico", "cnpj_dv", "cnpj_ordem", "nome_cidade_exterior", "nome_fantasia", "uf")
 
 
-def repair_estabelecimento_lines(lines: DataFrame) -> DataFrame:
-    """Canonical ids, postcode, state and names; `corrigidos` lists the changed fields."""
+def repaired_line_fields() -> dict[str, Column]:
+    """Canonical ids, postcode, state and names of a raw establishment line."""
     def s(c):
         return strip_field(_col(c))
 
@@ -274,7 +293,7 @@ def repair_estabelecimento_lines(lines: DataFrame) -> DataFrame:
         return F.when(c != "", c)
 
     root = padded("cnpj_basico", 8)
-    repaired = {
+    return {
         "cnpj_basico": empty_null(F.when(root != "00000000", root)),
         "cnpj_ordem": empty_null(padded("cnpj_ordem", 4)),
         "cnpj_dv": empty_null(padded("cnpj_dv", 2)),
@@ -283,8 +302,13 @@ def repair_estabelecimento_lines(lines: DataFrame) -> DataFrame:
         "nome_fantasia": empty_null(F.upper(s("nome_fantasia"))),
         "nome_cidade_exterior": empty_null(F.upper(s("nome_cidade_exterior"))),
     }
+
+
+def repair_estabelecimento_lines(lines: DataFrame) -> DataFrame:
+    """The repaired fields of each line; `corrigidos` lists the changed ones."""
+    repaired = repaired_line_fields()
     changed = F.array_compact(F.array(*[
-        F.when(~repaired[f].eqNullSafe(s(f)), F.lit(f)) for f in _REPAIRED_FIELDS
+        F.when(~repaired[f].eqNullSafe(strip_field(_col(f))), F.lit(f)) for f in _REPAIRED_FIELDS
     ]))
     order = ("cnpj_basico", "cnpj_ordem", "cnpj_dv", "cep", "uf", "nome_fantasia", "nome_cidade_exterior")
     return lines.select(*[repaired[c].alias(c) for c in order], F.array_sort(changed).alias("corrigidos"))

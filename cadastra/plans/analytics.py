@@ -96,6 +96,11 @@ def enrich_partner_role(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_partner_role(_table(spark, root, "qualificacao_socios"))
 
 
+def partner_authority(spark: SparkSession, root: str) -> DataFrame:
+    """Every partner with the rank, abbreviation and decision power of their role."""
+    return enrich.partner_authority(cleaned(spark, root, "socio"), read_table(spark, root, "qualificacao_socios"))
+
+
 def format_identifiers(spark: SparkSession, root: str) -> DataFrame:
     return enrich.format_identifiers(cleaned(spark, root, "estabelecimento"), cleaned(spark, root, "socio"))
 
@@ -736,3 +741,16 @@ SELECT m.uf, coalesce(r.categoria, 'Desconhecida') AS papel, s.faixa_etaria, cou
 FROM ({_cleaned_sql('socio')}) s LEFT JOIN m ON s.cnpj_basico = m.cnpj_basico
 LEFT JOIN ({ENRICH_PARTNER_ROLE_SQL}) r ON s.qualificacao_socio = r.codigo GROUP BY ALL
 """
+
+PARTNER_AUTHORITY_SQL = f"""
+WITH q AS (SELECT codigo, lower(descricao) AS l FROM qualificacao_socios)
+SELECT s.cnpj_basico, s.nome_socio, s.qualificacao_socio,
+  CASE WHEN regexp_matches(l, 'presidente|diretor|superintendente') THEN 'Alto' WHEN regexp_matches(l, 'administrador|gerente|conselheiro') THEN 'Médio'
+       WHEN regexp_matches(l, 's[óo]cio') THEN 'Proprietário' WHEN l IS NOT NULL THEN 'Operacional' END AS nivel_hierarquico,
+  CASE WHEN l LIKE '%presidente%' THEN 'PRES' WHEN l LIKE '%diretor%' THEN 'DIR' WHEN l LIKE '%administrador%' THEN 'ADM'
+       WHEN l LIKE '%conselheiro%' THEN 'CONS' WHEN regexp_matches(l, 's[óo]cio') THEN 'SOC' WHEN l LIKE '%procurador%' THEN 'PROC'
+       WHEN l IS NOT NULL THEN 'OUT' END AS abreviacao,
+  coalesce(regexp_matches(l, 'administrador|diretor|presidente|gerente|superintendente|conselheiro'), false) AS poder_decisao,
+  coalesce(regexp_matches(l, 'presidente|diretor|superintendente|gerente'), false) AS cargo_executivo
+FROM ({_cleaned_sql('socio')}) s LEFT JOIN q ON q.codigo = s.qualificacao_socio
+"""

@@ -106,6 +106,21 @@ def validate_panel_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_panel(joined)
 
 
+def _unlabelled(spark: SparkSession, root: str) -> DataFrame:
+    inputs = panel_inputs(spark, root)
+    return panel_ops.join_panel(inputs["est"], inputs["simples"], inputs["empresa"])
+
+
+def panel_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Every panel record in plain words: kind of establishment, activity, tax regime and size."""
+    return panel_ops.status_summary(_unlabelled(spark, root))
+
+
+def business_rules_painel(spark: SparkSession, root: str) -> DataFrame:
+    """First failing business rule of every panel record."""
+    return panel_ops.business_rules(_unlabelled(spark, root))
+
+
 def active_regime_counts(spark: SparkSession, root: str) -> DataFrame:
     """Panel rows by status label and Simples option."""
     return reports.count_by(panel_frame(spark, root), ["descricao_situacao", "opcao_simples"], "quantidade")
@@ -265,3 +280,35 @@ def _export_sql() -> str:
 
 
 EXPORT_PANEL_CSV_SQL = _export_sql()
+
+
+def _joined_sql() -> str:
+    from cadastra.plans import entities
+    return f"""SELECT e.cnpj_basico, e.matriz_filial, e.codigo_situacao, s.opcao_simples, s.data_exclusao_simples, s.opcao_mei, s.data_exclusao_mei,
+  c.natureza_juridica, c.porte_empresa
+FROM ({entities.CLEAN_ESTABELECIMENTO_SQL}) e JOIN ({entities.CLEAN_EMPRESA_SQL}) c ON c.cnpj_basico = e.cnpj_basico
+LEFT JOIN ({entities.CLEAN_SIMPLES_SQL}) s ON s.cnpj_basico = e.cnpj_basico"""
+
+
+_REGIME_WORDS = """CASE WHEN coalesce({o}, '') IN ('', 'N') THEN 'Não optante' WHEN {o} <> 'S' THEN 'Indefinido'
+  WHEN coalesce({x}, '') = '' THEN 'Ativo' ELSE 'Excluído' END"""
+
+PANEL_STATUS_SUMMARY_SQL = f"""
+SELECT CASE WHEN cnpj_basico BETWEEN 10000000 AND 99999999 THEN cnpj_basico END AS cnpj_basico,
+  CASE matriz_filial WHEN 1 THEN 'Matriz' WHEN 2 THEN 'Filial' ELSE 'Indefinido' END AS tipo_estabelecimento,
+  coalesce(codigo_situacao = 2, false) AS estabelecimento_ativo,
+  {_REGIME_WORDS.format(o="opcao_simples", x="data_exclusao_simples")} AS situacao_simples,
+  {_REGIME_WORDS.format(o="opcao_mei", x="data_exclusao_mei")} AS situacao_mei,
+  CASE WHEN natureza_juridica BETWEEN 1 AND 9999 THEN natureza_juridica END AS natureza_juridica,
+  CASE WHEN porte_empresa BETWEEN 1 AND 5 THEN porte_empresa END AS porte_empresa,
+  coalesce(porte_empresa = 1, false) AS is_microempresa, coalesce(porte_empresa = 2, false) AS is_pequena_empresa
+FROM ({_joined_sql()})
+"""
+
+BUSINESS_RULES_PAINEL_SQL = f"""
+SELECT cnpj_basico, CASE WHEN cnpj_basico IS NULL OR cnpj_basico NOT BETWEEN 10000000 AND 99999999 THEN 'cnpj_basico'
+  WHEN opcao_simples NOT IN ('', 'S', 'N') THEN 'opcao_simples' WHEN opcao_mei NOT IN ('', 'S', 'N') THEN 'opcao_mei'
+  WHEN natureza_juridica NOT BETWEEN 1 AND 9999 THEN 'natureza_juridica'
+  WHEN porte_empresa NOT BETWEEN 1 AND 5 THEN 'porte_empresa' END AS primeiro_erro
+FROM ({_joined_sql()})
+"""

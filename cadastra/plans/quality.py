@@ -12,6 +12,7 @@ from cadastra.functions.text import prep_field
 from cadastra.operators import quality, reports
 from cadastra.operators.cleanse import clean_estabelecimento
 from cadastra.plans.entities import CLEAN_SIMPLES_SQL, cleaned
+from cadastra.session import stored
 from cadastra.sources.tables import read_table, snapshot_lines
 from cadastra.specs import STATE_NUMBERS
 
@@ -68,12 +69,11 @@ def repair_estabelecimento(spark: SparkSession, root: str) -> DataFrame:
 def clean_validated_empresa(spark: SparkSession, root: str, remove_invalid: bool = True,
                             attempt_correction: bool = True) -> DataFrame:
     """Validated companies; the log tells how many rows were valid, corrected and invalid, dropped ones included."""
-    companies = cleaned(spark, root, "empresa")
-    every = quality.clean_validated_empresa(companies, False, attempt_correction)
-    counts = {r["outcome"]: r["count"] for r in every.groupBy("outcome").count().collect()}
+    judged = quality.clean_validated_empresa(cleaned(spark, root, "empresa"), False, attempt_correction)
+    judged = stored(judged.select("cnpj_basico", "razao_social", "capital_social", "porte_empresa", "outcome"), "validados")
+    counts = {r["outcome"]: r["count"] for r in judged.groupBy("outcome").count().collect()}
     log.info("companies: %s", ", ".join(f"{counts.get(o, 0)} {o}" for o in ("valid", "corrected", "invalid")))
-    out = quality.clean_validated_empresa(companies, remove_invalid, attempt_correction)
-    return out.select("cnpj_basico", "razao_social", "capital_social", "porte_empresa", "outcome")
+    return judged.where("outcome <> 'invalid'") if remove_invalid else judged
 
 
 def error_details(spark: SparkSession, root: str) -> DataFrame:
@@ -184,11 +184,13 @@ def _fail(cond: str, msg: str) -> str:
     return f"CASE WHEN coalesce({cond}, false) THEN '{msg}' END"
 
 
-VALIDATE_SIMPLES_SQL = f"""
-WITH v AS (SELECT cnpj_basico, {_errors_sql([
+SIMPLES_ERRORS_SQL = _errors_sql([
     _fail('cnpj_basico IS NULL', 'cnpj_basico:missing'),
     _fail("opcao_simples NOT IN ('S', 'N')", 'opcao_simples:value_error'),
-    _fail("opcao_mei NOT IN ('S', 'N')", 'opcao_mei:value_error')])} AS erros FROM ({_cleaned_sql('simples')}))
+    _fail("opcao_mei NOT IN ('S', 'N')", 'opcao_mei:value_error')])
+
+VALIDATE_SIMPLES_SQL = f"""
+WITH v AS (SELECT cnpj_basico, {SIMPLES_ERRORS_SQL} AS erros FROM ({_cleaned_sql('simples')}))
 SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
 """
 
@@ -217,8 +219,7 @@ v AS (SELECT cnpj_basico, CASE WHEN len(base) = 0 AND porte_empresa = 1 AND capi
 SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
 """
 
-VALIDATE_SOCIO_SQL = f"""
-WITH v AS (SELECT cnpj_basico, {_errors_sql([
+SOCIO_ERRORS_SQL = _errors_sql([
     _fail('cnpj_basico IS NULL', 'cnpj_basico:missing'),
     _fail('length(cnpj_cpf_socio) NOT IN (11, 14)', 'cnpj_cpf_socio:value_error'),
     _fail('length(nome_socio) < 3', 'nome_socio:string_too_short'),
@@ -227,7 +228,10 @@ WITH v AS (SELECT cnpj_basico, {_errors_sql([
     _fail("regexp_full_match(nome_representante, '[0-9]+')", 'nome_representante:value_error'),
     _fail("NOT regexp_full_match(representante_legal, '[0-9]{11}') "
           "OR replace(representante_legal, substr(representante_legal, 1, 1), '') = ''",
-          'representante_legal:value_error')])} AS erros FROM ({_cleaned_sql('socio')}))
+          'representante_legal:value_error')])
+
+VALIDATE_SOCIO_SQL = f"""
+WITH v AS (SELECT cnpj_basico, {SOCIO_ERRORS_SQL} AS erros FROM ({_cleaned_sql('socio')}))
 SELECT cnpj_basico, len(erros) = 0 AS valido, erros FROM v
 """
 
@@ -353,15 +357,18 @@ def _tok3(col: str) -> str:
     return f"(CASE WHEN {s} IN ('', 'NULL', 'null') THEN NULL ELSE {s} END)"
 
 
-VALIDATE_ESTABELECIMENTO_TYPES_SQL = f"""
-WITH l AS (SELECT {', '.join(f'{_tok3(c)} AS {c}' for c in ('cnpj_basico',) + _EST_INT_FIELDS)}
-           FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento)),
-v AS (SELECT cnpj_basico AS cnpj_basico_txt, {_errors_sql(
+EST_VALUES_SQL = ', '.join(f'{_tok3(c)} AS {c}' for c in ('cnpj_basico',) + _EST_INT_FIELDS)
+EST_ERRORS_SQL = _errors_sql(
     [_fail('cnpj_basico IS NULL', 'cnpj_basico:missing'),
      _fail("cnpj_basico IS NOT NULL AND (NOT regexp_full_match(cnpj_basico, '[+-]?[0-9]+') "
            "OR TRY_CAST(cnpj_basico AS BIGINT) IS NULL)", 'cnpj_basico:int_parsing')]
     + [_fail(f"{c} IS NOT NULL AND (NOT regexp_full_match({c}, '[+-]?[0-9]+') OR TRY_CAST({c} AS INTEGER) IS NULL)",
-             f'{c}:int_parsing') for c in _EST_INT_FIELDS])} AS erros FROM l)
+             f'{c}:int_parsing') for c in _EST_INT_FIELDS])
+
+VALIDATE_ESTABELECIMENTO_TYPES_SQL = f"""
+WITH l AS (SELECT {EST_VALUES_SQL}
+           FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento)),
+v AS (SELECT cnpj_basico AS cnpj_basico_txt, {EST_ERRORS_SQL} AS erros FROM l)
 SELECT cnpj_basico_txt, len(erros) = 0 AS valido, erros FROM v
 """
 

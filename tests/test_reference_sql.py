@@ -6,7 +6,7 @@ import pytest
 
 from cadastra.operators.cleanse import private_companies, state_subset
 from cadastra.operators.panel import format_panel_export
-from cadastra.plans import analytics, companies, entities, files, history, network, panel, quality
+from cadastra.plans import analytics, companies, entities, files, history, network, outcomes, panel, quality
 from conftest import duck_for, rows_of, sql_rows
 
 CASES = [
@@ -95,6 +95,13 @@ CASES = [
     ("establishment_status_history", history.establishment_status_history, history.ESTABLISHMENT_STATUS_HISTORY_SQL),
     ("company_dossier", companies.company_dossier, companies.COMPANY_DOSSIER_SQL),
     ("survival_by_opening_year", companies.survival_by_opening_year, companies.SURVIVAL_BY_OPENING_YEAR_SQL),
+    ("clean_validated_estabelecimento", outcomes.clean_validated_estabelecimento, outcomes.CLEAN_VALIDATED_ESTABELECIMENTO_SQL),
+    ("clean_validated_socio", outcomes.clean_validated_socio, outcomes.CLEAN_VALIDATED_SOCIO_SQL),
+    ("clean_validated_simples", outcomes.clean_validated_simples, outcomes.CLEAN_VALIDATED_SIMPLES_SQL),
+    ("validation_error_log", outcomes.validation_error_log, outcomes.VALIDATION_ERROR_LOG_SQL),
+    ("partner_authority", analytics.partner_authority, analytics.PARTNER_AUTHORITY_SQL),
+    ("panel_status_summary", panel.panel_status_summary, panel.PANEL_STATUS_SUMMARY_SQL),
+    ("business_rules_painel", panel.business_rules_painel, panel.BUSINESS_RULES_PAINEL_SQL),
 ]
 
 
