@@ -3,7 +3,8 @@
 All strings of `length` bytes hold length - GRAM + 1 shorter ones of GRAM bytes; the one with the
 smallest hash is the string's anchor. Equal strings have equal anchors at equal places, so only
 strings whose anchor occurs twice need a comparison. They are dealt out by anchor, and all strings
-around equal anchors are compared by a 64-bit hash of their bytes. Documents with the same text are
+around equal anchors are compared by a 64-bit hash of their bytes. A task reads its anchors in order and
+holds the bytes around one batch of them, or around one very common anchor. Documents with the same text are
 found first; all but one of them take no part in this, which keeps groups of copies small.
 """
 
@@ -12,15 +13,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.texts import keyed_texts, mixed, text_bytes, text_slices
 
 LENGTH, GRAM, PART = 400, 200, 1 << 22
+# Strings compared at once. Around a common anchor there are more; they are compared by their distance to it, in several goes.
+STRINGS = 1 << 21
 _ODD = 0xD1342543DE82EF95
 
 
@@ -76,6 +81,62 @@ def _parts(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.
         yield part, np.array([0, len(part)]), at
 
 
+def whole_anchors(batches: Iterator[pa.RecordBatch], least: int = 10_000) -> Iterator[pa.Table]:
+    """Rows sorted by anchor, in tables of `least` rows or more that never part an anchor."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        anchors = batch.column("anchor").to_numpy()
+        if held and sum(b.num_rows for b in held) >= least:
+            other = np.flatnonzero(anchors != held[-1].column("anchor")[-1].as_py())
+            if len(other):
+                yield pa.Table.from_batches([*held, batch.slice(0, other[0])])
+                held, batch = [], batch.slice(other[0])
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def repeated_at(rows: pa.Table, low: int, high: int, beside: int, length: int) -> pa.RecordBatch:
+    """(doc_id, start, stop) of strings that occur twice in these rows, of those `low` up to `high` bytes before their anchor.
+
+    `beside` is the number of a string's bytes that are not its anchor's.
+    """
+    keys, owners, starts = [], [], []
+    ends = np.cumsum(pc.binary_length(rows.column("sides")).to_numpy())
+    at = 0
+    while at < rows.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + (PART >> 2), "right")))
+        part = rows.slice(at, end - at).combine_chunks()
+        sides = part.column("sides").to_pylist()
+        lengths = np.array([len(x) for x in sides])
+        offsets = np.cumsum(lengths) - lengths
+        strings = string_hashes(np.frombuffer(b"".join(sides), np.uint8), beside)
+        reach = part.column("reach").to_numpy()
+        # String number k of a row stands reach - k bytes before the anchor.
+        first = np.maximum(reach - high + 1, 0)
+        counts = np.maximum(np.minimum(reach - low, lengths - beside) - first + 1, 0)
+        owner = np.repeat(np.arange(len(sides)), counts)
+        step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
+        anchor = part.column("anchor").to_numpy().view(np.uint64)[owner]
+        keys.append(mixed(strings[offsets[owner] + step] + mixed(anchor + (reach[owner] - step).astype(np.uint64))))
+        owners.append((owner + at).astype(np.int32))
+        starts.append(part.column("first").to_numpy()[owner] + step)
+        at = end
+    key, owner, start = np.concatenate(keys), np.concatenate(owners), np.concatenate(starts)
+    order = np.sort(key)
+    twice = order[1:][order[1:] == order[:-1]]
+    again = twice[np.minimum(np.searchsorted(twice, key), len(twice) - 1)] == key if len(twice) else np.zeros(len(key), bool)
+    owner, start = owner[again], start[again]
+    new = np.ones(len(owner), bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
+    firsts = np.flatnonzero(new)
+    lasts = np.append(firsts[1:], len(owner))[: len(firsts)] - 1
+    docs = rows.column("doc_id").take(pa.array(owner[firsts])).combine_chunks()
+    docs = docs.combine_chunks() if isinstance(docs, pa.ChunkedArray) else docs
+    return pa.RecordBatch.from_arrays([docs, pa.array(start[firsts]), pa.array(start[lasts] + length)], ["doc_id", "start", "stop"])
+
+
 def repeated_spans(texts: DataFrame, skipped: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """(doc_id, start, stop) in bytes of texts (doc_id, text) where strings of `length` bytes occur more than once.
 
@@ -106,39 +167,12 @@ def repeated_spans(texts: DataFrame, skipped: DataFrame, length: int = LENGTH, g
                 )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All strings of a partition's anchors at once: equal anchors, equal distance to them, equal bytes beside them."""
-        rows = pa.Table.from_batches(list(batches), pa_schema).combine_chunks()
-        if not rows.num_rows:
-            return
-        keys, owners, starts = [], [], []
-        at = 0
-        sizes = np.cumsum([len(x) for x in rows.column("sides").to_pylist()])
-        while at < rows.num_rows:
-            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + PART, "right")))
-            part = rows.slice(at, end - at).combine_chunks()
-            sides = part.column("sides").to_pylist()
-            lengths = np.array([len(x) for x in sides])
-            offsets = np.concatenate([[0], np.cumsum(lengths)])
-            strings = string_hashes(np.frombuffer(b"".join(sides), np.uint8), length - gram)
-            counts = lengths - (length - gram) + 1
-            owner = np.repeat(np.arange(len(sides)), counts)
-            step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-            distance = part.column("reach").to_numpy()[owner] - step
-            anchor = part.column("anchor").to_numpy().view(np.uint64)[owner]
-            keys.append(mixed(strings[offsets[owner] + step] + mixed(anchor + distance.astype(np.uint64))))
-            owners.append(owner + at)
-            starts.append(part.column("first").to_numpy()[owner] + step)
-            at = end
-        key, owner, start = np.concatenate(keys), np.concatenate(owners), np.concatenate(starts)
-        order = np.sort(key)
-        twice = order[1:][order[1:] == order[:-1]]
-        again = twice[np.minimum(np.searchsorted(twice, key), len(twice) - 1)] == key if len(twice) else np.zeros(len(key), bool)
-        owner, start = owner[again], start[again]
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (start[1:] != start[:-1] + 1)
-        firsts = np.flatnonzero(new)
-        lasts = np.append(firsts[1:], len(owner))[: len(firsts)] - 1
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(owner[firsts])).combine_chunks(), pa.array(start[firsts]), pa.array(start[lasts] + length)], ["doc_id", "start", "stop"])
+        """The strings around the same anchors: equal anchors, equal distance to them, equal bytes beside them."""
+        for rows in whole_anchors(batches):
+            strings = int(pc.sum(pc.binary_length(rows.column("sides"))).as_py()) - rows.num_rows * (length - gram - 1)
+            edges = np.linspace(0, length - gram + 1, min(length - gram + 1, -(-strings // STRINGS)) + 1).astype(np.int64)
+            for low, high in pairwise(edges.tolist()):
+                yield repeated_at(rows, low, high, length - gram, length)
 
     anchors = texts.mapInArrow(find, f"doc_id {kind}, anchor long, place long").join(skipped, "doc_id", "left_anti")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor").checkpoint()
@@ -146,8 +180,7 @@ def repeated_spans(texts: DataFrame, skipped: DataFrame, length: int = LENGTH, g
     schema = f"doc_id {kind}, anchor long, first long, reach long, sides binary"
     # A left join, as in the caller, so that both read one shuffle of the texts.
     contexts = texts.join(places, "doc_id", "left").mapInArrow(context, schema)
-    pa_schema = pa.schema([("doc_id", pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()), ("anchor", pa.int64()), ("first", pa.int64()), ("reach", pa.int64()), ("sides", pa.binary())])
-    return contexts.repartition("anchor").mapInArrow(compare, f"doc_id {kind}, start long, stop long")
+    return contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, f"doc_id {kind}, start long, stop long")
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
