@@ -120,12 +120,11 @@ def train_quality(labelled: DataFrame, docs: DataFrame, per_class: int = SAMPLE_
     """Fit on at most `per_class` documents of each label, chosen by a hash of their id.
 
     `labelled` has the id column and `label` (0 or 1); rows with another label or a null are left out.
-    At least one document of each label is needed.
+    Without documents of both labels to learn from, as with an empty table, every text scores 0.5.
+    A row that is repeated counts each time.
     """
     known = labelled.select(F.col(id_col).alias("doc_id"), F.col("label").cast("int").alias("label")).filter(F.col("label").isin(0, 1))
     share = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    if set(share) != {0, 1}:
-        raise ValueError("labels of both classes are needed")
     by_hash = [known.filter(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
     chosen = F.broadcast(by_hash[0].unionByName(by_hash[1]))  # at most 2 * per_class ids
 
@@ -142,6 +141,8 @@ def train_quality(labelled: DataFrame, docs: DataFrame, per_class: int = SAMPLE_
     order = np.random.default_rng(3).permutation(len(rows))
     labels, rows = labels[order], [rows[i] for i in order]
     held = max(2, len(rows) // 5)
+    if len(np.unique(labels[held:])) < 2:
+        return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 0.0, 0.0)
     part = _fit_margins(rows[held:], labels[held:])
     margins = _margins(part, np.repeat(np.arange(held), [len(r) for r in rows[:held]]), np.concatenate(rows[:held]), held)
     rates = np.array([share[y] / max(1, (labels == y).sum()) for y in labels[:held]])
@@ -171,7 +172,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The documents with at least this score, with all their columns."""
+    """The documents with at least this score, with all their columns. A null text counts as empty; repeated rows stay or go together."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):

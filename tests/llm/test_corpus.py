@@ -228,3 +228,12 @@ def test_empty_tables(docs):
     assert not repeated_passages.drop_repeated_passages(none).count()
     assert not repeated_strings.drop_repeated_strings(none).count()
     assert not private_data.private_spans(none).count()
+
+
+def test_quality_without_labels_or_documents(spark, docs):
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label")
+    for labelled, texts in ((labels, docs.filter("false")), (labels.filter("false"), docs), (labels.filter("label = 1"), docs)):
+        model = quality.train_quality(labelled, texts)
+        assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
+        assert quality.keep_good_documents(docs, model).count() == docs.count()
+        assert not quality.score_quality(docs.filter("false"), model).count()
