@@ -23,7 +23,7 @@ def head_office_activity(est: DataFrame) -> DataFrame:
 
 
 def size_features(empresa: DataFrame, activity: DataFrame) -> DataFrame:
-    """Company rows with numeric features: log capital, legal nature and activity division."""
+    """Company rows with features: log capital and its digits, legal nature, activity code and division."""
     j = empresa.join(activity, "cnpj_basico", "left")
     return j.select(
         "cnpj_basico", "porte_empresa",
@@ -31,6 +31,8 @@ def size_features(empresa: DataFrame, activity: DataFrame) -> DataFrame:
         F.col("capital_social").isNull().cast("double").alias("sem_capital"),
         F.coalesce(F.col("natureza_juridica"), F.lit(-1)).cast("string").alias("natureza"),
         F.coalesce((F.col("codigo_cnae") / 100000).cast("int"), F.lit(-1)).cast("string").alias("divisao"),
+        F.col("codigo_cnae").cast("string").alias("atividade"),
+        F.length(F.floor(F.abs("capital_social")).try_cast("decimal(38,0)").cast("string")).cast("string").alias("digitos"),
     )
 
 
@@ -63,31 +65,54 @@ def train_size_model(features: DataFrame):
     return size_model(max(codes)).fit(labelled)
 
 
-def predict_size(model, features: DataFrame) -> DataFrame:
-    scored = model.transform(features)
+# Simple rules beside the forest: the most common class of all rows, or of those with the same value.
+SIZE_RULES = ("", "natureza", "atividade", "digitos")
+
+
+def by_most_common(train: DataFrame, rows: DataFrame, feature: str) -> DataFrame:
+    """Predict each row's class as the most common one of its value of `feature`; of all rows where the value is new."""
+    overall = train.agg(F.mode("porte_empresa", True)).first()[0]
+    if not feature:
+        return rows.withColumn("porte_previsto", F.lit(overall))
+    common = train.where(F.col(feature).isNotNull()).groupBy(feature).agg(F.mode("porte_empresa", True).alias("_comum"))
+    return rows.join(common, feature, "left").withColumn("porte_previsto", F.coalesce("_comum", F.lit(overall)))
+
+
+def by_forest(model, rows: DataFrame) -> DataFrame:
     classes = F.array(*[F.lit(c) for c in SIZE_CLASSES])
-    return scored.select("cnpj_basico", F.element_at(classes, F.col("prediction").cast("int") + 1).alias("porte_previsto"),
-                         "porte_empresa")
+    return model.transform(rows).withColumn("porte_previsto", F.element_at(classes, F.col("prediction").cast("int") + 1))
+
+
+def predict_size(labelled: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add `porte_previsto`, by the forest or by a simple rule: whichever was right most often on a fifth of the labelled rows.
+
+    The forest sees activity only by division. Where one code alone tells the size, the rule of that code wins.
+    """
+    labelled = labelled.where(F.col("porte_empresa").isin(*SIZE_CLASSES)).checkpoint(eager=True)
+    fold = F.pmod(F.xxhash64("cnpj_basico"), F.lit(5))
+    train, held = labelled.where(fold != 0), labelled.where(fold == 0)
+    right = F.avg((F.col("porte_previsto") == F.col("porte_empresa")).cast("double"))
+    model = train_size_model(train)
+    scores = {rule: by_most_common(train, held, rule).agg(right).first()[0] or 0.0 for rule in SIZE_RULES}
+    best = max(SIZE_RULES, key=scores.get)
+    if (by_forest(model, held).agg(right).first()[0] or 0.0) > scores[best]:
+        return by_forest(model, rows)
+    return by_most_common(labelled, rows, best)
 
 
 def impute_company_size(empresa: DataFrame, est: DataFrame) -> DataFrame:
-    """Predicted size (1, 3 or 5) for companies whose size is missing, trained on labelled rows."""
+    """Predicted size (1, 3 or 5) for companies whose size is missing, learned from the others."""
     feats = size_features(empresa, head_office_activity(est)).checkpoint(eager=True)
-    model = train_size_model(feats)
     missing = feats.where(F.col("porte_empresa").isNull() & F.col("cnpj_basico").isNotNull())
-    return predict_size(model, missing).select("cnpj_basico", F.col("porte_previsto").cast("int"))
+    return predict_size(feats, missing).select("cnpj_basico", F.col("porte_previsto").cast("int"))
 
 
-def size_holdout_accuracy(empresa: DataFrame, est: DataFrame) -> tuple[float, float]:
-    """(accuracy, majority share) training on even roots and testing on odd roots."""
-    feats = size_features(empresa, head_office_activity(est)).where(F.col("porte_empresa").isin(*SIZE_CLASSES))
-    train = feats.where(F.col("cnpj_basico") % 2 == 0)
-    test = feats.where(F.col("cnpj_basico") % 2 == 1)
-    model = train_size_model(train)
-    pred = predict_size(model, test)
-    stats = pred.agg(F.avg((F.col("porte_previsto") == F.col("porte_empresa")).cast("double")).alias("acc")).first()
-    share = test.groupBy("porte_empresa").count().agg(F.max("count") / F.sum("count")).first()[0]
-    return float(stats["acc"]), float(share)
+def size_holdout_accuracy(empresa: DataFrame, est: DataFrame) -> dict[str, float]:
+    """Accuracy on odd roots, learned from even ones: of the predictions (`modelo`) and of each simple rule."""
+    feats = size_features(empresa, head_office_activity(est)).where(F.col("porte_empresa").isin(*SIZE_CLASSES)).checkpoint(eager=True)
+    train, test = feats.where(F.col("cnpj_basico") % 2 == 0), feats.where(F.col("cnpj_basico") % 2 == 1)
+    right = F.avg((F.col("porte_previsto") == F.col("porte_empresa")).cast("double"))
+    return {"modelo": predict_size(train, test).agg(right).first()[0]} | {r: by_most_common(train, test, r).agg(right).first()[0] for r in SIZE_RULES}
 
 
 # ----------------------------------------------------------------- closure risk

@@ -46,22 +46,35 @@ _SIMPLES_COLUMNS = (
 _MATCHED = "_tem_simples"
 
 
-def join_panel(est: DataFrame, simples: DataFrame, empresa: DataFrame,
-               municipio: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
-    """The unlabelled panel join: options as stored, municipality columns attached.
-
-    `extra` names establishment columns to carry through (e.g. a foreign flag).
-    """
+def establishment_side(est: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The establishment columns of the panel, of rows with a root. `extra` names more to carry through."""
     if "tipo_situacao_cadastral" not in est.columns:
         est = est.withColumn("tipo_situacao_cadastral",
                              registration_type(F.col("codigo_situacao"), F.col("codigo_motivo")))
-    est_p = est.select(*_EST_COLUMNS, *extra).where(F.col("cnpj_basico").isNotNull())
+    return est.select(*_EST_COLUMNS, *extra).where(F.col("cnpj_basico").isNotNull())
+
+
+def company_side(empresa: DataFrame, simples: DataFrame) -> DataFrame:
+    """Companies with the tax regime of their root."""
     sim_p = simples.select("cnpj_basico", *_SIMPLES_COLUMNS, F.lit(True).alias(_MATCHED)) \
         .where(F.col("cnpj_basico").isNotNull())
     emp_p = empresa.select("cnpj_basico", "natureza_juridica", "porte_empresa") \
         .where(F.col("cnpj_basico").isNotNull())
-    company_side = stored(emp_p.join(sim_p, "cnpj_basico", "left"), "empresas-regime")
-    joined = est_p.join(company_side, "cnpj_basico", "inner")
+    return emp_p.join(sim_p, "cnpj_basico", "left")
+
+
+def join_panel(est: DataFrame, simples: DataFrame, empresa: DataFrame,
+               municipio: DataFrame | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """The unlabelled panel join: options as stored, municipality columns attached.
+
+    `extra` names establishment columns to carry through (e.g. a foreign flag).
+    """
+    return join_sides(establishment_side(est, extra), stored(company_side(empresa, simples), "empresas-regime"), municipio)
+
+
+def join_sides(establishments: DataFrame, companies: DataFrame, municipio: DataFrame | None = None) -> DataFrame:
+    """Both sides of the panel joined on the root, with municipality columns."""
+    joined = establishments.join(companies, "cnpj_basico", "inner")
     if municipio is not None:
         mun = municipio.select(
             F.col("cod_mn_dados_abertos").alias("_cod_mun"),

@@ -217,24 +217,17 @@ def count_categories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_codes(spark: SparkSession, root: str) -> DataFrame:
-    def profile(df: DataFrame, col: str) -> DataFrame:
-        c = F.col(col)
-        return df.agg(
-            F.count(F.lit(1)).alias("linhas"),
-            (F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))).alias("distintos"),
-            F.min(c).cast("int").alias("minimo"),
-            F.max(c).cast("int").alias("maximo"),
-        ).select(F.lit(col).alias("coluna"), "linhas", F.col("distintos").cast("bigint").alias("distintos"),
-                 "minimo", "maximo")
+    """Rows, distinct codes (NULL is one), smallest and largest code of each code column; one pass per table."""
+    def profiles(df: DataFrame, *columns: str) -> DataFrame:
+        rows = F.array(*[F.struct(
+            F.lit(c).alias("coluna"), F.count(F.lit(1)).alias("linhas"),
+            (F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))).cast("bigint").alias("distintos"),
+            F.min(c).cast("int").alias("minimo"), F.max(c).cast("int").alias("maximo")) for c in columns])
+        return df.agg(rows.alias("_perfis")).select(F.inline("_perfis"))
 
     est = cleaned(spark, root, "estabelecimento")
-    emp = cleaned(spark, root, "empresa")
-    parts = [profile(est, c) for c in ("codigo_cnae", "codigo_motivo", "codigo_municipio")]
-    parts.append(profile(emp, "natureza_juridica"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profiles(est, "codigo_cnae", "codigo_motivo", "codigo_municipio").unionByName(
+        profiles(cleaned(spark, root, "empresa"), "natureza_juridica"))
 
 
 def search_lookup_rows(lookup: DataFrame, table: str, codes: list[int] | None = None,
@@ -326,14 +319,19 @@ def nature_band(code) -> F.Column:
 
 
 def capital_by_size_and_nature(spark: SparkSession, root: str) -> DataFrame:
-    emp = cleaned(spark, root, "empresa")
-    cents = F.col("capital_social").try_cast("decimal(22,2)")  # a capital of more digits is counted, not summed
-    agg = emp.groupBy("porte_empresa", nature_band(F.col("natureza_juridica")).alias("faixa_natureza")).agg(
+    """Companies and their capital by size class and legal-nature band. A total of more than 20 digits before the point is NULL."""
+    return capital_totals(cleaned(spark, root, "empresa"))
+
+
+def capital_totals(companies: DataFrame) -> DataFrame:
+    cents = F.col("capital_social").try_cast("decimal(38,2)")
+    agg = companies.groupBy("porte_empresa", nature_band(F.col("natureza_juridica")).alias("faixa_natureza")).agg(
         F.count(F.lit(1)).alias("empresas"),
         F.count("capital_social").alias("com_capital"),
-        F.sum(cents).alias("_total"),
+        F.count(cents).alias("_somados"),
+        F.try_sum(cents).alias("_total"),
     )
-    total = F.col("_total").cast("decimal(22,2)")
+    total = F.when(F.col("_somados") == F.col("com_capital"), F.col("_total").try_cast("decimal(22,2)"))
     return agg.select(
         "porte_empresa", "faixa_natureza", "empresas", "com_capital",
         total.alias("capital_total"),

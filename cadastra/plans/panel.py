@@ -65,6 +65,26 @@ def build_panel_table(spark: SparkSession, root: str, out_path: str | None = Non
     return spark.read.parquet(out_path)
 
 
+def store_panel_by_root(spark: SparkSession, root: str, database: str = "cadastro", buckets: int = 200) -> None:
+    """Keep both sides of the panel as catalog tables, in buckets by company root.
+
+    Reports that read them with `panel_by_root` then join bucket by bucket, without moving a row, however
+    many reports there are. Choose `buckets` so that one holds a few hundred MB; a root is never split.
+    """
+    inputs = panel_inputs(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    sides = {"painel_estabelecimento": panel_ops.establishment_side(inputs["est"]), "painel_empresa": panel_ops.company_side(inputs["empresa"], inputs["simples"])}
+    for name, df in sides.items():
+        (df.repartition(buckets, "cnpj_basico").write.mode("overwrite").format("parquet")
+         .bucketBy(buckets, "cnpj_basico").sortBy("cnpj_basico").saveAsTable(f"{database}.{name}"))
+
+
+def panel_by_root(spark: SparkSession, root: str, database: str = "cadastro") -> DataFrame:
+    """The labelled panel from the tables that `store_panel_by_root` made; lookups come from `root`."""
+    joined = panel_ops.join_sides(spark.table(f"{database}.painel_estabelecimento"), spark.table(f"{database}.painel_empresa"), _lookup(spark, root, "municipio"))
+    return panel_ops.label_panel(joined, _lookup(spark, root, "motivo"), _lookup(spark, root, "natureza_juridica"))
+
+
 def panel_with_foreign_flag(spark: SparkSession, root: str) -> DataFrame:
     """Panel rows plus `estrangeiro`: the raw state, stripped and upper-cased, was 'EX'.
 

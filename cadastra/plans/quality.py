@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.functions.dates import parse_yyyymmdd
@@ -117,53 +117,45 @@ def top_errors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def sample_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """First rows of each outcome; the outcomes are checkpointed once and read by the three top-k scans."""
-    outcomes = quality.clean_validated_empresa(cleaned(spark, root, "empresa"), remove_invalid=False)
-    kept = outcomes.select("cnpj_basico", "razao_social", "outcome").checkpoint(eager=True)
-    return reports.sample_outcomes(kept)
+    """First rows of each outcome of the companies' validation."""
+    return reports.sample_outcomes(quality.clean_validated_empresa(cleaned(spark, root, "empresa"), remove_invalid=False))
 
 
 def audit_consistency(spark: SparkSession, root: str) -> DataFrame:
-    """Cross-table problems, each counted with anti joins and conditional counts.
+    """Cross-table problems, counted in one pass over each entity table.
 
-    Lookups are small and broadcast; the two orphan checks are shuffle anti
-    joins on the root, which keep only the key column on the build side.
+    Every row is marked with the lookups that know its codes and with whether its company exists;
+    Spark's size statistics choose how each of those joins is done.
     """
-    est = cleaned(spark, root, "estabelecimento")
-    emp = cleaned(spark, root, "empresa")
-    sim = cleaned(spark, root, "simples")
-    mun = read_table(spark, root, "municipio").select(F.col("cod_mn_dados_abertos").alias("k"))
-    cnae = read_table(spark, root, "cnae").select(F.col("id_subclasse").alias("k"))
-    mot = read_table(spark, root, "motivo").select(F.col("codigo").alias("k"))
-    nat = read_table(spark, root, "natureza_juridica").select(F.col("codigo").alias("k"))
-    roots = emp.select(F.col("cnpj_basico").alias("k")).where(F.col("k").isNotNull()).distinct()
-
-    def missing(df: DataFrame, col: str, keys: DataFrame, name: str, broadcast: bool) -> DataFrame:
-        keys = F.broadcast(keys.distinct()) if broadcast else keys
-        rows = df.where(F.col(col).isNotNull()).join(keys, F.col(col) == keys["k"], "left_anti")
-        return rows.agg(F.count(F.lit(1)).alias("problemas")).select(F.lit(name).alias("verificacao"), "problemas")
-
-    bad_dates = est.agg(F.count_if(
-        (F.col("data_situacao_cadastral").isNotNull() & parse_yyyymmdd(F.col("data_situacao_cadastral")).isNull())
-        | (F.col("data_inicio_atividades").isNotNull() & parse_yyyymmdd(F.col("data_inicio_atividades")).isNull())
-    ).alias("problemas")).select(F.lit("data_invalida").alias("verificacao"), "problemas")
-    opt, exc = parse_yyyymmdd(F.col("data_opcao_simples")), parse_yyyymmdd(F.col("data_exclusao_simples"))
-    before = sim.agg(F.count_if(opt.isNotNull() & exc.isNotNull() & (exc < opt)).alias("problemas")) \
-        .select(F.lit("exclusao_antes_opcao").alias("verificacao"), "problemas")
-    parts = [
-        missing(est, "cnpj_basico", roots, "estabelecimento_sem_empresa", False),
-        missing(sim, "cnpj_basico", roots, "simples_sem_empresa", False),
-        missing(est, "codigo_municipio", mun, "municipio_sem_lookup", True),
-        missing(est, "codigo_cnae", cnae, "cnae_sem_lookup", True),
-        missing(est, "codigo_motivo", mot, "motivo_sem_lookup", True),
-        missing(emp, "natureza_juridica", nat, "natureza_sem_lookup", True),
-        bad_dates,
-        before,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    def known(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+        keys = keys.toDF("_k").where("_k IS NOT NULL").distinct().withColumn(f"_tem_{column}", F.lit(True))
+        return df.join(keys, df[column] == keys["_k"], "left").drop("_k")
+
+    def counted(df: DataFrame, **problems: Column) -> DataFrame:
+        rows = F.array(*[F.struct(F.lit(name).alias("verificacao"), F.count_if(cond).alias("problemas")) for name, cond in problems.items()])
+        return df.agg(rows.alias("_r")).select(F.inline("_r"))
+
+    def unknown(column: str) -> Column:
+        return F.col(column).isNotNull() & F.col(f"_tem_{column}").isNull()
+
+    def no_date(column: str) -> Column:
+        return F.col(column).isNotNull() & parse_yyyymmdd(F.col(column)).isNull()
+
+    companies = cleaned(spark, root, "empresa")
+    est = cleaned(spark, root, "estabelecimento").select(
+        "cnpj_basico", "codigo_municipio", "codigo_cnae", "codigo_motivo", "data_situacao_cadastral", "data_inicio_atividades")
+    est = known(est, "cnpj_basico", companies.select("cnpj_basico"))
+    for column, table, key in (("codigo_municipio", "municipio", "cod_mn_dados_abertos"), ("codigo_cnae", "cnae", "id_subclasse"), ("codigo_motivo", "motivo", "codigo")):
+        est = known(est, column, read_table(spark, root, table).select(key))
+    regime = known(cleaned(spark, root, "simples"), "cnpj_basico", companies.select("cnpj_basico"))
+    opted, left = parse_yyyymmdd(F.col("data_opcao_simples")), parse_yyyymmdd(F.col("data_exclusao_simples"))
+    companies = known(companies, "natureza_juridica", read_table(spark, root, "natureza_juridica").select("codigo"))
+    return counted(
+        est, estabelecimento_sem_empresa=unknown("cnpj_basico"), municipio_sem_lookup=unknown("codigo_municipio"),
+        cnae_sem_lookup=unknown("codigo_cnae"), motivo_sem_lookup=unknown("codigo_motivo"),
+        data_invalida=no_date("data_situacao_cadastral") | no_date("data_inicio_atividades"),
+    ).unionByName(counted(regime, simples_sem_empresa=unknown("cnpj_basico"), exclusao_antes_opcao=left < opted)).unionByName(
+        counted(companies, natureza_sem_lookup=unknown("natureza_juridica")))
 
 
 # ------------------------------------------------------------------ reference SQL

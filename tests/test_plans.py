@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cadastra.operators import quality as quality_ops
 from cadastra.operators.learn import train_size_model
-from cadastra.operators.panel import build_panel
+from cadastra.operators.panel import build_panel, join_sides
 from cadastra.operators.spec import EntitySpec, apply_spec
 from cadastra.plans import analytics, entities, panel, quality
 from cadastra.sources.sinks import EmptyInputError, write_entity
@@ -95,3 +95,19 @@ def test_a_root_with_most_establishments_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_reports_over_stored_buckets_move_no_row_by_root(spark, odd):
+    """The join of both sides and a count per root read matching buckets, without any exchange."""
+    from conftest import rows_of
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    panel.store_panel_by_root(spark, odd, "teste_baldes", buckets=4)
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        sides = [spark.table(f"teste_baldes.painel_{side}") for side in ("estabelecimento", "empresa")]
+        report = plan_of(join_sides(*sides).groupBy("cnpj_basico", "porte_empresa").count())
+        assert "SortMergeJoin" in report and "Exchange" not in report
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows_of(panel.panel_by_root(spark, odd, "teste_baldes")) == rows_of(panel.panel_frame(spark, odd))

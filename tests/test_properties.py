@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cadastra.operators import graph, learn, quality, sketches
-from cadastra.plans import entities, panel
+from cadastra.plans import analytics, entities, panel
 from cadastra.sources.archives import read_raw
 from cadastra.sources.records import records_from_json, records_to_json
 from cadastra.specs import LAYOUTS
@@ -203,12 +203,24 @@ def test_status_counts_stream_equals_batch(spark, sf001):
     assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
 
 
-def test_size_model_holds_out_at_least_the_majority_rate(spark, sf001):
-    # Trained on even roots, scored on odd roots. The tables carry little signal for
-    # size beyond the majority class, so the model must at least not fall below it.
-    acc, share = learn.size_holdout_accuracy(entities.cleaned(spark, sf001, "empresa"),
-                                             entities.cleaned(spark, sf001, "estabelecimento"))
-    assert acc >= share - 0.01
+def test_size_predictions_follow_the_feature_that_tells_the_size(spark, sf001):
+    """On the tables, and on made-up companies where each feature in turn decides the size alone."""
+    scores = [learn.size_holdout_accuracy(entities.cleaned(spark, sf001, "empresa"), entities.cleaned(spark, sf001, "estabelecimento"))]
+    size = "element_at(array(1, 3, 5), 1 + int(pmod(xxhash64({}), 3))) AS porte_empresa"
+    noise = ("int(pmod(xxhash64(id, 1), 40)) AS natureza_juridica", "int(6200000 + pmod(xxhash64(id, 2), 90)) AS codigo_cnae",
+             "power(10D, pmod(xxhash64(id, 3), 9)) AS capital_social")
+    for feature in ("natureza_juridica", "codigo_cnae", "capital_social"):
+        made = spark.range(6000).selectExpr("id AS cnpj_basico", *noise).selectExpr("*", size.format(feature), "1 AS matriz_filial")
+        scores.append(learn.size_holdout_accuracy(made.drop("codigo_cnae", "matriz_filial"), made.select("cnpj_basico", "codigo_cnae", "matriz_filial")))
+        assert scores[-1]["modelo"] > 0.98
+    assert all(s["modelo"] >= max(s.values()) - 0.01 for s in scores)
+
+
+def test_capital_totals_that_do_not_fit_are_null(spark):
+    rows = [(1, 2062, 9e19), (1, 2062, 9e19), (3, 2062, 1e21), (3, 2062, 5.0), (5, 2062, 1e40), (None, 2062, 1.005), (None, 2062, None)]
+    got = {r.porte_empresa: r for r in analytics.capital_totals(spark.createDataFrame(rows, "porte_empresa int, natureza_juridica int, capital_social double")).collect()}
+    assert all(got[k].capital_total is None and got[k].capital_medio is None for k in (1, 3, 5)) and got[1].com_capital == 2
+    assert float(got[None].capital_total) == 1.01 and got[None].com_capital == 1
 
 
 def test_panel_writer_caps_row_groups(spark):
