@@ -14,7 +14,7 @@ from cadastra.operators import reports
 from cadastra.operators.cleanse import clean_estabelecimento
 from cadastra.plans.entities import cleaned
 from cadastra.session import work_dir
-from cadastra.sources.sinks import export_csv, write_panel
+from cadastra.sources.sinks import export_csv, new_version, write_panel
 from cadastra.sources.tables import read_table, snapshot_lines
 
 LOOKUPS = ("motivo", "natureza_juridica", "municipio")
@@ -65,8 +65,8 @@ def build_panel_table(spark: SparkSession, root: str, out_path: str | None = Non
     return spark.read.parquet(out_path)
 
 
-def store_panel_by_root(spark: SparkSession, root: str, database: str = "cadastro", buckets: int = 200) -> None:
-    """Keep both sides of the panel as catalog tables, in buckets by company root.
+def store_panel_by_root(spark: SparkSession, root: str, out_root: str, database: str = "cadastro", buckets: int = 200) -> None:
+    """Keep both sides of the panel as catalog tables, in buckets by company root. Each run writes new folders under `out_root`.
 
     Reports that read them with `panel_by_root` then join bucket by bucket, without moving a row, however
     many reports there are. Choose `buckets` so that one holds a few hundred MB; a root is never split.
@@ -75,7 +75,7 @@ def store_panel_by_root(spark: SparkSession, root: str, database: str = "cadastr
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     sides = {"painel_estabelecimento": panel_ops.establishment_side(inputs["est"]), "painel_empresa": panel_ops.company_side(inputs["empresa"], inputs["simples"])}
     for name, df in sides.items():
-        (df.repartition(buckets, "cnpj_basico").write.mode("overwrite").format("parquet")
+        (df.repartition(buckets, "cnpj_basico").write.mode("overwrite").format("parquet").option("path", new_version(out_root, name))
          .bucketBy(buckets, "cnpj_basico").sortBy("cnpj_basico").saveAsTable(f"{database}.{name}"))
 
 

@@ -97,12 +97,13 @@ def test_a_root_with_most_establishments_is_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def test_reports_over_stored_buckets_move_no_row_by_root(spark, odd):
+def test_reports_over_stored_buckets_move_no_row_by_root(spark, odd, tmp_path):
     """The join of both sides and a count per root read matching buckets, without any exchange."""
     from conftest import rows_of
 
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    panel.store_panel_by_root(spark, odd, "teste_baldes", buckets=4)
+    for _ in range(2):
+        panel.store_panel_by_root(spark, odd, str(tmp_path), "teste_baldes", buckets=4)
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         sides = [spark.table(f"teste_baldes.painel_{side}") for side in ("estabelecimento", "empresa")]
