@@ -2,6 +2,9 @@
 
 Every stage takes (spark, docs, tables_dir). Its result is written as Parquet and read again as the
 next stage's documents. All but the last return the columns of `documents`.
+
+A null text counts as empty in every stage and stays null until the last. Rows with a null id or
+source are treated like any other, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,34 +18,35 @@ from cadastra.llm.packing import pack_documents
 from cadastra.llm.private_data import mask_documents
 from cadastra.llm.quality import held_out, keep_good_documents, train_quality
 from cadastra.llm.tokens import byte_bpe_path
-from cadastra.session import work_dir
+from cadastra.session import stored, work_dir
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that the quality classifier rejects."""
+    """Leave out documents that the quality classifier rejects. Repeated rows stay or go together; without labels all stay."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(~held_out(F.col("doc_id")))
     return keep_good_documents(docs, train_quality(labels.select("doc_id", F.col("quality").alias("label")), docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, the one with the smallest id."""
-    firsts = near_copy_classes(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each class of near copies, the first in the table. Of repeated rows one stays, whatever their ids; rows without text all stay."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "copies")
+    firsts = near_copy_classes(rows, id_col="_row").filter("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that contain a benchmark item."""
+    """Leave out documents that contain a benchmark item. Rows that share an id go together; those with a null id stay."""
     found = benchmark_matches(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts."""
+    """Replace personal data in the texts, in every row on its own."""
     return mask_documents(docs, length_col="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into training sequences of 2,048 tokens."""
+    """Pack the documents into training sequences of 2,048 tokens. A repeated row is packed each time."""
     return pack_documents(docs, byte_bpe_path())
 
 
