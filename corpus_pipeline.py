@@ -28,10 +28,13 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies, the first in the table. Of repeated rows one stays, whatever their ids; rows without text all stay."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "copies")
-    firsts = near_copy_classes(rows, id_col="_row").filter("doc_id = class_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
+    """Keep one document of each class of near copies, the one with the smallest id.
+
+    Rows without an id get one below all others, each its own. Rows that share an id stay or go together.
+    """
+    rows = stored(docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), -F.monotonically_increasing_id() - (1 << 60))), "copies")
+    firsts = near_copy_classes(rows, id_col="_key").filter("doc_id = class_id").select(F.col("doc_id").alias("_key"))
+    return rows.join(firsts, "_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
