@@ -6,7 +6,7 @@ import pytest
 
 from cadastra.operators.cleanse import private_companies, state_subset
 from cadastra.operators.panel import format_panel_export
-from cadastra.plans import analytics, companies, entities, files, history, network, outcomes, panel, quality
+from cadastra.plans import analytics, companies, diligence, entities, files, history, market, network, outcomes, panel, quality
 from conftest import duck_for, rows_of, sql_rows
 
 CASES = [
@@ -102,6 +102,12 @@ CASES = [
     ("partner_authority", analytics.partner_authority, analytics.PARTNER_AUTHORITY_SQL),
     ("panel_status_summary", panel.panel_status_summary, panel.PANEL_STATUS_SUMMARY_SQL),
     ("business_rules_painel", panel.business_rules_painel, panel.BUSINESS_RULES_PAINEL_SQL),
+    ("business_stock_by_month", market.business_stock_by_month, market.BUSINESS_STOCK_BY_MONTH_SQL),
+    ("nearby_market", market.nearby_market, market.NEARBY_MARKET_SQL),
+    ("person_businesses", diligence.person_businesses, diligence.PERSON_BUSINESSES_SQL),
+    ("shared_contacts", diligence.shared_contacts, diligence.SHARED_CONTACTS_SQL),
+    ("regime_conflicts", diligence.regime_conflicts, diligence.REGIME_CONFLICTS_SQL),
+    ("shareable_registry", diligence.shareable_registry, diligence.SHAREABLE_REGISTRY_SQL),
 ]
 
 
