@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cadastra.llm.texts import WordReader, text_bytes, text_slices
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 96, 32, 16
+PADDED_BLOCKS = 1 << 15  # blocks that the network reads at once; bounds the memory of a task
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)",
@@ -154,6 +155,17 @@ def _stack(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, np.arange(len(x))[:, None] < np.array([len(p) for p in pages])[None, :]
 
 
+def padded_batches(sizes: list[int], pages: int = 128, blocks: int = PADDED_BLOCKS) -> Iterator[tuple[int, int]]:
+    """Cut pages, ascending by size, into batches that hold at most so many blocks once padded to the longest page; a longer page is alone."""
+    at = 0
+    for i, size in enumerate(sizes):
+        if i > at and (i - at == pages or (i - at + 1) * size > blocks):
+            yield at, i
+            at = i
+    if sizes:
+        yield at, len(sizes)
+
+
 def label_blocks(model: list[np.ndarray], pages: list[np.ndarray]) -> list[np.ndarray]:
     """For each page, whether each block is main text."""
     x, there = _stack(pages)
@@ -225,6 +237,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html")
     """One row per page: page_id, text (main blocks joined by line feeds) and n_chars.
 
     A null page counts as empty; a page without main text gives an empty text. Pages are read whole.
+    Repeated rows each give a row, and an empty table gives none.
     """
     model = train_labeller()
 
@@ -233,8 +246,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html")
             leaves = [leaf_blocks(h) for h in batch.column("html").to_pylist()]
             texts = [""] * len(leaves)
             order = sorted((i for i, x in enumerate(leaves) if x), key=lambda i: len(leaves[i]))
-            for at in range(0, len(order), 128):
-                own = order[at : at + 128]
+            for a, b in padded_batches([len(leaves[i]) for i in order]):
+                own = order[a:b]
                 for i, main in zip(own, label_blocks(model, [block_vectors(leaves[i]) for i in own]), strict=True):
                     texts[i] = "\n".join(t for (t, _, _), m in zip(leaves[i], main, strict=True) if m)
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "text", "n_chars"])

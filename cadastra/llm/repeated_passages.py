@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.texts import WordReader, keyed_texts, mixed, text_bytes, text_slices
+from cadastra.session import stored
 
 LEAST_WORDS, ALONE_WORDS = 20, 50
 _ODD = 0xD1342543DE82EF95
@@ -71,7 +72,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """One row per document: doc_id, text without repeated passages, n_sentences, n_removed.
 
     A null text becomes an empty one. Rows that repeat an id are read as one document's several versions,
-    and lose what any of them repeats. Texts without words are returned as they are.
+    and lose what any of them repeats. Texts without words, and those without an id, are returned as they are.
+    An empty table gives no rows.
     """
     texts = keyed_texts(docs, id_col, text_col)
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -82,10 +84,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(run)], ["doc_id", "at", "n", "run"])
 
     runs = texts.mapInArrow(read, f"doc_id {kind}, at int, n int, run long")
-    repeated = runs.groupBy("run").agg(F.count("*").alias("times"), F.min("doc_id").alias("first_doc")).filter("times > 1").select("run", "first_doc").checkpoint()
-    found = runs.join(repeated, "run").checkpoint()
-    inside = found.filter("doc_id = first_doc").groupBy("run").agg(F.min("at").alias("first_at"))
-    later = found.join(inside, "run").filter("doc_id != first_doc or at != first_at")
+    # Both sides of the join are plain tables, so that a very common run can be split.
+    place = F.struct("doc_id", "at")
+    repeated = stored(runs.groupBy("run").agg(F.count("*").alias("times"), F.min(place).alias("first")).filter("times > 1").select("run", "first"), "passages")
+    later = runs.join(repeated, "run").filter(~place.eqNullSafe(F.col("first")))
     cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("at", "n")).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

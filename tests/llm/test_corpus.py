@@ -147,6 +147,24 @@ def test_short_last_sentences_of_repeated_passages_go_too(spark):
     assert got[3].text == "" and got[3].n_removed == got[3].n_sentences == 5
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    """All runs of sentences that count, looked up in all documents; few distinct sentences, so that runs repeat and overlap."""
+    rng = random.Random(3)
+    pool = [" ".join(f"w{rng.randrange(40)}" for _ in range(n)) + "." for n in (2, 3, 5, 7, 9, 10, 12, 15, 20, 30, 51)]
+    texts = {i: [rng.choice(pool) for _ in range(rng.randrange(12))] for i in range(120)}
+    runs = [(" ".join(t[a:b]), (i, a, b)) for i, t in texts.items() for a in range(len(t)) for b in range(a + 1, len(t) + 1)]
+    runs = [(run, place) for run, place in runs if len(run.split()) >= (20 if place[2] - place[1] > 1 else 50)]
+    first = {}
+    for run, place in runs:
+        first[run] = min(place, first.get(run, place))
+    gone = {(i, k) for run, (i, a, b) in runs if first[run] != (i, a, b) for k in range(a, b)}
+    got = repeated_passages.drop_repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()
+    assert len(got) == 120 and 100 < len(gone) < sum(map(len, texts.values())) - 100
+    for r in got:
+        kept = [s for k, s in enumerate(texts[r.doc_id]) if (r.doc_id, k) not in gone]
+        assert r.text.split() == " ".join(kept).split() and r.n_removed == len(texts[r.doc_id]) - len(kept)
+
+
 def test_repeated_strings_equal_brute_force(docs):
     texts, size = {i: t.encode() for i, t in texts_of(docs).items()}, 400
     starts: dict[bytes, int] = {}
@@ -220,6 +238,18 @@ def test_main_text_of_a_page(spark):
     assert got[2].text == got[3].text == "" and got[2].n_chars == 0
 
 
+def test_a_huge_page_is_read_apart_from_small_ones(spark):
+    sizes = sorted([3] * 200 + [40_000, 9, 700])
+    batches = list(html_text.padded_batches(sizes))
+    assert [i for a, b in batches for i in range(a, b)] == list(range(len(sizes))) and batches[-1] == (202, 203)
+    assert all(b - a == 1 or (b - a) * sizes[b - 1] <= html_text.PADDED_BLOCKS for a, b in batches) and not list(html_text.padded_batches([]))
+    small = "<body><nav><ul><li><a href=/>Home</a></li></ul></nav><article><p>The river rose again in spring, and the town moved its market uphill.</p></article></body>"
+    table = "<body><article><table>" + "<tr><td>cell</td><td>and its value</td></tr>" * 25_000 + "</table></article></body>"
+    rows = [(0, table)] + [(i, small) for i in range(1, 128)]
+    got = {r.page_id: r for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, html string").coalesce(1)).collect()}
+    assert len(got) == 128 and {got[i].text for i in range(1, 128)} == {"The river rose again in spring, and the town moved its market uphill."}
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     assert not tokens.count_tokens(none, tokens.byte_bpe_path()).count()
