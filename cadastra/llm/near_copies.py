@@ -7,9 +7,12 @@ the time by which all registers are hit. Registers are grouped into bands; texts
 whole band are compared exactly, and linked from a Jaccard similarity of their shingle sets on.
 
 Exact copies are grouped by digest first. In each bucket of equal bands every member is compared
-with one leader, so a bucket of n copies costs n comparisons, not n squared. Members of buckets that
-still hold several groups are then compared wherever two texts of different groups share one of their
-rarest shingles early enough, as all texts of the required similarity do. So no pair is missed.
+with one leader, so a bucket of n copies costs n comparisons, not n squared. The first leader is the
+smallest id, mostly the same one in all bands of a text. Where it lies at the edge of its group, the
+bucket still holds several groups; a second round then draws a leader for each bucket on its own, so a
+text meets up to one leader a band. Members of buckets that hold several groups even then are compared
+wherever two texts of different groups share one of their rarest shingles early enough, as all texts
+of the required similarity do. So no pair is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.texts import WordReader, keyed_texts, mixed, shingles, text_bytes, text_slices
@@ -135,12 +138,19 @@ def shingle_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(read, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles binary")
 
 
-def _open_buckets(cells: DataFrame) -> DataFrame:
-    """The buckets of (band, doc_id, class_id) that hold more than one class, each with its smallest member as leader."""
-    buckets = cells.groupBy("band").agg(F.min("doc_id").alias("leader"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+def _open_buckets(cells: DataFrame, leader: Column | None = None) -> DataFrame:
+    """The buckets of (band, doc_id, class_id) that hold more than one class, each with a leader: its smallest member unless told otherwise."""
+    buckets = cells.groupBy("band").agg((F.min("doc_id") if leader is None else leader).alias("leader"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     return buckets.filter("low < high").select("band", "leader").checkpoint()
 
 
+def drawn_leader_pairs(classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each open bucket's drawn leader and the members of other classes: at most one a member and band."""
+    drawn = F.min_by(F.struct("doc_id", "class_id"), F.xxhash64("band", "doc_id"))
+    met = classes.join(_open_buckets(classes, drawn), "band").filter("class_id <> leader.class_id")
+    return met.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+
+
 def rare_shingle_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of members of different classes that may reach the similarity; none that does is left out.
 
@@ -195,6 +205,8 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, similarity: float = S
     pairs = cells.filter("leader < doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = verified(pairs, sets, similarity).checkpoint()
     classes = _with_classes(cells.select("band", "doc_id"), _groups(links))
+    links = links.unionByName(verified(drawn_leader_pairs(classes), sets, similarity)).checkpoint()
+    classes = _with_classes(classes.select("band", "doc_id"), _groups(links))
     unlinked = classes.join(_open_buckets(classes), "band").select("doc_id", "class_id").distinct().checkpoint()
     more = verified(rare_shingle_pairs(unlinked, sets, similarity), sets, similarity)
     groups = _groups(links.unionByName(more).checkpoint())
