@@ -8,7 +8,7 @@ repeated many times is reduced before the shuffle instead of sorted whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.sources.tables import line_order
@@ -50,59 +50,47 @@ def duplicate_key_report(lines: DataFrame, entity: str) -> DataFrame:
         F.lit(entity).alias("entidade"), "chave", "linhas", "versoes", (F.col("versoes") > 1).alias("conflito"))
 
 
-def last_line_per_key(df: DataFrame, key: str, value_cols: list[str], group: list[str] | None = None) -> DataFrame:
-    """Per key (and group columns), the values of the line that comes last in file order."""
-    group = group or []
-    vals = F.struct(*value_cols)
-    agg = df.where(F.col(key).isNotNull()).groupBy(*group, key).agg(F.max_by(vals, line_order()).alias("_v"))
-    return agg.select(*group, key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
-def snapshot_changes(older: DataFrame, latest: DataFrame) -> DataFrame:
+def snapshot_changes(est: DataFrame, older: str, latest: str) -> DataFrame:
     """Keys added, removed, or with a different status or postcode between two snapshots.
 
-    Inputs hold one row per cnpj_completo. One full outer join on the key.
+    `est` holds cleaned lines with their snapshot and position. Both snapshots are reduced in one
+    aggregate per key: `max_by` skips the lines of the other snapshot, whose position counts as NULL.
     """
-    o = older.select(F.col("cnpj_completo").alias("k"), F.col("codigo_situacao").alias("situacao_antes"),
-                     F.col("cep").alias("cep_antes"), F.lit(True).alias("_o"))
-    n = latest.select(F.col("cnpj_completo").alias("k2"), F.col("codigo_situacao").alias("situacao_depois"),
-                      F.col("cep").alias("cep_depois"), F.lit(True).alias("_n"))
-    j = o.join(n, o["k"] == n["k2"], "full_outer")
-    changed = ~F.col("situacao_antes").eqNullSafe(F.col("situacao_depois")) | ~F.col("cep_antes").eqNullSafe(
-        F.col("cep_depois"))
+    def last_in(month: str) -> Column:
+        return F.max_by(F.struct("codigo_situacao", "cep"), F.when(F.col("snapshot") == month, line_order()))
+
+    both = est.where(F.col("snapshot").isin(older, latest) & F.col("cnpj_completo").isNotNull()).groupBy("cnpj_completo").agg(
+        last_in(older).alias("_antes"), last_in(latest).alias("_depois"))
     kind = (
-        F.when(F.col("_o").isNull(), F.lit("novo"))
-        .when(F.col("_n").isNull(), F.lit("removido"))
-        .when(changed, F.lit("alterado"))
+        F.when(F.col("_antes").isNull(), F.lit("novo"))
+        .when(F.col("_depois").isNull(), F.lit("removido"))
+        .when(~F.col("_antes").eqNullSafe(F.col("_depois")), F.lit("alterado"))
     )
-    return j.select(
-        F.coalesce("k", "k2").alias("cnpj_completo"),
-        kind.alias("mudanca"),
-        "situacao_antes", "situacao_depois", "cep_antes", "cep_depois",
+    return both.select(
+        "cnpj_completo", kind.alias("mudanca"),
+        F.col("_antes.codigo_situacao").alias("situacao_antes"), F.col("_depois.codigo_situacao").alias("situacao_depois"),
+        F.col("_antes.cep").alias("cep_antes"), F.col("_depois.cep").alias("cep_depois"),
     ).where(F.col("mudanca").isNotNull())
 
 
 CURRENT_COLUMNS = ("codigo_situacao", "codigo_motivo", "cep", "uf")
 
 
-def merge_snapshot(current: DataFrame | None, incoming: DataFrame, snapshot: str) -> DataFrame:
-    """Upsert one snapshot into the current-state table keyed by cnpj_completo.
+def merge_snapshots(current: DataFrame | None, est: DataFrame) -> DataFrame:
+    """Upsert cleaned lines of any number of snapshots into the current-state table keyed by cnpj_completo.
 
-    `incoming` holds one row per key (its last line). New keys are inserted,
-    existing keys are replaced when the incoming month is not older than the
-    stored one, absent keys stay. Merging the same snapshot twice changes nothing.
-    The merge is a union and one aggregate per key (partial aggregation, no sort).
+    Each key takes its last line of the latest snapshot that holds it, as if the snapshots had been merged
+    month by month. Stored keys are replaced unless their month is newer; absent keys stay. Merging a
+    snapshot again changes nothing. It is a union and one aggregate per key, however many snapshots there are.
     """
-    inc = incoming.select("cnpj_completo", *CURRENT_COLUMNS, F.lit(snapshot).alias("ultimo_snapshot"),
-                          F.lit(1).alias("_prio"))
-    if current is None:
-        both = inc
-    else:
-        both = current.select("cnpj_completo", *CURRENT_COLUMNS, "ultimo_snapshot", F.lit(0).alias("_prio")) \
-            .unionByName(inc)
+    lines = est.where(F.col("cnpj_completo").isNotNull()).select(
+        "cnpj_completo", *CURRENT_COLUMNS, F.col("snapshot").alias("ultimo_snapshot"), line_order().alias("_linha"))
+    if current is not None:
+        # A stored row has no position, so any line of the same month comes after it.
+        stored = current.select("cnpj_completo", *CURRENT_COLUMNS, "ultimo_snapshot", F.lit(None).cast(lines.schema["_linha"].dataType).alias("_linha"))
+        lines = stored.unionByName(lines)
     vals = F.struct(*CURRENT_COLUMNS, "ultimo_snapshot")
-    agg = both.groupBy("cnpj_completo").agg(
-        F.max_by(vals, F.struct(F.col("ultimo_snapshot"), F.col("_prio"))).alias("_v"))
+    agg = lines.groupBy("cnpj_completo").agg(F.max_by(vals, F.struct("ultimo_snapshot", "_linha")).alias("_v"))
     return agg.select("cnpj_completo", *[F.col(f"_v.{c}").alias(c) for c in (*CURRENT_COLUMNS, "ultimo_snapshot")])
 
 

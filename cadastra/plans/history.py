@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.operators import history
 from cadastra.operators.cleanse import clean_estabelecimento
 from cadastra.session import work_dir
+from cadastra.sources.sinks import current_version, new_version, read_current, switch_version, written_rows
 from cadastra.sources.tables import LINE_INDEX, SOURCE_FILE, latest_snapshot, read_lines, read_table
 from cadastra.specs import ENTITIES
 
@@ -43,32 +42,22 @@ def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     months = _snapshots(est)
     if len(months) < 2:
         raise ValueError("need at least two snapshots")
-    older, latest = months[-2], months[-1]
-    cols = ["codigo_situacao", "cep"]
-    last = history.last_line_per_key(est.where(F.col("snapshot").isin(older, latest)), "cnpj_completo", cols,
-                                     group=["snapshot"])
-    return history.snapshot_changes(last.where(F.col("snapshot") == older), last.where(F.col("snapshot") == latest))
+    return history.snapshot_changes(est, months[-2], months[-1])
 
 
-def upsert_current_establishments(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
-    """Merge every snapshot in month order into a persistent current-state table.
+def upsert_current_establishments(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Merge every snapshot into the persistent table `estabelecimento_atual` under `out_root`.
 
-    Each merge writes a new version of the table (cutting the lineage), so a
-    failed merge leaves the previous version intact; the last version is then
-    written to `table_path`. Merging a month again reproduces the same table.
+    The merge writes a new version and switches to it once it is complete, so a failed run leaves the
+    earlier one in place. Merging a snapshot again gives the same rows. `sinks.read_current` reads the table.
     """
-    table_path = table_path or os.path.join(work_dir(spark, "saida"), "estabelecimento_atual")
-    est = cleaned_with_position(spark, root)
-    current = spark.read.parquet(table_path) if os.path.exists(table_path) else None
-    for i, month in enumerate(_snapshots(est)):
-        incoming = history.last_line_per_key(est.where(F.col("snapshot") == month), "cnpj_completo",
-                                             list(history.CURRENT_COLUMNS))
-        merged = history.merge_snapshot(current, incoming, month)
-        version = f"{table_path}.v{i:03d}-{month}"
-        merged.write.mode("overwrite").parquet(version)
-        current = spark.read.parquet(version)
-    current.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    out_root, name = out_root or work_dir(spark, "saida"), "estabelecimento_atual"
+    stored = current_version(spark, out_root, name)
+    before = spark.read.parquet(stored["caminho"]) if stored else None
+    path = new_version(out_root, name)
+    history.merge_snapshots(before, cleaned_with_position(spark, root)).write.parquet(path)
+    switch_version(spark, out_root, name, path, root, written_rows(spark, path))
+    return read_current(spark, out_root, name)
 
 
 def establishment_status_history(spark: SparkSession, root: str) -> DataFrame:
@@ -79,10 +68,10 @@ def establishment_status_history(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ reference SQL
 
 
-def _every_snapshot_sql() -> str:
+def _every_snapshot_sql(lines: str = "estabelecimento", keep: str = "snapshot") -> str:
     from cadastra.plans.entities import CLEAN_ESTABELECIMENTO_SQL
     latest = "(SELECT * FROM estabelecimento WHERE snapshot = (SELECT max(snapshot) FROM estabelecimento))"
-    return CLEAN_ESTABELECIMENTO_SQL.replace(latest, "estabelecimento").replace("SELECT\n  ", "SELECT\n  snapshot,\n  ", 1)
+    return CLEAN_ESTABELECIMENTO_SQL.replace(latest, lines).replace("SELECT\n  ", f"SELECT\n  {keep},\n  ", 1)
 
 
 LINES_PER_ARCHIVE_SQL = "\nUNION ALL\n".join(
@@ -107,6 +96,29 @@ DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join([
     _dup_sql("simples", "cnpj_basico"),
 ])
 
+# The last line, in file order, of each key in each snapshot.
+_LAST_LINES_SQL = f"""SELECT * FROM ({_every_snapshot_sql(
+    "(SELECT *, row_number() OVER () AS linha FROM estabelecimento)", "snapshot, linha")}) WHERE cnpj_completo IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY cnpj_completo, snapshot ORDER BY linha DESC) = 1"""
+
+UPSERT_CURRENT_ESTABLISHMENTS_SQL = f"""
+SELECT cnpj_completo, codigo_situacao, codigo_motivo, cep, uf, snapshot AS ultimo_snapshot FROM ({_LAST_LINES_SQL})
+QUALIFY row_number() OVER (PARTITION BY cnpj_completo ORDER BY snapshot DESC) = 1
+"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH m AS (SELECT DISTINCT snapshot FROM estabelecimento ORDER BY snapshot DESC LIMIT 2),
+l AS ({_LAST_LINES_SQL}),
+o AS (SELECT * FROM l WHERE snapshot = (SELECT min(snapshot) FROM m)),
+n AS (SELECT * FROM l WHERE snapshot = (SELECT max(snapshot) FROM m))
+SELECT coalesce(o.cnpj_completo, n.cnpj_completo) AS cnpj_completo,
+  CASE WHEN o.cnpj_completo IS NULL THEN 'novo' WHEN n.cnpj_completo IS NULL THEN 'removido' ELSE 'alterado' END AS mudanca,
+  o.codigo_situacao AS situacao_antes, n.codigo_situacao AS situacao_depois, o.cep AS cep_antes, n.cep AS cep_depois
+FROM o FULL JOIN n ON o.cnpj_completo = n.cnpj_completo
+WHERE o.cnpj_completo IS NULL OR n.cnpj_completo IS NULL
+   OR o.codigo_situacao IS DISTINCT FROM n.codigo_situacao OR o.cep IS DISTINCT FROM n.cep
+"""
+
 ESTABLISHMENT_STATUS_HISTORY_SQL = f"""
 WITH m AS (SELECT cnpj_completo, snapshot, codigo_situacao FROM ({_every_snapshot_sql()}) WHERE cnpj_completo IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY cnpj_completo, snapshot

@@ -49,6 +49,8 @@ CASES = [
     ("top_errors", quality.top_errors, quality.TOP_ERRORS_SQL),
     ("lines_per_archive", history.lines_per_archive, history.LINES_PER_ARCHIVE_SQL),
     ("duplicate_key_report", history.duplicate_key_report, history.DUPLICATE_KEY_REPORT_SQL),
+    ("snapshot_changes", history.snapshot_changes, history.SNAPSHOT_CHANGES_SQL),
+    ("upsert_current_establishments", history.upsert_current_establishments, history.UPSERT_CURRENT_ESTABLISHMENTS_SQL),
     ("write_private_companies", lambda s, r: private_companies(entities.cleaned(s, r, "empresa")),
      entities.WRITE_PRIVATE_COMPANIES_SQL),
     ("write_state_subsets", lambda s, r: state_subset(entities.cleaned(s, r, "estabelecimento"), " sp "),
