@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.session import stored
 from cadastra.sources.tables import line_order
 from cadastra.specs import LAYOUTS
 
@@ -35,18 +36,23 @@ def lines_per_archive(lines_by_entity: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_key_report(lines: DataFrame, entity: str) -> DataFrame:
-    """Keys with more than one raw line; `versoes` counts distinct lines over the entity's fields."""
+    """Keys with more than one raw line; `versoes` counts distinct lines over the entity's fields.
+
+    The repeated keys are few and stored first. Spark then knows their size, and broadcasts them if it is
+    small, so that only the lines of repeated keys are shuffled in full.
+    """
     fields = LAYOUTS[entity]
     if entity == "estabelecimento":
         key = F.concat(F.col("cnpj_basico"), F.col("cnpj_ordem"), F.col("cnpj_dv"))
     else:
         key = F.col("cnpj_basico")
     rows = lines.select(key.alias("chave"), F.struct(*fields).alias("_linha"))
-    agg = rows.groupBy("chave").agg(
+    repeated = stored(rows.groupBy("chave").count().where("count > 1").select(F.col("chave").alias("_repetida")), "repetidas")
+    agg = rows.join(repeated, F.col("chave").eqNullSafe(F.col("_repetida")), "left_semi").groupBy("chave").agg(
         F.count(F.lit(1)).alias("linhas"),
         F.count_distinct("_linha").alias("versoes"),
     )
-    return agg.where(F.col("linhas") > 1).select(
+    return agg.select(
         F.lit(entity).alias("entidade"), "chave", "linhas", "versoes", (F.col("versoes") > 1).alias("conflito"))
 
 
