@@ -1,8 +1,10 @@
 """Structured Streaming ingestion: clean raw lines as archives land.
 
 The landing folder receives one file (or folder of parts) per archive; the file
-source picks files up oldest first, `maxFilesPerTrigger` makes each archive its
-own micro-batch, and `availableNow` processes what has landed and stops. The
+source picks files up oldest first, and `availableNow` processes what has landed
+and stops. An archive that lands alone is a micro-batch of its own. Archives that
+wait together are read together, up to `BYTES_PER_BATCH`: a batch has a fixed
+cost, so that a backlog of many small archives would take as long as they are many. The
 checkpoint records which files were committed, so a stopped and restarted query
 neither loses nor repeats a line: the Parquet file sink commits each batch
 exactly once.
@@ -18,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cadastra.operators.cleanse import clean_entity, clean_estabelecimento
 from cadastra.specs import LAYOUTS
 
+BYTES_PER_BATCH = 4 << 30
+
 FILE_FIELDS = [
     T.StructField("arquivo", T.StringType()),
     T.StructField("snapshot", T.StringType()),
@@ -30,11 +34,15 @@ def line_schema(entity: str) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in LAYOUTS[entity]] + FILE_FIELDS)
 
 
-def line_stream(spark: SparkSession, landing: str, entity: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw lines read as a stream from Parquet files landing under `landing`, oldest first."""
+def line_stream(spark: SparkSession, landing: str, entity: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw lines read as a stream from Parquet files landing under `landing`, oldest first.
+
+    A batch takes `files_per_batch` files, or if that is None as many as wait, up to `BYTES_PER_BATCH`.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_BATCH) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(line_schema(entity))
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")  # a late archive may carry an old date
         .option("recursiveFileLookup", "true")

@@ -31,11 +31,12 @@ def new_openings(lines: DataFrame, companies: DataFrame) -> DataFrame:
     return est.join(companies.select("cnpj_basico", "razao_social"), "cnpj_basico", "left").select(*ANNOUNCEMENT)
 
 
-def stream_new_openings(spark: SparkSession, landing: str, companies: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+def stream_new_openings(spark: SparkSession, landing: str, companies: DataFrame, out: str, checkpoint: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Append the announcements of what has landed to a Parquet table at `out`, and stop.
 
     The sink commits each batch once, with the state that belongs to it. So a run that stopped midway
-    neither loses nor repeats an announcement when it is started again.
+    neither loses nor repeats an announcement when it is started again. Every batch reads the companies'
+    names once, so archives that wait are taken together.
     """
     names = stored(companies.select("cnpj_basico", "razao_social").distinct(), "nomes")
     once = new_openings(line_stream(spark, landing, "estabelecimento", files_per_batch), names).dropDuplicates(list(ANNOUNCEMENT))

@@ -41,3 +41,19 @@ def test_announced_once_after_restarts(spark, tmp_path, order):
         note.unlink(missing_ok=True)
     announce()
     assert rows_of(spark.read.parquet(out)) == before
+
+
+def test_waiting_archives_share_a_batch(spark, tmp_path):
+    companies = spark.createDataFrame([(1, "ONE")], "cnpj_basico long, razao_social string")
+    landing, commits = tmp_path / "landing", tmp_path / "checkpoint" / "commits"
+
+    def announce(archives: range) -> int:
+        """Land archives of one line each; returns how many batches there were so far."""
+        for i in archives:
+            raw_lines(spark, "estabelecimento", [line(i, "20240501")]).selectExpr("*", "timestamp '2024-05-20' AS recebido").write.parquet(str(landing / f"archive-{i}"))
+        openings.stream_new_openings(spark, str(landing), companies, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+        return len(list(commits.glob("[0-9]*")))
+
+    assert announce(range(1, 6)) == 1
+    assert announce(range(6, 7)) == 2  # one that lands later doesn't wait for others
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 6
