@@ -76,7 +76,7 @@ def stream_clean(spark: SparkSession, landing: str, entity: str, out: str, check
 
 
 def stream_status_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                         files_per_batch: int = 1) -> StreamingQuery:
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Running establishment counts per (snapshot, status), each line under its own snapshot.
 
     The counts live in the checkpointed aggregation state; after every batch the

@@ -193,8 +193,8 @@ def test_status_counts_stream_equals_batch(spark, sf001):
     base = tempfile.mkdtemp(prefix="cadastra-counts-")
     landing, out, ck = (os.path.join(base, d) for d in ("landing", "out", "ck"))
     _land(spark, sf001, "estabelecimento", landing)
-    ingest.stream_status_counts(spark, landing, out, ck)
-    ingest.stream_status_counts(spark, landing, out, ck)
+    ingest.stream_status_counts(spark, landing, out, ck, files_per_batch=1)
+    ingest.stream_status_counts(spark, landing, out, ck, files_per_batch=1)
     from cadastra.operators.cleanse import clean_estabelecimento
     raw = spark.read.parquet(os.path.join(sf001, "estabelecimento.parquet"))
     batch = clean_estabelecimento(raw, keep=("snapshot",)).groupBy("snapshot", "codigo_situacao").agg(
