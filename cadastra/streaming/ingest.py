@@ -58,7 +58,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def stream_clean(spark: SparkSession, landing: str, entity: str, out: str, checkpoint: str,
-                 snapshot: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                 snapshot: str, files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Clean one snapshot's lines of `entity` as they land and append them to a Parquet sink.
 
     Lines of other snapshots, including late arrivals, are ignored.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import raw_lines
 
 from cadastra.streaming import ingest
@@ -23,3 +24,11 @@ def test_counts_of_waiting_archives_take_one_batch(spark, tmp_path):
     ingest.stream_status_counts(spark, str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert batches(tmp_path / "checkpoint") == 1
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("2024-05", 2, 4)]
+
+
+@pytest.mark.parametrize("entity", ["estabelecimento"])
+def test_cleaning_waiting_archives_takes_one_batch(spark, tmp_path, entity):
+    land(spark, tmp_path / "landing", entity, range(1, 5))
+    ingest.stream_clean(spark, str(tmp_path / "landing"), entity, str(tmp_path / "out"), str(tmp_path / "checkpoint"), "2024-05")
+    assert batches(tmp_path / "checkpoint") == 1
+    assert {r.cnpj_basico for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {1, 2, 3, 4}

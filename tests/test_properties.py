@@ -180,10 +180,10 @@ def test_stream_equals_batch_after_restart(spark, sf001):
     landing, out, ck = (os.path.join(base, d) for d in ("landing", "out", "ck"))
     _land(spark, sf001, "estabelecimento", landing)
     # First run stops after the first archive; the restart processes the rest.
-    first = ingest.stream_clean(spark, landing, "estabelecimento", out, ck, "2024-05", available_now=False)
+    first = ingest.stream_clean(spark, landing, "estabelecimento", out, ck, "2024-05", files_per_batch=1, available_now=False)
     first.stop()
-    ingest.stream_clean(spark, landing, "estabelecimento", out, ck, "2024-05")
-    ingest.stream_clean(spark, landing, "estabelecimento", out, ck, "2024-05")
+    ingest.stream_clean(spark, landing, "estabelecimento", out, ck, "2024-05", files_per_batch=1)
+    ingest.stream_clean(spark, landing, "estabelecimento", out, ck, "2024-05", files_per_batch=1)
     streamed = spark.read.parquet(out)
     batch = entities.cleaned(spark, sf001, "estabelecimento", "2024-05")
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
