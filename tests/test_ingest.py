@@ -26,7 +26,7 @@ def test_counts_of_waiting_archives_take_one_batch(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("2024-05", 2, 4)]
 
 
-@pytest.mark.parametrize("entity", ["estabelecimento"])
+@pytest.mark.parametrize("entity", ["estabelecimento", "socio"])
 def test_cleaning_waiting_archives_takes_one_batch(spark, tmp_path, entity):
     land(spark, tmp_path / "landing", entity, range(1, 5))
     ingest.stream_clean(spark, str(tmp_path / "landing"), entity, str(tmp_path / "out"), str(tmp_path / "checkpoint"), "2024-05")
