@@ -97,3 +97,10 @@ def test_name_matching_misses_no_near_name(spark):
         near = [(edit_distance(r.nome.lower(), n.replace("ç", "c")), i) for n, m, i in names if m == r.codigo_municipio]
         best = min(near, default=(9, None))
         assert (r.edicoes, r.cnpj_basico) == (best if best[0] <= 2 else (None, None))
+
+
+def test_name_matching_sends_each_name_a_few_times(spark):
+    """A registry name goes out once, a wanted one for each length that its match can have."""
+    names = spark.createDataFrame([(f"made up company {i}", 1, i) for i in range(100, 300)], "nome string, codigo_municipio int, cnpj_basico long")
+    sent = matching.by_length(names.drop("cnpj_basico"), names, edits=2)
+    assert {r.procurado: r["count"] for r in sent.groupBy("procurado").count().collect()} == {False: 200, True: 1000}
