@@ -30,6 +30,8 @@ from cadastra.operators.graph import connected_groups
 
 WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 24, 5
+# Texts sketched at once. Each takes some thousand arrivals, however short it is, so their number bounds the memory.
+SKETCHED, SKETCHED_BYTES = 1_000, 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,7 +94,7 @@ def sketch_documents(texts: DataFrame, words: int, bands: int, rows: int) -> Dat
     """doc_id, a digest of the text (null if it has no character but white space) and its band hashes (none without words)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=SKETCHED_BYTES, texts=SKETCHED):
             owner, elements, counts = shingle_counts(batch.column("text"), words)
             n = batch.num_rows
             hashes = band_hashes(sketch(owner, elements, 1 + np.log(counts), n, bands * rows), bands, rows)
