@@ -39,6 +39,7 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 _CHUNK = 8 << 20
+TASKS_PER_CORE = 8
 
 
 def staged_name(archive: str, member_no: int) -> str:
@@ -88,9 +89,10 @@ def stage_archives(spark: SparkSession, archives: DataFrame, landing_root: str,
     """Extract every member of every selected archive into `staging`; returns the manifest.
 
     `archives` holds `caminho` (relative to `landing_root`), `snapshot`, `entidade`
-    and `recebido` (landing time). One archive per task keeps big archives apart.
+    and `recebido` (landing time). A few archives have a task each, which keeps big ones
+    apart; many small ones share tasks, as starting a task costs more than unpacking one of them.
     """
-    n = max(1, archives.count())
+    n = max(1, min(archives.count(), TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
     paths = archives.select("caminho", "snapshot", "entidade", "recebido").repartition(n)
     stage = _stage_partition(full_uri(spark, landing_root), full_uri(spark, staging))
     manifest = paths.mapInPandas(stage, MANIFEST_SCHEMA)
